@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
 
 
 def file_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per file: its path and its first line.
+    """One row per file: its path (a URI, percent-encoded) and its first line.
 
     The first line of a file is the first record of the split that starts at
     byte 0; the row position within a task orders the records of that split.
@@ -81,7 +82,7 @@ def read_csv_extract(
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .csv(group["paths"])
+            .csv([unquote(p) for p in group["paths"]])
         )
         cols = [F.col(c) for c in required]
         if with_file:
