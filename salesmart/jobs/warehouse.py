@@ -73,6 +73,19 @@ SELECT product_id, product_name, category, cost FROM product_catalog
 """
 
 
+def reset_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the star, reset the warehouse to empty typed tables, and count each table."""
+    warehouse = stored_warehouse(spark, tables_dir)
+    warehouse.reset()
+    return P.table_counts(spark, warehouse)
+
+
+RESET_WAREHOUSE_SQL = """
+SELECT * FROM (VALUES ('dim_product', 0), ('dim_customer', 0), ('dim_date', 0), ('fact_sales', 0))
+    AS t(TableName, RowCount)
+"""
+
+
 def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the star, then run and write all eight standard reports; a status per report."""
     warehouse = stored_warehouse(spark, tables_dir)

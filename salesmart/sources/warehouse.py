@@ -43,6 +43,11 @@ class Warehouse:
         for table in tables:
             self.write(table, named[table])
 
+    def reset(self) -> None:
+        """Replace all four tables with empty typed tables, so a rerun never accumulates rows."""
+        for table in WRITE_ORDER:
+            self.spark.createDataFrame([], STAR_SCHEMAS[table]).write.mode("overwrite").parquet(self.path(table))
+
     def read(self, table: str) -> DataFrame:
         """Read a stored table with its declared schema."""
         return self.spark.read.schema(STAR_SCHEMAS[table]).parquet(self.path(table))
