@@ -95,7 +95,9 @@ FROM order_lines l JOIN product_catalog p ON l.product_id = p.product_id
 
 def orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines whose product id has no product row; a null id counts as missing."""
-    return J.orphan_rows(_lines(spark, tables_dir), tables.product_catalog(spark, tables_dir), "product_id")
+    return J.orphan_rows_by_key_set(
+        _lines(spark, tables_dir), tables.product_catalog(spark, tables_dir), "product_id"
+    )
 
 
 ORPHAN_FACTS_SQL = f"""
@@ -312,11 +314,21 @@ FROM agg
 
 
 def sort_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line, ordered by order time, order number and product (nulls first)."""
-    return _lines(spark, tables_dir).orderBy(
-        F.col("order_date").asc_nulls_first(),
-        F.col("order_id").asc_nulls_first(),
-        F.col("product_id").asc_nulls_first(),
+    """Every line, ordered by order time, order number and product (nulls first).
+
+    A unique tie-breaker after the three keys lets the range partitioner split
+    a large group of lines equal on all three keys over several partitions.
+    """
+    lines = _lines(spark, tables_dir)
+    return (
+        lines.withColumn("__tie", F.monotonically_increasing_id())
+        .orderBy(
+            F.col("order_date").asc_nulls_first(),
+            F.col("order_id").asc_nulls_first(),
+            F.col("product_id").asc_nulls_first(),
+            F.col("__tie"),
+        )
+        .drop("__tie")
     )
 
 

@@ -40,3 +40,50 @@ def unmatched_dimension_rows(dim: DataFrame, rows: DataFrame, key: str) -> DataF
     """Dimension rows that no row references (the referencing keys are deduplicated first)."""
     used = rows.select(key).where(F.col(key).isNotNull()).distinct()
     return dim.join(used, key, "left_anti").select(*dim.columns)
+
+
+MAX_BROADCAST_KEYS = 200_000
+
+
+def keys_if_few(keys: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame | None:
+    """The distinct non-null values of ``key`` as a small DataFrame, or None when
+    there are more than ``max_keys`` of them.
+
+    The check fetches at most ``max_keys + 1`` values, so its cost and the size of
+    what it returns are bounded whatever the data holds.
+    """
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    values = distinct.limit(max_keys + 1).collect()
+    if len(values) > max_keys:
+        return None
+    spark = keys.sparkSession
+    return spark.createDataFrame(values, distinct.schema)
+
+
+def mark_keys(rows: DataFrame, keys: DataFrame, key: str, flag: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """``rows`` plus a boolean ``flag`` that is true where ``key`` is among ``keys``.
+
+    A key set proven small is broadcast, so ``rows`` are not shuffled; a larger
+    one is joined with a shuffle (adaptive execution splits skewed keys).
+    """
+    small = keys_if_few(keys, key, max_keys)
+    marked = (small if small is not None else keys.select(key).where(F.col(key).isNotNull()).distinct()).withColumn(
+        flag, F.lit(True)
+    )
+    if small is not None:
+        marked = F.broadcast(marked)
+    joined = rows.join(marked, key, "left")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).select(*rows.columns, flag)
+
+
+def orphan_rows_by_key_set(rows: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is null or has no dimension row.
+
+    The orphan keys are found first among the distinct keys of ``rows`` (a
+    keyed aggregation and an anti join of distinct keys); the rows are then
+    marked against that key set, which is usually small enough to broadcast.
+    """
+    used = rows.select(key).where(F.col(key).isNotNull()).distinct()
+    orphan_keys = used.join(dim.select(key), key, "left_anti")
+    marked = mark_keys(rows, orphan_keys, key, "__orphan")
+    return marked.where(F.col(key).isNull() | F.col("__orphan")).select(*rows.columns)

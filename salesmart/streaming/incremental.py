@@ -9,7 +9,9 @@ once, even when a run stops midway and is repeated:
 * the ledger partition is written last and is the commit: readers and later
   runs see only loads up to the highest load number in the ledger;
 * fact ids continue after the largest committed id (gapless within a load);
-* only days and customer ids not already stored are added to the dimensions.
+* only days and customer ids not already stored are added to the dimensions;
+* new files are found among the distinct file names first, so the landed
+  lines are filtered against a small (size-checked, broadcast) set of names.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..operators.joins import mark_keys
 from ..operators.keys import number_rows
 from ..plans.star import FACT_COLUMNS, FACT_ORDER, dim_customer, dim_date, fact_projection
 from ..schema import DIM_CUSTOMER, DIM_DATE, FACT_SALES
@@ -97,12 +100,13 @@ class IncrementalFactLoad:
         or None when there was nothing new."""
         last_load, last_id = self.committed()
         ledger = self.ledger()
-        new_lines = landed_lines
+        new_files = landed_lines.select("source_file").distinct()
         if ledger is not None:
             done = ledger.where(F.col("load_id") <= last_load).select("source_file")
-            new_lines = landed_lines.join(done, "source_file", "left_anti")
-        if not new_lines.limit(1).collect():
+            new_files = new_files.join(done, "source_file", "left_anti")
+        if not new_files.limit(1).collect():
             return None
+        new_lines = mark_keys(landed_lines, new_files, "source_file", "__new").where("__new").drop("__new")
         load_id = last_load + 1
 
         fact = number_rows(fact_projection(new_lines), FACT_ORDER, start=last_id + 1).select("id", *FACT_COLUMNS)
