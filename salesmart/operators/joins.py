@@ -45,6 +45,11 @@ def unmatched_dimension_rows(dim: DataFrame, rows: DataFrame, key: str) -> DataF
 MAX_BROADCAST_KEYS = 200_000
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def keys_if_few(keys: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame | None:
     """The distinct non-null values of ``key`` as a small DataFrame, or None when
     there are more than ``max_keys`` of them.

@@ -1,11 +1,12 @@
 """The eight standard reports over the sales star.
 
-Every report aggregates the fact *before* joining it to a dimension: the fact
-is first reduced to partial sums per dimension key (and calendar month or day
-where the report needs it), and only those partials meet the product or date
-dimension.  A hot product or customer therefore becomes one partial row per
-group instead of a skewed join partition, and the join shuffles partials, not
-fact rows.  Money stays exact decimal until the final rounding.
+No report shuffles fact rows into a join.  A product list proven small (a
+bounded row count) is joined map-side and each task aggregates right away;
+otherwise the fact is first reduced to partial sums per product (and calendar
+month where the report needs it), and only those partials meet the product
+dimension.  Either way a hot product or customer becomes one partial row per
+group and task instead of a skewed join partition.  Money stays exact decimal
+until the final rounding.
 """
 
 from __future__ import annotations
@@ -15,8 +16,12 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
 from ..functions.money import money_out, percent_out, ratio_out
+from ..operators.joins import has_at_most
 from .star import Star
 
+# Largest product list joined map-side (broadcast) to fact rows before aggregating.
+MAX_BROADCAST_PRODUCTS = 500_000
+
 REPORT_NAMES = (
     "category_monthly_revenue",
     "monthly_summary",
@@ -29,6 +34,16 @@ REPORT_NAMES = (
 )
 
 
+def sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Order a result whose size is bounded by the calendar or the category list.
+
+    The rows are gathered into one partition and sorted there: no range
+    partitioning, so no sampling pass re-running the aggregation.  Results that
+    grow with the data (per product, per customer) use a distributed sort.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def _orders():
     return F.count("order_id")
 
@@ -65,6 +80,12 @@ def _products(star: Star) -> DataFrame:
     return star.dim_product.select("product_id", "product_name", "category", "cost")
 
 
+def _small_categories(star: Star) -> DataFrame | None:
+    """The (product_id, category) list for a map-side join, when it is proven small."""
+    categories = star.dim_product.select("product_id", "category")
+    return F.broadcast(categories) if has_at_most(categories, MAX_BROADCAST_PRODUCTS) else None
+
+
 def _by_day(star: Star, *extra_keys: str) -> DataFrame:
     """Fact partials per (date_key, extra keys): orders, units, revenue, revenue rows."""
     return star.fact.groupBy("date_key", *extra_keys).agg(
@@ -106,15 +127,26 @@ def category_monthly_revenue(star: Star) -> DataFrame:
 
     Lines whose product is not in the product dimension drop out; a null
     category is one group.  Ordered by year, month, category (null first).
+    A product list proven small is joined map-side to the fact rows, leaving a
+    single aggregation; a larger one meets per-(month, product) partials.
     """
-    monthly = _by_month(star, "product_id")
-    joined = monthly.join(_products(star).select("product_id", "category"), "product_id", "inner")
-    out = joined.groupBy("year", "month", "category").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("orders").alias("orders"),
-        F.sum("units").alias("units"),
-    )
-    return out.select(
+    categories = _small_categories(star)
+    if categories is not None:
+        joined = fact_with_calendar(star).join(categories, "product_id", "inner")
+        out = joined.groupBy("year", "month", "category").agg(
+            F.sum("revenue").alias("revenue"),
+            _orders().alias("orders"),
+            F.sum("quantity").alias("units"),
+        )
+    else:
+        monthly = _by_month(star, "product_id")
+        joined = monthly.join(_products(star).select("product_id", "category"), "product_id", "inner")
+        out = joined.groupBy("year", "month", "category").agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum("orders").alias("orders"),
+            F.sum("units").alias("units"),
+        )
+    out = out.select(
         F.col("year").cast("int").alias("Year"),
         F.col("month").cast("int").alias("Month"),
         cal.month_name("month").alias("MonthName"),
@@ -122,7 +154,8 @@ def category_monthly_revenue(star: Star) -> DataFrame:
         money_out("revenue").alias("TotalRevenue"),
         F.col("orders").cast("long").alias("NumberOfOrders"),
         F.col("units").cast("long").alias("TotalQuantitySold"),
-    ).orderBy("Year", "Month", F.col("Category").asc_nulls_first())
+    )
+    return sorted_small(out, "Year", "Month", F.col("Category").asc_nulls_first())
 
 
 def monthly_summary(star: Star) -> DataFrame:
@@ -139,7 +172,7 @@ def monthly_summary(star: Star) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.sum("revenue_rows").alias("revenue_rows"),
     )
-    return out.select(
+    out = out.select(
         F.col("year").cast("int").alias("Year"),
         F.col("month").cast("int").alias("Month"),
         cal.month_name("month").alias("MonthName"),
@@ -148,7 +181,8 @@ def monthly_summary(star: Star) -> DataFrame:
         F.col("units").cast("long").alias("TotalQuantity"),
         money_out("revenue").alias("TotalRevenue"),
         ratio_out("revenue", "revenue_rows").alias("AverageOrderValue"),
-    ).orderBy("Year", "Month")
+    )
+    return sorted_small(out, "Year", "Month")
 
 
 def product_partials(fact: DataFrame) -> DataFrame:
@@ -215,29 +249,43 @@ def customer_analysis(star: Star) -> DataFrame:
 def daily_trend(star: Star) -> DataFrame:
     """Orders, units and revenue per day that has sales, ordered by date."""
     daily = fact_with_calendar(star, _by_day(star))
-    return daily.select(
+    out = daily.select(
         F.col("date_key").alias("DateKey"),
         F.col("full_date").alias("FullDate"),
         F.col("orders").cast("long").alias("DailyOrders"),
         F.col("units").cast("long").alias("DailyQuantity"),
         money_out("revenue").alias("DailyRevenue"),
-    ).orderBy("FullDate")
+    )
+    return sorted_small(out, "FullDate")
 
 
 def category_comparison(star: Star) -> DataFrame:
     """Per category: orders, distinct customers, units, revenue, mean line revenue
     and revenue per customer.  Lines of a null customer add to revenue only.
 
-    Two-level partials ((product, customer), then (category, customer)) make the
-    distinct-customer count a plain count with no row-level distinct.
+    Two-level partials ((category, customer), then category) make the
+    distinct-customer count a plain count with no row-level distinct.  A small
+    product list is joined map-side first; a larger one meets partials per
+    (product, customer).
     """
-    pairs = star.fact.groupBy("product_id", "customer_id").agg(
-        _orders().alias("orders"),
-        F.sum("quantity").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        _rev_count().alias("revenue_rows"),
-    )
-    joined = pairs.join(_products(star).select("product_id", "category"), "product_id", "inner")
+    categories = _small_categories(star)
+    if categories is not None:
+        joined = star.fact.join(categories, "product_id", "inner").select(
+            "category",
+            "customer_id",
+            F.when(F.col("order_id").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("orders"),
+            F.col("quantity").alias("units"),
+            "revenue",
+            F.when(F.col("revenue").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("revenue_rows"),
+        )
+    else:
+        pairs = star.fact.groupBy("product_id", "customer_id").agg(
+            _orders().alias("orders"),
+            F.sum("quantity").alias("units"),
+            F.sum("revenue").alias("revenue"),
+            _rev_count().alias("revenue_rows"),
+        )
+        joined = pairs.join(_products(star).select("product_id", "category"), "product_id", "inner")
     per_customer = joined.groupBy("category", "customer_id").agg(
         F.sum("orders").alias("orders"),
         F.sum("units").alias("units"),
@@ -251,7 +299,7 @@ def category_comparison(star: Star) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.sum("revenue_rows").alias("revenue_rows"),
     )
-    return out.select(
+    out = out.select(
         F.col("category").alias("Category"),
         F.col("orders").cast("long").alias("TotalOrders"),
         F.col("customers").cast("long").alias("UniqueCustomers"),
@@ -259,7 +307,8 @@ def category_comparison(star: Star) -> DataFrame:
         money_out("revenue").alias("TotalRevenue"),
         ratio_out("revenue", "revenue_rows").alias("AverageOrderValue"),
         ratio_out("revenue", "customers").alias("RevenuePerCustomer"),
-    ).orderBy(F.col("TotalRevenue").desc_nulls_last(), F.col("Category").asc_nulls_first())
+    )
+    return sorted_small(out, F.col("TotalRevenue").desc_nulls_last(), F.col("Category").asc_nulls_first())
 
 
 CHECK_LABELS = (
@@ -306,11 +355,7 @@ def revenue_by_period(star: Star) -> DataFrame:
         .agg(F.sum("revenue").alias("revenue"))
         .select(cal.quarter_label("quarter").alias("Period"), "revenue")
     )
-    return (
-        quarters.unionByName(total)
-        .select("Period", money_out("revenue").alias("Revenue"))
-        .orderBy("Period")
-    )
+    return sorted_small(quarters.unionByName(total).select("Period", money_out("revenue").alias("Revenue")), "Period")
 
 
 REPORTS = {

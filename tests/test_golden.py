@@ -144,6 +144,13 @@ def _star(spark, orders, products) -> Star:
     return build_star(o, p, with_ids=True)
 
 
+@pytest.fixture(params=["map-side product join", "partials before the join"])
+def product_join(request, monkeypatch):
+    if request.param == "partials before the join":
+        monkeypatch.setattr(R, "MAX_BROADCAST_PRODUCTS", 0)
+    return request.param
+
+
 @pytest.mark.parametrize(
     "orders,products,expected",
     [
@@ -152,7 +159,7 @@ def _star(spark, orders, products) -> Star:
     ],
 )
 @pytest.mark.parametrize("report", R.REPORT_NAMES)
-def test_report_golden(spark, orders, products, expected, report):
+def test_report_golden(spark, orders, products, expected, report, product_join):
     got = [tuple(r) for r in R.REPORTS[report](_star(spark, orders, products)).collect()]
     assert got == expected[report]
 

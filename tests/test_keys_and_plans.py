@@ -76,13 +76,26 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     assert "PushedFilters: [IsNotNull(product_id)]" in text
 
 
-def test_report_aggregates_before_the_product_join(spark, sf001):
+def test_large_product_list_meets_partials_not_lines(spark, sf001, monkeypatch):
+    from salesmart.plans import reports as plan_reports
+
+    monkeypatch.setattr(plan_reports, "MAX_BROADCAST_PRODUCTS", 0)
     plan = reports.category_monthly_revenue(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join Inner")
     assert join_at >= 0
     assert "Aggregate" in plan[join_at:]
 
 
+def test_small_product_list_is_joined_map_side(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(reports.category_monthly_revenue(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_top_n_uses_group_limit_before_the_shuffle(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
