@@ -256,3 +256,116 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..plans.segments import segment
 
     return segment(S.with_revenue(tables.order_lines(spark, tables_dir)))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per first-order month (cohort): how many of its customers order again in each
+    later month, and that share of the cohort.
+
+    Lines are reduced to distinct (customer, month) activity first; the cohort of
+    each customer is the minimum of those months.  Both tables are keyed by
+    customer, so their join and the final counts run over activity rows, not lines.
+    """
+    lines = tables.order_lines(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    day = cal.calendar_day("order_date")
+    active = lines.select("customer_id", (cal.year(day) * 12 + cal.month(day) - 1).alias("m")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("m").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("CohortSize"))
+    counted = (
+        active.join(first, "customer_id")
+        .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("MonthsSince"))
+        .agg(F.count(F.lit(1)).alias("ActiveCustomers"))
+        .join(sizes, "cohort")
+    )
+    return counted.select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("CohortYear"),
+        (F.col("cohort") % 12 + 1).cast("int").alias("CohortMonth"),
+        F.col("MonthsSince").cast("int").alias("MonthsSince"),
+        "ActiveCustomers",
+        "CohortSize",
+        percent_out("ActiveCustomers", "CohortSize").alias("RetentionPercent"),
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT customer_id, year(order_date) * 12 + month(order_date) - 1 AS m
+    FROM order_lines WHERE customer_id IS NOT NULL
+),
+first AS (SELECT customer_id, MIN(m) AS cohort FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort, COUNT(*) AS size FROM first GROUP BY cohort),
+counted AS (
+    SELECT f.cohort, a.m - f.cohort AS since, COUNT(*) AS n
+    FROM active a JOIN first f ON a.customer_id = f.customer_id GROUP BY 1, 2
+)
+SELECT CAST(c.cohort // 12 AS INTEGER) AS CohortYear, CAST(c.cohort % 12 + 1 AS INTEGER) AS CohortMonth,
+       CAST(c.since AS INTEGER) AS MonthsSince, c.n AS ActiveCustomers, s.size AS CohortSize,
+       {percent("c.n", "s.size")} AS RetentionPercent
+FROM counted c JOIN sizes s ON c.cohort = s.cohort
+"""
+
+
+def category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of a calendar month's revenue over matched lines.
+
+    Per (product, month) partials meet the product list; month totals come from
+    the same small per-(month, category) table.
+    """
+    lines = _revenue_lines(spark, tables_dir)
+    month_index = cal.year("__day") * 12 + cal.month("__day") - 1
+    per_product = lines.groupBy("product_id", month_index.alias("m")).agg(F.sum("revenue").alias("revenue"))
+    products = tables.product_catalog(spark, tables_dir).select("product_id", "category")
+    monthly = (
+        per_product.join(products, "product_id", "inner").groupBy("m", "category").agg(F.sum("revenue").alias("revenue"))
+    )
+    totals = monthly.groupBy(F.col("m").alias("tm")).agg(F.sum("revenue").alias("total"))
+    joined = monthly.join(totals, monthly["m"] == totals["tm"])
+    return joined.select(
+        (F.floor(F.col("m") / 12)).cast("int").alias("Year"),
+        (F.col("m") % 12 + 1).cast("int").alias("Month"),
+        F.col("category").alias("Category"),
+        money_out("revenue").alias("Revenue"),
+        percent_out("revenue", "total").alias("SharePercent"),
+    )
+
+
+CATEGORY_REVENUE_SHARE_SQL = f"""
+WITH {LINES_CTE}, {JOINED_CTE},
+monthly AS (
+    SELECT year(day) * 12 + month(day) - 1 AS m, category, SUM(revenue) AS revenue FROM joined GROUP BY 1, 2
+),
+totals AS (SELECT m, SUM(revenue) AS total FROM monthly GROUP BY m)
+SELECT CAST(a.m // 12 AS INTEGER) AS Year, CAST(a.m % 12 + 1 AS INTEGER) AS Month, a.category AS Category,
+       {money("a.revenue")} AS Revenue, {percent("a.revenue", "t.total")} AS SharePercent
+FROM monthly a JOIN totals t ON a.m = t.m
+"""
+
+
+def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product id: units sold on positive lines, units returned on negative lines,
+    and returned units as a percentage of sold units."""
+    lines = tables.order_lines(spark, tables_dir)
+    q = F.col("quantity")
+    per_product = lines.groupBy("product_id").agg(
+        F.sum(F.when(q > 0, q)).alias("UnitsSold"),
+        F.sum(F.when(q < 0, -q)).alias("UnitsReturned"),
+    )
+    return per_product.select(
+        "product_id",
+        F.coalesce("UnitsSold", F.lit(0)).cast("long").alias("UnitsSold"),
+        F.coalesce("UnitsReturned", F.lit(0)).cast("long").alias("UnitsReturned"),
+        percent_out(F.coalesce("UnitsReturned", F.lit(0)), "UnitsSold").alias("ReturnPercent"),
+    )
+
+
+RETURN_RATE_BY_PRODUCT_SQL = f"""
+WITH agg AS (
+    SELECT product_id,
+           COALESCE(SUM(CASE WHEN quantity > 0 THEN quantity END), 0) AS sold,
+           COALESCE(SUM(CASE WHEN quantity < 0 THEN -quantity END), 0) AS returned
+    FROM order_lines GROUP BY product_id
+)
+SELECT product_id, CAST(sold AS BIGINT) AS UnitsSold, CAST(returned AS BIGINT) AS UnitsReturned,
+       {percent("returned", "sold")} AS ReturnPercent
+FROM agg
+"""
