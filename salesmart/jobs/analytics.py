@@ -9,6 +9,9 @@ from ..functions import calendar as cal
 from ..functions.money import money_out, percent_out, ratio_out
 from ..operators.ranking import top_n_per_group
 from ..plans import star as S
+from ..plans.category_model import backfill_categories
+from ..plans.forecast import forecast, monthly_series
+from ..plans.segments import segment
 from ..sources import tables
 from .sqltext import JOINED_CTE, LINES_CTE, money, percent, ratio
 
@@ -229,8 +232,6 @@ def approx_line_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def category_backfill_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted category, from the product name, for products listed without one."""
-    from ..plans.category_model import backfill_categories
-
     return backfill_categories(tables.product_catalog(spark, tables_dir))
 
 
@@ -239,22 +240,16 @@ def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Lines are reduced per (product, month) before meeting the product list.
     """
-    from ..plans.forecast import forecast
-
     lines = _revenue_lines(spark, tables_dir)
     month_start = F.make_date(cal.year("__day"), cal.month("__day"), F.lit(1))
     per_product = lines.groupBy("product_id", month_start.alias("order_date")).agg(F.sum("revenue").alias("revenue"))
     products = tables.product_catalog(spark, tables_dir).select("product_id", "category")
     joined = per_product.join(products, "product_id", "inner")
-    from ..plans.forecast import monthly_series
-
     return forecast(monthly_series(joined))
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers grouped by recency, order count and spend into named segments."""
-    from ..plans.segments import segment
-
     return segment(S.with_revenue(tables.order_lines(spark, tables_dir)))
 
 

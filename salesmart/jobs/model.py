@@ -2,25 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import exact_out
+from ..operators.keys import number_rows
 from ..plans import star as S
 from ..sources import tables
 from .sqltext import LINES_CTE
 
-LINE_COLUMNS = (
-    "order_id",
-    "product_id",
-    "customer_id",
-    "order_date",
-    "quantity",
-    "price",
-    "received_at",
-    "source_file",
-)
-
 
 def fact_out(fact: DataFrame, with_id: bool = False) -> DataFrame:
     """Present fact rows with money as doubles (price exact, revenue unrounded)."""
@@ -101,8 +91,6 @@ FROM lines
 def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows numbered 1..N without gaps in ascending business-column order."""
     fact = S.fact_projection(tables.order_lines(spark, tables_dir))
-    from ..operators.keys import number_rows
-
     return fact_out(number_rows(fact, S.FACT_ORDER), with_id=True)
 
 
@@ -130,8 +118,6 @@ def sample_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = S.fact_projection(tables.order_lines(spark, tables_dir))
     keys = [F.col(c).asc_nulls_first() for c in S.FACT_ORDER]
     first = fact.orderBy(*keys).limit(3)
-    from pyspark.sql import Window
-
     numbered = first.withColumn("id", F.row_number().over(Window.orderBy(*keys)).cast("long"))
     return fact_out(numbered, with_id=True).orderBy("id")
 

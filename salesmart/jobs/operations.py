@@ -24,10 +24,6 @@ def _revenue_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.with_revenue(_lines(spark, tables_dir))
 
 
-def _day(df: DataFrame) -> DataFrame:
-    return df.withColumn("__day", cal.calendar_day("order_date"))
-
-
 # ---------------------------------------------------------------- joins
 
 

@@ -13,9 +13,9 @@ from ..plans import star as S
 from ..runtime import work_path
 from ..sources import tables
 from ..sources.warehouse import Warehouse
-from .model import fact_out
-from .model import SURROGATE_KEY_SQL as _NUMBERED_FACT_SQL
 from . import reports as report_jobs
+from .model import SURROGATE_KEY_SQL as NUMBERED_FACT_SQL
+from .model import fact_out
 from .reports import CATEGORY_MONTHLY_REVENUE_SQL
 from .sqltext import LINES_CTE
 
@@ -57,7 +57,7 @@ def write_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_out(warehouse.read("fact_sales"), with_id=True)
 
 
-WRITE_FACT_SQL = _NUMBERED_FACT_SQL
+WRITE_FACT_SQL = NUMBERED_FACT_SQL
 
 
 def scan_warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,3 +48,31 @@ def test_job_matches_sql(spark, data_root, scale, module, job):
         assert got == expected
     else:
         assert same_rows(got, expected)
+
+
+LARGE_SCALE_JOBS = (
+    (reports, "category_monthly_revenue"),
+    (reports, "monthly_summary"),
+    (reports, "product_performance"),
+    (reports, "customer_analysis"),
+    (reports, "daily_trend"),
+    (reports, "category_comparison"),
+    (reports, "referential_integrity"),
+    (reports, "revenue_by_period"),
+    (operations, "grouped_average"),
+    (operations, "measure_arithmetic"),
+    (model, "surrogate_key"),
+    (analytics, "daily_moving_average"),
+)
+
+
+@pytest.mark.parametrize("module,job", [pytest.param(m, j, id=j) for m, j in LARGE_SCALE_JOBS])
+def test_job_matches_sql_at_larger_scale(spark, data_root, module, job):
+    """Averages and margins round exactly also where float sums would drift."""
+    tables_dir = os.path.join(data_root, "sf0.1")
+    got = rows_of(getattr(module, job)(spark, tables_dir))
+    expected = sql_rows(duck(tables_dir), getattr(module, job.upper() + "_SQL"))
+    if job in ORDERED:
+        assert got == expected
+    else:
+        assert same_rows(got, expected)
