@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
 from ..functions.money import money_out, percent_out, ratio_out
+from ..operators.joins import product_side
 from ..operators.ranking import top_n_per_group
 from ..plans import star as S
 from ..plans.category_model import backfill_categories
@@ -217,7 +218,7 @@ def approx_line_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     of at most n / 10,000; every value returned is an actual line revenue.
     """
     lines = S.with_revenue(tables.order_lines(spark, tables_dir)).where(F.col("revenue").isNotNull())
-    products = tables.product_catalog(spark, tables_dir).select("product_id", "category")
+    products = product_side(tables.product_catalog(spark, tables_dir), ("product_id", "category"))
     joined = lines.select("product_id", F.col("revenue").cast("double").alias("revenue")).join(
         products, "product_id", "inner"
     )

@@ -1,9 +1,9 @@
 """Equi-joins of sales lines to the product dimension.
 
-No join here carries a broadcast hint: the product list grows with the
-business, so Spark chooses broadcast from table statistics and adaptive
-execution re-plans from measured sizes, falling back to a sort-merge join and
-splitting skewed partitions (one product may sell a large share of all lines).
+The product list grows with the business, so it is broadcast only after a
+bounded row count proves it small; then lines are joined map-side and a
+product selling a large share of all lines costs nothing extra.  A larger list
+is joined with a shuffle, where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,22 +13,32 @@ from pyspark.sql import functions as F
 
 PRODUCT_ATTRIBUTES = ("product_name", "category", "cost")
 
+# Largest product list broadcast whole (id, name, category, cost) to line-level joins.
+MAX_BROADCAST_PRODUCT_ROWS = 200_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def product_side(products: DataFrame, columns=("product_id", *PRODUCT_ATTRIBUTES)) -> DataFrame:
+    """The product columns a line-level join needs, broadcast when proven small."""
+    side = products.select(*columns)
+    return F.broadcast(side) if has_at_most(side, MAX_BROADCAST_PRODUCT_ROWS) else side
+
 
 def enrich_orders(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Left outer join adding product name, category and cost; unmatched lines keep nulls.
 
     Product ids match exactly (case and spaces matter); a null id matches nothing.
     """
-    return lines.join(products.select("product_id", *PRODUCT_ATTRIBUTES), "product_id", "left").select(
-        *lines.columns, *PRODUCT_ATTRIBUTES
-    )
+    return lines.join(product_side(products), "product_id", "left").select(*lines.columns, *PRODUCT_ATTRIBUTES)
 
 
 def join_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Inner join to the product list; orphan and null product ids drop out."""
-    return lines.join(products.select("product_id", *PRODUCT_ATTRIBUTES), "product_id", "inner").select(
-        *lines.columns, *PRODUCT_ATTRIBUTES
-    )
+    return lines.join(product_side(products), "product_id", "inner").select(*lines.columns, *PRODUCT_ATTRIBUTES)
 
 
 def orphan_rows(rows: DataFrame, dim: DataFrame, key: str) -> DataFrame:
@@ -45,11 +55,6 @@ def unmatched_dimension_rows(dim: DataFrame, rows: DataFrame, key: str) -> DataF
 MAX_BROADCAST_KEYS = 200_000
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def keys_if_few(keys: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame | None:
     """The distinct non-null values of ``key`` as a small DataFrame, or None when
     there are more than ``max_keys`` of them.

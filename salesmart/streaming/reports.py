@@ -75,24 +75,29 @@ def present_daily_trend(state: DataFrame) -> DataFrame:
     )
 
 
-def run_complete(state: DataFrame, present, checkpoint: str, out_path: str, name: str):
-    """Run a streaming aggregate until the landed files are consumed, then stop.
-
-    Each micro-batch carries the complete current result; it is written over
-    ``out_path`` so the stored table always equals the latest result.
+def run_complete(
+    state: DataFrame, present, checkpoint: str, out_path: str, name: str, every: str | None = None
+):
+    """Run a streaming aggregate and keep ``out_path`` equal to its latest result.
+
+    Each micro-batch carries the complete current result and is written over
+    ``out_path``.  Without ``every`` the query consumes the files landed so far
+    and stops (a scheduled run); with ``every`` (such as '5 minutes') it keeps
+    running on that trigger and the running query is returned.
     """
 
     def write_batch(batch: DataFrame, _epoch: int) -> None:
         present(batch).write.mode("overwrite").parquet(out_path)
 
-    query = (
+    writer = (
         state.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
     )
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
