@@ -83,9 +83,16 @@ def parse_iso_day(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY_TEXT), day_text.try_cast("date"))
 
 
-def parse_order_date(raw: Column | str) -> Column:
-    """Order date text to a date; blank, missing tokens and malformed text are null."""
-    return parse_iso_day(clean_text(raw))
+def parse_order_date(raw: Column | str, fmt: str | None = None) -> Column:
+    """Order date text to a date; blank, missing tokens and malformed text are null.
+
+    By default the text must be an ISO day (time and offset ignored); with a
+    ``fmt`` such as 'MM/dd/yyyy' it is parsed with that datetime pattern instead.
+    """
+    text = clean_text(raw)
+    if fmt is None:
+        return parse_iso_day(text)
+    return F.try_to_date(text, fmt)
 
 
 ORDER_FIELDS = ("order_id", "product_id", "customer_id", "order_date", "quantity", "price")

@@ -117,3 +117,9 @@ def test_revenue_of_nulls(spark):
     df = spark.createDataFrame([(2, 1.1), (None, 2.0), (3, None), (-1, 3.0)], "quantity long, price double")
     got = [r["revenue"] for r in with_revenue(df).select(F.col("revenue").cast("string").alias("revenue")).collect()]
     assert got == ["2.2000", None, None, "-3.0000"]
+
+
+def test_parse_order_date_with_a_caller_format(spark):
+    df = spark.createDataFrame([("03/04/2023",), ("13/01/2023",), ("NA",)], "v string")
+    got = [r[0] for r in df.select(C.parse_order_date("v", "MM/dd/yyyy")).collect()]
+    assert got == [dt.date(2023, 3, 4), None, None]

@@ -155,3 +155,19 @@ def test_adhoc_sql_under_both_spellings(spark, tmp_dir):
     assert tuple(snake) == tuple(pascal) and snake["n"] == 7
     flagship = [tuple(r) for r in P.adhoc_sql(wh, P.FLAGSHIP_ADHOC_SQL).collect()]
     assert flagship == [(2024, 1, "January", "Displays", 50.0, 1, 1), (2024, 1, "January", "Peripherals", 288.0, 6, 10)]
+
+
+def test_report_suite_keeps_going_after_a_failure(spark, tmp_dir, monkeypatch):
+    _write(f"{tmp_dir}/orders", "a.csv", ORDERS)
+    _write(f"{tmp_dir}/products", "p.csv", PRODUCTS)
+    _load(spark, tmp_dir, f"{tmp_dir}/orders", f"{tmp_dir}/products")
+
+    def broken(star):
+        raise RuntimeError("report failed")
+
+    monkeypatch.setitem(P.R.REPORTS, "monthly_summary", broken)
+    wh = Warehouse(spark, f"{tmp_dir}/wh")
+    suite = {r["Report"]: (r["Status"], r["RowCount"]) for r in P.report_suite(spark, wh, f"{tmp_dir}/out").collect()}
+    assert suite["monthly_summary"] == ("failed", None)
+    assert suite["revenue_by_period"] == ("ok", 2) and suite["daily_trend"] == ("ok", 5)
+    assert spark.read.parquet(f"{tmp_dir}/out/daily_trend").count() == 5
