@@ -1,16 +1,27 @@
 """The eight standard reports over the sales star.
 
+Every report is a sum of *measures*: per fact row, ``rows`` (1), ``orders`` (1
+when the order number is present), ``units`` (quantity), ``revenue``,
+``revenue_rows`` (1 when revenue is present), ``price_sum`` and ``price_rows``.
+Sums of measures can be summed again, so a report reads either the fact rows
+or measures already summed per (day, product) and per (customer, product);
+``shared_measures`` computes both in one pass over the fact, so a suite of
+reports scans the fact once.
+
 No report shuffles fact rows into a join.  A product list proven small (a
 bounded row count) is joined map-side and each task aggregates right away;
-otherwise the fact is first reduced to partial sums per product (and calendar
-month where the report needs it), and only those partials meet the product
-dimension.  Either way a hot product or customer becomes one partial row per
-group and task instead of a skewed join partition.  Money stays exact decimal
+otherwise measures are first summed per product (and calendar month where the
+report needs it), and only those partials meet the product dimension.  Either
+way a hot product or customer becomes one partial row per group and task
+instead of a skewed join partition.  Distinct counts are counts of groups of
+two-level partials, never row-level distincts.  Money stays exact decimal
 until the final rounding.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +30,6 @@ from ..functions.money import money_out, percent_out, ratio_out
 from ..operators.joins import has_at_most
 from .star import Star
 
-# Largest product list joined map-side (broadcast) to fact rows before aggregating.
-MAX_BROADCAST_PRODUCTS = 500_000
-
 REPORT_NAMES = (
     "category_monthly_revenue",
     "monthly_summary",
@@ -33,6 +41,77 @@ REPORT_NAMES = (
     "revenue_by_period",
 )
 
+MEASURES = ("rows", "orders", "units", "revenue", "revenue_rows", "price_sum", "price_rows")
+
+# Largest product list joined map-side (broadcast) to fact rows before aggregating.
+MAX_BROADCAST_PRODUCTS = 500_000
+
+# Grouping ids of the two shared measure tables (bit set = column summed away;
+# columns in the order date_key, product_id, customer_id).
+DAY_PRODUCT_SET = 1
+CUSTOMER_PRODUCT_SET = 4
+
+
+def _flag(c: str) -> F.Column:
+    return F.when(F.col(c).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+
+
+def line_measures(fact: DataFrame) -> DataFrame:
+    """The keys and measures of each fact row."""
+    return fact.select(
+        "date_key",
+        "product_id",
+        "customer_id",
+        F.lit(1).cast("long").alias("rows"),
+        _flag("order_id").alias("orders"),
+        F.col("quantity").alias("units"),
+        "revenue",
+        _flag("revenue").alias("revenue_rows"),
+        F.col("price").alias("price_sum"),
+        _flag("price").alias("price_rows"),
+    )
+
+
+def _sums():
+    return [F.sum(m).alias(m) for m in MEASURES]
+
+
+def summed(measures: DataFrame, *keys) -> DataFrame:
+    """Measures summed per ``keys`` (null keys form their own group)."""
+    return measures.groupBy(*keys).agg(*_sums())
+
+
+def shared_measures(fact: DataFrame) -> DataFrame:
+    """Measures summed per (date_key, product_id) and per (customer_id, product_id)
+    in one pass over the fact, tagged by ``set_id``."""
+    return (
+        line_measures(fact)
+        .groupingSets([["date_key", "product_id"], ["customer_id", "product_id"]], "date_key", "product_id", "customer_id")
+        .agg(*_sums(), F.grouping_id().cast("int").alias("set_id"))
+    )
+
+
+def with_shared_measures(star: Star, path: str) -> Star:
+    """Write the star's shared measures to ``path`` and return a star whose reports
+    read them (each set is one partition of the written table)."""
+    shared_measures(star.fact).write.mode("overwrite").partitionBy("set_id").parquet(path)
+    stored = star.fact.sparkSession.read.parquet(path)
+    return replace(
+        star,
+        day_product=stored.where(F.col("set_id") == DAY_PRODUCT_SET).select("date_key", "product_id", *MEASURES),
+        customer_product=stored.where(F.col("set_id") == CUSTOMER_PRODUCT_SET).select(
+            "customer_id", "product_id", *MEASURES
+        ),
+    )
+
+
+def _day_product(star: Star) -> DataFrame:
+    return star.day_product if star.day_product is not None else line_measures(star.fact)
+
+
+def _customer_product(star: Star) -> DataFrame:
+    return star.customer_product if star.customer_product is not None else line_measures(star.fact)
+
 
 def sorted_small(df: DataFrame, *order) -> DataFrame:
     """Order a result whose size is bounded by the calendar or the category list.
@@ -44,23 +123,13 @@ def sorted_small(df: DataFrame, *order) -> DataFrame:
     return df.repartition(1).sortWithinPartitions(*order)
 
 
-def _orders():
-    return F.count("order_id")
-
-
-def _rev_count():
-    return F.count("revenue")
-
-
-def fact_with_calendar(star: Star, fact: DataFrame | None = None) -> DataFrame:
-    """Fact rows (or partials keyed by ``date_key``) with year, month, month name,
-    quarter and full date.
+def with_calendar(star: Star, rows: DataFrame) -> DataFrame:
+    """Rows keyed by ``date_key`` with full date, year, month, month name and quarter.
 
     When the date dimension is derived from the fact, the attributes come from
     the key itself; otherwise the rows are inner-joined to the stored date
-    dimension (a table of one row per calendar day).
+    dimension (one row per calendar day), so days missing from it drop out.
     """
-    rows = star.fact if fact is None else fact
     if star.dates_from_fact:
         day = cal.day_of_key("date_key")
         return rows.withColumns(
@@ -76,50 +145,18 @@ def fact_with_calendar(star: Star, fact: DataFrame | None = None) -> DataFrame:
     return rows.join(dates, "date_key", "inner")
 
 
-def _products(star: Star) -> DataFrame:
-    return star.dim_product.select("product_id", "product_name", "category", "cost")
-
-
 def _small_categories(star: Star) -> DataFrame | None:
     """The (product_id, category) list for a map-side join, when it is proven small."""
     categories = star.dim_product.select("product_id", "category")
     return F.broadcast(categories) if has_at_most(categories, MAX_BROADCAST_PRODUCTS) else None
 
 
-def _by_day(star: Star, *extra_keys: str) -> DataFrame:
-    """Fact partials per (date_key, extra keys): orders, units, revenue, revenue rows."""
-    return star.fact.groupBy("date_key", *extra_keys).agg(
-        _orders().alias("orders"),
-        F.sum("quantity").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        _rev_count().alias("revenue_rows"),
-    )
-
-
-def _by_month(star: Star, *extra_keys: str) -> DataFrame:
-    """Partials per (year, month, extra keys).
-
-    With a derived date dimension the month comes straight from each row's key
-    (one aggregation); with a stored one, day partials meet the dimension first.
-    """
+def _monthly(star: Star, *keys: str) -> DataFrame:
+    """Measures per (year, month, keys); with a stored date dimension, day sums meet it first."""
+    rows = _day_product(star)
     if star.dates_from_fact:
-        return (
-            fact_with_calendar(star)
-            .groupBy("year", "month", *extra_keys)
-            .agg(
-                _orders().alias("orders"),
-                F.sum("quantity").alias("units"),
-                F.sum("revenue").alias("revenue"),
-                _rev_count().alias("revenue_rows"),
-            )
-        )
-    daily = fact_with_calendar(star, _by_day(star, *extra_keys))
-    return daily.groupBy("year", "month", *extra_keys).agg(
-        F.sum("orders").alias("orders"),
-        F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("revenue_rows").alias("revenue_rows"),
-    )
+        return summed(with_calendar(star, rows), "year", "month", *keys)
+    return summed(with_calendar(star, summed(rows, "date_key", *keys)), "year", "month", *keys)
 
 
 def category_monthly_revenue(star: Star) -> DataFrame:
@@ -127,25 +164,18 @@ def category_monthly_revenue(star: Star) -> DataFrame:
 
     Lines whose product is not in the product dimension drop out; a null
     category is one group.  Ordered by year, month, category (null first).
-    A product list proven small is joined map-side to the fact rows, leaving a
-    single aggregation; a larger one meets per-(month, product) partials.
     """
     categories = _small_categories(star)
     if categories is not None:
-        joined = fact_with_calendar(star).join(categories, "product_id", "inner")
-        out = joined.groupBy("year", "month", "category").agg(
-            F.sum("revenue").alias("revenue"),
-            _orders().alias("orders"),
-            F.sum("quantity").alias("units"),
-        )
+        rows = _day_product(star).join(categories, "product_id", "inner")
+        if star.dates_from_fact:
+            out = summed(with_calendar(star, rows), "year", "month", "category")
+        else:
+            out = summed(with_calendar(star, summed(rows, "date_key", "category")), "year", "month", "category")
     else:
-        monthly = _by_month(star, "product_id")
-        joined = monthly.join(_products(star).select("product_id", "category"), "product_id", "inner")
-        out = joined.groupBy("year", "month", "category").agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("orders").alias("orders"),
-            F.sum("units").alias("units"),
-        )
+        monthly = _monthly(star, "product_id")
+        joined = monthly.join(star.dim_product.select("product_id", "category"), "product_id", "inner")
+        out = summed(joined, "year", "month", "category")
     out = out.select(
         F.col("year").cast("int").alias("Year"),
         F.col("month").cast("int").alias("Month"),
@@ -162,16 +192,10 @@ def monthly_summary(star: Star) -> DataFrame:
     """Per month: distinct products, orders, units, revenue and mean line revenue.
 
     No product join: unknown and null products count.  Distinct products are
-    counted from per-(month, product) partials, so no row-level distinct runs.
+    the non-null product groups of per-(month, product) partials.
     """
-    per_product = _by_month(star, "product_id")
-    out = per_product.groupBy("year", "month").agg(
-        F.count("product_id").alias("products"),
-        F.sum("orders").alias("orders"),
-        F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("revenue_rows").alias("revenue_rows"),
-    )
+    per_product = _monthly(star, "product_id")
+    out = per_product.groupBy("year", "month").agg(F.count("product_id").alias("products"), *_sums())
     out = out.select(
         F.col("year").cast("int").alias("Year"),
         F.col("month").cast("int").alias("Month"),
@@ -185,16 +209,9 @@ def monthly_summary(star: Star) -> DataFrame:
     return sorted_small(out, "Year", "Month")
 
 
-def product_partials(fact: DataFrame) -> DataFrame:
-    """Per product id: orders, units, revenue, revenue rows, price sum and count."""
-    return fact.groupBy("product_id").agg(
-        _orders().alias("orders"),
-        F.sum("quantity").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        _rev_count().alias("revenue_rows"),
-        F.sum("price").alias("price_sum"),
-        F.count("price").alias("price_rows"),
-    )
+def product_partials(star: Star) -> DataFrame:
+    """Measures per product id."""
+    return summed(_day_product(star), "product_id")
 
 
 def product_performance(star: Star) -> DataFrame:
@@ -204,7 +221,8 @@ def product_performance(star: Star) -> DataFrame:
     the sum of cost × quantity over its lines.  Same-named products stay apart.
     Ordered by revenue descending (nulls last), then product id.
     """
-    joined = product_partials(star.fact).join(_products(star), "product_id", "inner")
+    products = star.dim_product.select("product_id", "product_name", "category", "cost")
+    joined = product_partials(star).join(products, "product_id", "inner")
     cogs = F.col("cost") * F.col("units")
     profit = F.col("revenue") - cogs
     return joined.select(
@@ -223,19 +241,8 @@ def product_performance(star: Star) -> DataFrame:
 def customer_analysis(star: Star) -> DataFrame:
     """Per customer id (a null id is one row): orders, units, spend, mean line
     revenue and distinct products.  No join.  Biggest spenders first."""
-    pairs = star.fact.groupBy("customer_id", "product_id").agg(
-        _orders().alias("orders"),
-        F.sum("quantity").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        _rev_count().alias("revenue_rows"),
-    )
-    out = pairs.groupBy("customer_id").agg(
-        F.sum("orders").alias("orders"),
-        F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("revenue_rows").alias("revenue_rows"),
-        F.count("product_id").alias("products"),
-    )
+    pairs = summed(_customer_product(star), "customer_id", "product_id")
+    out = pairs.groupBy("customer_id").agg(F.count("product_id").alias("products"), *_sums())
     return out.select(
         F.col("customer_id").alias("CustomerID"),
         F.col("orders").cast("long").alias("NumberOfOrders"),
@@ -248,7 +255,7 @@ def customer_analysis(star: Star) -> DataFrame:
 
 def daily_trend(star: Star) -> DataFrame:
     """Orders, units and revenue per day that has sales, ordered by date."""
-    daily = fact_with_calendar(star, _by_day(star))
+    daily = with_calendar(star, summed(_day_product(star), "date_key"))
     out = daily.select(
         F.col("date_key").alias("DateKey"),
         F.col("full_date").alias("FullDate"),
@@ -264,41 +271,17 @@ def category_comparison(star: Star) -> DataFrame:
     and revenue per customer.  Lines of a null customer add to revenue only.
 
     Two-level partials ((category, customer), then category) make the
-    distinct-customer count a plain count with no row-level distinct.  A small
-    product list is joined map-side first; a larger one meets partials per
-    (product, customer).
+    distinct-customer count a plain count of groups.  A small product list is
+    joined map-side first; a larger one meets partials per (product, customer).
     """
     categories = _small_categories(star)
     if categories is not None:
-        joined = star.fact.join(categories, "product_id", "inner").select(
-            "category",
-            "customer_id",
-            F.when(F.col("order_id").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("orders"),
-            F.col("quantity").alias("units"),
-            "revenue",
-            F.when(F.col("revenue").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("revenue_rows"),
-        )
+        joined = _customer_product(star).join(categories, "product_id", "inner")
     else:
-        pairs = star.fact.groupBy("product_id", "customer_id").agg(
-            _orders().alias("orders"),
-            F.sum("quantity").alias("units"),
-            F.sum("revenue").alias("revenue"),
-            _rev_count().alias("revenue_rows"),
-        )
-        joined = pairs.join(_products(star).select("product_id", "category"), "product_id", "inner")
-    per_customer = joined.groupBy("category", "customer_id").agg(
-        F.sum("orders").alias("orders"),
-        F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("revenue_rows").alias("revenue_rows"),
-    )
-    out = per_customer.groupBy("category").agg(
-        F.sum("orders").alias("orders"),
-        F.count("customer_id").alias("customers"),
-        F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("revenue_rows").alias("revenue_rows"),
-    )
+        pairs = summed(_customer_product(star), "product_id", "customer_id")
+        joined = pairs.join(star.dim_product.select("product_id", "category"), "product_id", "inner")
+    per_customer = summed(joined, "category", "customer_id")
+    out = per_customer.groupBy("category").agg(F.count("customer_id").alias("customers"), *_sums())
     out = out.select(
         F.col("category").alias("Category"),
         F.col("orders").cast("long").alias("TotalOrders"),
@@ -318,13 +301,13 @@ CHECK_LABELS = (
 )
 
 
-def _missing(fact: DataFrame, dim: DataFrame, key: str, label: str) -> DataFrame:
+def _missing(measures: DataFrame, dim: DataFrame, key: str, label: str) -> DataFrame:
     """Fact rows whose key has no dimension row (a null key never matches).
 
-    Fact rows are first counted per key, so the anti join sees one row per
-    distinct key rather than every fact row.
+    Rows are counted per key first, so the anti join sees one row per distinct
+    key rather than every fact row.
     """
-    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    per_key = summed(measures, key)
     orphans = per_key.join(dim.select(key), key, "left_anti")
     return orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("Count")).select(
         F.lit(label).alias("CheckType"), "Count"
@@ -334,9 +317,9 @@ def _missing(fact: DataFrame, dim: DataFrame, key: str, label: str) -> DataFrame
 def referential_integrity(star: Star) -> DataFrame:
     """Counts of fact rows lacking a product, date or customer dimension row."""
     return (
-        _missing(star.fact, star.dim_product, "product_id", CHECK_LABELS[0])
-        .unionByName(_missing(star.fact, star.dim_date, "date_key", CHECK_LABELS[1]))
-        .unionByName(_missing(star.fact, star.dim_customer, "customer_id", CHECK_LABELS[2]))
+        _missing(_day_product(star), star.dim_product, "product_id", CHECK_LABELS[0])
+        .unionByName(_missing(_day_product(star), star.dim_date, "date_key", CHECK_LABELS[1]))
+        .unionByName(_missing(_customer_product(star), star.dim_customer, "customer_id", CHECK_LABELS[2]))
     )
 
 
@@ -347,10 +330,10 @@ def revenue_by_period(star: Star) -> DataFrame:
     partial (date orphans included, one row even for an empty fact), the
     quarters only those that meet the date dimension.
     """
-    daily = star.fact.groupBy("date_key").agg(F.sum("revenue").alias("revenue"))
+    daily = summed(_day_product(star), "date_key")
     total = daily.agg(F.sum("revenue").alias("revenue")).select(F.lit("Total").alias("Period"), "revenue")
     quarters = (
-        fact_with_calendar(star, daily)
+        with_calendar(star, daily)
         .groupBy("quarter")
         .agg(F.sum("revenue").alias("revenue"))
         .select(cal.quarter_label("quarter").alias("Period"), "revenue")

@@ -30,6 +30,10 @@ class Star:
     attributes from the date key and skip the date join; for a stored star the
     join is kept, so fact days missing from the dimension drop out as in any
     star join.
+
+    ``day_product`` and ``customer_product``, when set, are the fact's measures
+    already summed per (date_key, product_id) and per (customer_id, product_id);
+    reports then read those instead of the fact rows.
     """
 
     fact: DataFrame
@@ -37,6 +41,8 @@ class Star:
     dim_date: DataFrame
     dim_customer: DataFrame
     dates_from_fact: bool = True
+    day_product: DataFrame | None = None
+    customer_product: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {

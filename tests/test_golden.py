@@ -144,7 +144,7 @@ def _star(spark, orders, products) -> Star:
     return build_star(o, p, with_ids=True)
 
 
-@pytest.fixture(params=["map-side product join", "partials before the join"])
+@pytest.fixture(params=["map-side product join", "partials before the join", "shared measures"])
 def product_join(request, monkeypatch):
     if request.param == "partials before the join":
         monkeypatch.setattr(R, "MAX_BROADCAST_PRODUCTS", 0)
@@ -159,12 +159,16 @@ def product_join(request, monkeypatch):
     ],
 )
 @pytest.mark.parametrize("report", R.REPORT_NAMES)
-def test_report_golden(spark, orders, products, expected, report, product_join):
-    got = [tuple(r) for r in R.REPORTS[report](_star(spark, orders, products)).collect()]
+def test_report_golden(spark, tmp_dir, orders, products, expected, report, product_join):
+    star = _star(spark, orders, products)
+    if product_join == "shared measures":
+        star = R.with_shared_measures(star, f"{tmp_dir}/measures")
+    got = [tuple(r) for r in R.REPORTS[report](star).collect()]
     assert got == expected[report]
 
 
-def test_stored_star_drops_date_orphans(spark):
+@pytest.mark.parametrize("shared", [False, True])
+def test_stored_star_drops_date_orphans(spark, tmp_dir, shared):
     """A fact day missing from the date dimension is counted as missing and drops out
     of the quarter rows, while the grand total keeps it."""
     built = _star(spark, EDGE_ORDERS, EDGE_PRODUCTS)
@@ -175,6 +179,8 @@ def test_stored_star_drops_date_orphans(spark):
         dim_customer=built.dim_customer,
         dates_from_fact=False,
     )
+    if shared:
+        stored = R.with_shared_measures(stored, f"{tmp_dir}/measures")
     checks = dict(tuple(r) for r in R.referential_integrity(stored).collect())
     assert checks["Missing Date References"] == 2
     periods = [tuple(r) for r in R.revenue_by_period(stored).collect()]
