@@ -94,8 +94,9 @@ def shared_measures(fact: DataFrame) -> DataFrame:
 def with_shared_measures(star: Star, path: str) -> Star:
     """Write the star's shared measures to ``path`` and return a star whose reports
     read them (each set is one partition of the written table)."""
-    shared_measures(star.fact).write.mode("overwrite").partitionBy("set_id").parquet(path)
-    stored = star.fact.sparkSession.read.parquet(path)
+    shared = shared_measures(star.fact)
+    shared.write.mode("overwrite").partitionBy("set_id").parquet(path)
+    stored = star.fact.sparkSession.read.schema(shared.schema).parquet(path)
     return replace(
         star,
         day_product=stored.where(F.col("set_id") == DAY_PRODUCT_SET).select("date_key", "product_id", *MEASURES),
