@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import conform as C
+from ..operators.joins import mark_keys
 
 ORDER_SOURCE = "order_extract"
 PRODUCT_SOURCE = "product_extract"
@@ -23,7 +24,7 @@ MISSING = "missing"
 DUPLICATE_KEY = "duplicate key"
 
 
-def conform_orders(raw: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+def conform_orders(raw: DataFrame, keep: Sequence[str | Column] = ("file_name", "line_no")) -> DataFrame:
     """Typed order columns plus ``bad_fields``, the failing field names in column order.
 
     Fields are trimmed; empty text and missing-value tokens become null.  An
@@ -37,7 +38,7 @@ def conform_orders(raw: DataFrame, keep: Sequence[str] = ("file_name", "line_no"
     )
 
 
-def conform_products(raw: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+def conform_products(raw: DataFrame, keep: Sequence[str | Column] = ("file_name", "line_no")) -> DataFrame:
     """Typed product columns (cost as decimal) plus ``bad_fields``."""
     rules = C.product_field_rules()
     return raw.select(
@@ -112,12 +113,10 @@ def product_problems(raw_products: DataFrame) -> DataFrame:
         .where(F.col("__n") > 1)
         .select("__key")
     )
-    marked = raw_products.withColumn("__key", key).join(
-        dup_keys.withColumn("__dup", F.lit(True)), "__key", "left"
-    )
+    marked = mark_keys(raw_products.withColumn("__key", key), dup_keys, "__key", "__dup")
     problems = [
         _problem("product_id", F.col("product_id"), F.col("__key").isNull(), MISSING),
-        _problem("product_id", F.col("product_id"), F.col("__dup").isNotNull(), DUPLICATE_KEY),
+        _problem("product_id", F.col("product_id"), F.col("__dup"), DUPLICATE_KEY),
         _problem("cost", F.col("cost"), cost_bad, UNPARSEABLE),
     ]
     return _explode_problems(marked, PRODUCT_SOURCE, problems)
