@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import pipeline as P
+from ..plans import workflows as P
 from ..plans import star as S
 from ..runtime import work_path
 from ..sources import tables

@@ -44,7 +44,7 @@ def class_spellings(products: DataFrame) -> DataFrame:
     )
 
 
-def pipeline() -> Pipeline:
+def model_stages() -> Pipeline:
     tokens = RegexTokenizer(inputCol="product_name", outputCol="__words", pattern=r"[^\p{L}]+", minTokenLength=2)
     pairs = NGram(n=2, inputCol="__words", outputCol="__pairs")
     both = SQLTransformer(statement="SELECT *, concat(__words, __pairs) AS __terms FROM __THIS__")
@@ -57,7 +57,7 @@ def pipeline() -> Pipeline:
 
 def fit(products: DataFrame) -> PipelineModel:
     """Fit the name → category model on labelled products."""
-    return pipeline().fit(labelled(products))
+    return model_stages().fit(labelled(products))
 
 
 def _class_of_prediction(model: PipelineModel, scored: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def holdout_accuracy(products: DataFrame, fraction: float = 0.2, seed: int = 7)
     """Share of randomly withheld labelled products whose class is predicted correctly."""
     data = labelled(products)
     held, train = data.randomSplit([fraction, 1 - fraction], seed)
-    model = pipeline().fit(train)
+    model = model_stages().fit(train)
     scored = _class_of_prediction(model, model.transform(held.withColumn("true_key", F.col("label_key"))))
     row = scored.agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("predicted_key") == F.col("true_key"), 1)).alias("ok")

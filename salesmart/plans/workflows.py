@@ -1,4 +1,4 @@
-"""Load and reporting pipelines over the stored warehouse.
+"""Loading the warehouse and running its report suite.
 
 ``etl_full_refresh`` reads the CSV extracts, validates every field before any
 write and only then replaces the four star tables.  ``report_suite`` runs the

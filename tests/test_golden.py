@@ -1,6 +1,6 @@
-"""The eight reports on two small hand-checked inputs: the bundled sample of seven
-orders and four products, and an edge-case set with nulls, orphans, repeated
-order ids, a zero margin divisor and a return."""
+"""The eight reports on two small hand-checked inputs: a sample of seven orders
+and four products, and an edge-case set with nulls, orphans, repeated order
+ids, a zero margin divisor and a return.  All rows are made up for the tests."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from salesmart.plans import pipeline as P
+from salesmart.plans import workflows as P
 from salesmart.sources.csv_extracts import ExtractError, read_orders_csv, read_products_csv
 from salesmart.sources.warehouse import EmptyWarehouse, Warehouse
 
