@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from ..functions import calendar as cal
 from ..functions.money import money_out
+from ..operators.joins import product_side
 from ..plans.star import with_revenue
 
 
@@ -37,7 +38,7 @@ def order_line_stream(
 def category_monthly_revenue_state(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Streaming aggregate: revenue, orders and units per (year, month, category)."""
     day = cal.calendar_day("order_date")
-    joined = with_revenue(lines).join(products.select("product_id", "category"), "product_id", "inner")
+    joined = with_revenue(lines).join(product_side(products, ("product_id", "category")), "product_id", "inner")
     return joined.groupBy(cal.year(day).alias("year"), cal.month(day).alias("month"), "category").agg(
         F.sum("revenue").alias("revenue"), F.count("order_id").alias("orders"), F.sum("quantity").alias("units")
     )

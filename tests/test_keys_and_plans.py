@@ -124,3 +124,23 @@ def test_units_agree_across_reports(spark, data_root):
     r1 = reports.category_monthly_revenue(spark, tables).agg(F.sum("TotalQuantitySold")).first()[0]
     r6 = reports.category_comparison(spark, tables).agg(F.sum("TotalQuantitySold")).first()[0]
     assert r1 == r6
+
+
+@pytest.mark.parametrize("bound", [1, 1000])
+def test_mark_keys_is_the_same_above_and_below_the_broadcast_bound(spark, bound):
+    from salesmart.operators.joins import mark_keys, orphan_rows_by_key_set
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 4), ("a", 5)], "k string, v long")
+    keys = spark.createDataFrame([("a",), ("c",), (None,), ("a",)], "k string")
+    marked = sorted((r["v"], r["flag"]) for r in mark_keys(rows, keys, "k", "flag", max_keys=bound).collect())
+    assert marked == [(1, True), (2, False), (3, False), (4, True), (5, True)]
+    dim = spark.createDataFrame([("b",)], "k string")
+    orphans = sorted(r["v"] for r in orphan_rows_by_key_set(rows, dim, "k").collect())
+    assert orphans == [1, 3, 4, 5]
+
+
+def test_row_bound_check_reads_a_bounded_prefix(spark):
+    from salesmart.operators.joins import has_at_most
+
+    df = spark.range(10)
+    assert has_at_most(df, 10) and not has_at_most(df, 9) and has_at_most(df.limit(0), 0)
