@@ -111,16 +111,24 @@ def streaming_category_monthly_revenue(
     checkpoint: str,
     out_path: str,
     files_per_batch: int | None = None,
-) -> DataFrame:
-    """Consume newly landed order-line files into the category-by-month report; return it."""
+    every: str | None = None,
+):
+    """Consume newly landed order-line files into the category-by-month report.
+
+    Without ``every``: drain what has landed, stop, and return the report as
+    stored.  With ``every``: keep running on that trigger and return the query.
+    """
     lines = order_line_stream(spark, landing_dir, lines_schema, files_per_batch)
-    run_complete(
+    query = run_complete(
         category_monthly_revenue_state(lines, products),
         present_category_monthly_revenue,
         checkpoint,
         out_path,
         "category_monthly_revenue",
+        every,
     )
+    if every:
+        return query
     return spark.read.parquet(out_path).orderBy("Year", "Month", F.col("Category").asc_nulls_first())
 
 
@@ -131,8 +139,15 @@ def streaming_daily_trend(
     checkpoint: str,
     out_path: str,
     files_per_batch: int | None = None,
-) -> DataFrame:
-    """Consume newly landed order-line files into the daily trend report; return it."""
+    every: str | None = None,
+):
+    """Consume newly landed order-line files into the daily trend report.
+
+    Without ``every``: drain what has landed, stop, and return the report as
+    stored.  With ``every``: keep running on that trigger and return the query.
+    """
     lines = order_line_stream(spark, landing_dir, lines_schema, files_per_batch)
-    run_complete(daily_trend_state(lines), present_daily_trend, checkpoint, out_path, "daily_trend")
+    query = run_complete(daily_trend_state(lines), present_daily_trend, checkpoint, out_path, "daily_trend", every)
+    if every:
+        return query
     return spark.read.parquet(out_path).orderBy("FullDate")

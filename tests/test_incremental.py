@@ -107,3 +107,18 @@ def test_incremental_load_repeats_an_unfinished_load_cleanly(spark, tmp_dir):
     fact = target.fact().collect()
     assert sorted(r["id"] for r in fact) == [1, 2, 3, 4]
     assert all(r["product_id"] != "X" for r in fact)
+
+
+def test_continuous_trigger_keeps_the_report_current(spark, tmp_dir):
+    schema = spark.createDataFrame([], LINES).schema
+    landing = f"{tmp_dir}/landing"
+    _land(spark, landing, "b1", BATCH_1)
+    query = SR.streaming_daily_trend(spark, f"{landing}/*", schema, f"{tmp_dir}/cp", f"{tmp_dir}/out", every="1 second")
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(f"{tmp_dir}/out").count() == 2
+        _land(spark, landing, "b2", BATCH_2)
+        query.processAllAvailable()
+        assert spark.read.parquet(f"{tmp_dir}/out").count() == 4
+    finally:
+        query.stop()

@@ -171,3 +171,18 @@ def test_report_suite_keeps_going_after_a_failure(spark, tmp_dir, monkeypatch):
     assert suite["monthly_summary"] == ("failed", None)
     assert suite["revenue_by_period"] == ("ok", 2) and suite["daily_trend"] == ("ok", 5)
     assert spark.read.parquet(f"{tmp_dir}/out/daily_trend").count() == 5
+
+
+def test_command_line_refresh_reports_and_sql(spark, tmp_dir, capsys):
+    from salesmart.cli import run
+
+    _write(f"{tmp_dir}/orders", "a.csv", ORDERS)
+    _write(f"{tmp_dir}/products", "p.csv", PRODUCTS)
+    wh = f"{tmp_dir}/wh"
+    run(spark, ["refresh", "--orders", f"{tmp_dir}/orders", "--products", f"{tmp_dir}/products", "--warehouse", wh,
+                "--staging", f"{tmp_dir}/staging"])
+    run(spark, ["reports", "--warehouse", wh, "--out", f"{tmp_dir}/reports"])
+    run(spark, ["sql", "--warehouse", wh, "--query", "SELECT CustomerID FROM DimCustomer", "--out", f"{tmp_dir}/q"])
+    out = capsys.readouterr().out
+    assert "fact_sales" in out and "category_monthly_revenue" in out and "wrote 5 rows" in out
+    assert spark.read.parquet(f"{tmp_dir}/reports/revenue_by_period").count() == 2
