@@ -76,3 +76,32 @@ def test_job_matches_sql_at_larger_scale(spark, data_root, module, job):
         assert got == expected
     else:
         assert same_rows(got, expected)
+
+
+SETTINGS_SENSITIVE = (
+    (reports, "category_monthly_revenue"),
+    (reports, "daily_trend"),
+    (reports, "category_comparison"),
+    (model, "dim_date"),
+    (operations, "date_key"),
+    (operations, "measure_arithmetic"),
+    (quality, "late_arrivals"),
+    (ingest, "conform_types"),
+    (ingest, "parse_order_date"),
+    (analytics, "monthly_category_growth"),
+)
+
+
+@pytest.mark.parametrize("module,job", [pytest.param(m, j, id=j) for m, j in SETTINGS_SENSITIVE])
+def test_results_do_not_depend_on_ansi_mode_or_time_zone(spark, data_root, module, job):
+    tables_dir = os.path.join(data_root, "odd")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of(getattr(module, job)(spark, tables_dir))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = sql_rows(duck(tables_dir), getattr(module, job.upper() + "_SQL"))
+    assert same_rows(got, expected)
