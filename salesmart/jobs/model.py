@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import calendar as cal
 from ..functions.money import exact_out
 from ..operators.keys import number_rows
 from ..plans import star as S
@@ -157,20 +158,42 @@ UNION ALL SELECT 'dim_customer', (SELECT COUNT(*) FROM (SELECT DISTINCT customer
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of both inputs and all four star tables after a load."""
+    """Row counts of both inputs and all four star tables after a load.
+
+    The fact has one row per order line, the date dimension one per distinct
+    order day and the customer dimension one per distinct customer id (a null id
+    is one row), so one pass over the lines gives all three; a second counts the
+    product list, which is also the product dimension.
+    """
     lines = tables.order_lines(spark, tables_dir)
     products = tables.product_catalog(spark, tables_dir)
-    star = S.build_star(lines, products)
-    return table_counts(
-        {
-            "order_lines": lines,
-            "product_catalog": products,
-            "fact_sales": star.fact,
-            "dim_product": star.dim_product,
-            "dim_date": star.dim_date,
-            "dim_customer": star.dim_customer,
-        }
+    per_line = lines.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(cal.calendar_day("order_date")).alias("days"),
+        (
+            F.count_distinct("customer_id")
+            + F.max(F.when(F.col("customer_id").isNull(), F.lit(1)).otherwise(F.lit(0)))
+        ).alias("customers"),
     )
+    line_counts = per_line.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("order_lines").alias("TableName"), F.col("lines").alias("RowCount")),
+                F.struct(F.lit("fact_sales").alias("TableName"), F.col("lines").alias("RowCount")),
+                F.struct(F.lit("dim_date").alias("TableName"), F.col("days").alias("RowCount")),
+                F.struct(F.lit("dim_customer").alias("TableName"), F.coalesce("customers", F.lit(0)).alias("RowCount")),
+            )
+        ).alias("c")
+    ).select("c.TableName", F.col("c.RowCount").cast("long").alias("RowCount"))
+    product_counts = products.agg(F.count(F.lit(1)).alias("n")).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("product_catalog").alias("TableName"), F.col("n").alias("RowCount")),
+                F.struct(F.lit("dim_product").alias("TableName"), F.col("n").alias("RowCount")),
+            )
+        ).alias("c")
+    ).select("c.TableName", F.col("c.RowCount").cast("long").alias("RowCount"))
+    return line_counts.unionByName(product_counts)
 
 
 LOAD_AUDIT_SQL = f"""
