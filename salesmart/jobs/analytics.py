@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
@@ -88,7 +88,8 @@ def monthly_category_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-over-month revenue growth per product category.
 
     Lines are reduced per (product, month) before meeting the product list; the
-    previous month comes from a null-safe self-join of the small monthly table.
+    previous month comes from a window over each category's months (one row per
+    category and month, so each window partition is bounded by the calendar).
     """
     lines = _revenue_lines(spark, tables_dir)
     month_index = cal.year("__day") * 12 + cal.month("__day") - 1
@@ -99,19 +100,18 @@ def monthly_category_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("category", "m")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    prev = monthly.select(
-        F.col("category").alias("p_category"), (F.col("m") + 1).alias("p_m"), F.col("revenue").alias("prev")
-    )
-    joined = monthly.join(
-        prev, monthly["category"].eqNullSafe(prev["p_category"]) & (monthly["m"] == prev["p_m"]), "left"
-    )
-    return joined.select(
+    # One row per category and month with sales: the previous row of the same
+    # category is the previous calendar month only when its index is one less.
+    w = Window.partitionBy("category").orderBy("m")
+    prior = monthly.withColumn("prev_m", F.lag("m").over(w)).withColumn("prev_revenue", F.lag("revenue").over(w))
+    prev = F.when(F.col("prev_m") == F.col("m") - 1, F.col("prev_revenue"))
+    return prior.select(
         F.col("category").alias("Category"),
         (F.floor(F.col("m") / 12)).cast("int").alias("Year"),
         (F.col("m") % 12 + 1).cast("int").alias("Month"),
         money_out("revenue").alias("Revenue"),
-        money_out("prev").alias("PrevRevenue"),
-        percent_out(F.col("revenue") - F.col("prev"), "prev").alias("GrowthPercent"),
+        money_out(prev).alias("PrevRevenue"),
+        percent_out(F.col("revenue") - prev, prev).alias("GrowthPercent"),
     )
 
 
@@ -304,8 +304,8 @@ FROM counted c JOIN sizes s ON c.cohort = s.cohort
 def category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category's share of a calendar month's revenue over matched lines.
 
-    Per (product, month) partials meet the product list; month totals come from
-    the same small per-(month, category) table.
+    Per (product, month) partials meet the product list; the month total is a
+    window sum over each month's categories (a partition holds one row per category).
     """
     lines = _revenue_lines(spark, tables_dir)
     month_index = cal.year("__day") * 12 + cal.month("__day") - 1
@@ -314,14 +314,13 @@ def category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = (
         per_product.join(products, "product_id", "inner").groupBy("m", "category").agg(F.sum("revenue").alias("revenue"))
     )
-    totals = monthly.groupBy(F.col("m").alias("tm")).agg(F.sum("revenue").alias("total"))
-    joined = monthly.join(totals, monthly["m"] == totals["tm"])
-    return joined.select(
+    total = F.sum("revenue").over(Window.partitionBy("m"))
+    return monthly.select(
         (F.floor(F.col("m") / 12)).cast("int").alias("Year"),
         (F.col("m") % 12 + 1).cast("int").alias("Month"),
         F.col("category").alias("Category"),
         money_out("revenue").alias("Revenue"),
-        percent_out("revenue", "total").alias("SharePercent"),
+        percent_out("revenue", total).alias("SharePercent"),
     )
 
 

@@ -302,13 +302,21 @@ CHECK_LABELS = (
 )
 
 
-def _missing(measures: DataFrame, dim: DataFrame, key: str, label: str) -> DataFrame:
-    """Fact rows whose key has no dimension row (a null key never matches).
+def _rows_per_key(star: Star) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fact rows counted per product id, per date key and per customer id
+    (from shared measures when the star has them)."""
+    return (
+        summed(_day_product(star), "product_id"),
+        summed(_day_product(star), "date_key"),
+        summed(_customer_product(star), "customer_id"),
+    )
+
+
+def _orphan_count(per_key: DataFrame, dim: DataFrame, key: str, label: str) -> DataFrame:
+    """Rows whose key has no dimension row (a null key never matches), counted.
 
-    Rows are counted per key first, so the anti join sees one row per distinct
-    key rather than every fact row.
+    The anti join sees one row per distinct key rather than every fact row.
     """
-    per_key = summed(measures, key)
     orphans = per_key.join(dim.select(key), key, "left_anti")
     return orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("Count")).select(
         F.lit(label).alias("CheckType"), "Count"
@@ -317,10 +325,11 @@ def _missing(measures: DataFrame, dim: DataFrame, key: str, label: str) -> DataF
 
 def referential_integrity(star: Star) -> DataFrame:
     """Counts of fact rows lacking a product, date or customer dimension row."""
+    by_product, by_date, by_customer = _rows_per_key(star)
     return (
-        _missing(_day_product(star), star.dim_product, "product_id", CHECK_LABELS[0])
-        .unionByName(_missing(_day_product(star), star.dim_date, "date_key", CHECK_LABELS[1]))
-        .unionByName(_missing(_customer_product(star), star.dim_customer, "customer_id", CHECK_LABELS[2]))
+        _orphan_count(by_product, star.dim_product, "product_id", CHECK_LABELS[0])
+        .unionByName(_orphan_count(by_date, star.dim_date, "date_key", CHECK_LABELS[1]))
+        .unionByName(_orphan_count(by_customer, star.dim_customer, "customer_id", CHECK_LABELS[2]))
     )
 
 
