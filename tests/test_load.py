@@ -186,3 +186,19 @@ def test_command_line_refresh_reports_and_sql(spark, tmp_dir, capsys):
     out = capsys.readouterr().out
     assert "fact_sales" in out and "category_monthly_revenue" in out and "wrote 5 rows" in out
     assert spark.read.parquet(f"{tmp_dir}/reports/revenue_by_period").count() == 2
+
+
+def test_reports_over_shared_measures_never_scan_the_fact(spark, tmp_dir):
+    from salesmart.plans import reports as R
+
+    _write(f"{tmp_dir}/orders", "a.csv", ORDERS)
+    _write(f"{tmp_dir}/products", "p.csv", PRODUCTS)
+    _load(spark, tmp_dir, f"{tmp_dir}/orders", f"{tmp_dir}/products")
+    wh = Warehouse(spark, f"{tmp_dir}/wh")
+    plain = R.daily_trend(wh.star())._jdf.queryExecution().executedPlan().toString()
+    assert "wh/fact_sales" in plain
+    star = R.with_shared_measures(wh.star(), f"{tmp_dir}/measures")
+    for name, report in R.REPORTS.items():
+        plan = report(star)._jdf.queryExecution().executedPlan().toString()
+        assert "wh/fact_sales" not in plan, name
+        assert "/measures" in plan, name
