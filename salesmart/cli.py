@@ -1,4 +1,8 @@
-"""Command line for scheduled runs, e.g. ``spark-submit salesmart/cli.py refresh ...``.
+"""Command line for scheduled runs.
+
+Ship the package with the job, e.g. ``spark-submit --py-files salesmart.zip
+salesmart/cli.py refresh ...``, or run ``python -m salesmart.cli ...`` where
+pyspark and the package are importable.
 
 Subcommands:
 
@@ -21,10 +25,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from .plans import workflows
-from .runtime import apply_recommended_conf, work_path
-from .sources.warehouse import Warehouse
-from .streaming.incremental import IncrementalFactLoad
+from salesmart.plans import workflows
+from salesmart.runtime import apply_recommended_conf, work_path
+from salesmart.sources.warehouse import Warehouse
+from salesmart.streaming.incremental import IncrementalFactLoad
 
 
 def parser() -> argparse.ArgumentParser:
@@ -71,8 +75,10 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    args = list(sys.argv[1:] if argv is None else argv)
+    parser().parse_args(args)
     spark = SparkSession.builder.appName("salesmart").getOrCreate()
-    run(spark, sys.argv[1:] if argv is None else argv)
+    run(spark, args)
 
 
 if __name__ == "__main__":
