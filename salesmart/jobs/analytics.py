@@ -12,6 +12,7 @@ from ..operators.ranking import top_n_per_group
 from ..plans import star as S
 from ..plans.category_model import backfill_categories
 from ..plans.forecast import forecast, monthly_series
+from ..plans.reports import sorted_small
 from ..plans.segments import segment
 from ..sources import tables
 from .sqltext import JOINED_CTE, LINES_CTE, money, percent, ratio
@@ -36,9 +37,10 @@ def yearly_quarter_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = lines.groupBy(cal.year("__day").alias("Year"), cal.quarter("__day").alias("Quarter")).agg(
         F.count("order_id").alias("Orders"), F.sum("revenue").alias("revenue")
     )
-    return out.select(
+    out = out.select(
         "Year", "Quarter", cal.quarter_label("Quarter").alias("Period"), "Orders", money_out("revenue").alias("Revenue")
-    ).orderBy("Year", "Quarter")
+    )
+    return sorted_small(out, "Year", "Quarter")
 
 
 YEARLY_QUARTER_REVENUE_SQL = f"""
@@ -63,11 +65,12 @@ def daily_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("revenue", F.lit(0)).alias("revenue"),
     )
     window_sums = spread.groupBy("__day").agg(F.sum("revenue").alias("window_revenue"))
-    return daily.join(window_sums, "__day", "inner").select(
+    out = daily.join(window_sums, "__day", "inner").select(
         F.col("__day").alias("FullDate"),
         money_out("revenue").alias("DailyRevenue"),
         ratio_out("window_revenue", F.lit(TRAILING_DAYS)).alias("Avg7"),
-    ).orderBy("FullDate")
+    )
+    return sorted_small(out, "FullDate")
 
 
 DAILY_MOVING_AVERAGE_SQL = f"""
