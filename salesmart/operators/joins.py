@@ -1,7 +1,7 @@
 """Equi-joins of sales lines to the product dimension.
 
 The product list grows with the business, so it is broadcast only after a
-bounded row count proves it small; then lines are joined map-side and a
+row count proves it small; then lines are joined map-side and a
 product selling a large share of all lines costs nothing extra.  A larger list
 is joined with a shuffle, where adaptive execution splits skewed partitions.
 """
@@ -18,8 +18,13 @@ MAX_BROADCAST_PRODUCT_ROWS = 200_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    A plain count: each task returns one partial count (for a Parquet table
+    without filters Spark counts from file metadata), so the check stays cheap
+    however large the table is.
+    """
+    return df.count() <= max_rows
 
 
 def product_side(products: DataFrame, columns=("product_id", *PRODUCT_ATTRIBUTES)) -> DataFrame:

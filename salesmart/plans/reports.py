@@ -8,8 +8,8 @@ or measures already summed per (day, product) and per (customer, product);
 ``shared_measures`` computes both in one pass over the fact, so a suite of
 reports scans the fact once.
 
-No report shuffles fact rows into a join.  A product list proven small (a
-bounded row count) is joined map-side and each task aggregates right away;
+No report shuffles fact rows into a join.  A product list proven small (by a
+row count) is joined map-side and each task aggregates right away;
 otherwise measures are first summed per product (and calendar month where the
 report needs it), and only those partials meet the product dimension.  Either
 way a hot product or customer becomes one partial row per group and task

@@ -139,7 +139,7 @@ def test_mark_keys_is_the_same_above_and_below_the_broadcast_bound(spark, bound)
     assert orphans == [1, 3, 4, 5]
 
 
-def test_row_bound_check_reads_a_bounded_prefix(spark):
+def test_row_bound_check(spark):
     from salesmart.operators.joins import has_at_most
 
     df = spark.range(10)
