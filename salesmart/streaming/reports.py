@@ -15,6 +15,8 @@ batch harmless.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -82,7 +84,8 @@ def run_complete(
     """Run a streaming aggregate and keep ``out_path`` equal to its latest result.
 
     Each micro-batch carries the complete current result and is written over
-    ``out_path``.  Without ``every`` the query consumes the files landed so far
+    ``out_path``.  The query name is ``name`` plus a short unique suffix, so
+    runs of the same report in one session never clash.  Without ``every`` the query consumes the files landed so far
     and stops (a scheduled run); with ``every`` (such as '5 minutes') it keeps
     running on that trigger and the running query is returned.
     """
@@ -93,7 +96,7 @@ def run_complete(
     writer = (
         state.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
+        .queryName(f"{name}-{uuid.uuid4().hex[:8]}")
         .foreachBatch(write_batch)
     )
     if every:
