@@ -7,10 +7,11 @@ cluster is shared storage named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster session should carry for these jobs.  Adaptive execution
 # re-plans joins from runtime sizes (broadcasting only sides measured small),
@@ -35,26 +36,41 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
 
-    Uses the folder already set on the context, else ``spark.checkpoint.dir``;
-    only when neither is set (a local test session) a private folder is made.
+    Uses the folder already set on the context, else ``spark.checkpoint.dir``.
+    When neither is set, a local session gets a private folder; a cluster session
+    raises, because executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            configured = None
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="salesmart-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the checkpoint folder for files a job stages or writes."""
-    root = checkpoint_dir(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh path under the checkpoint folder for files a job stages or writes.
+
+    The path's own new parent folder is removed when the session's JVM ends.
+    """
+    root = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return f"{root}/data"
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared work folder and read it back.
+
+    Cuts lineage: work after it restarts from the files when an executor is lost.
+    """
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
