@@ -20,8 +20,11 @@ HASH_RANGE = 2.0**64
 
 
 def word_hashes(text: Column) -> Column:
-    """Hash of each word of a text, case apart; null for a null text."""
-    words = F.filter(F.split(F.lower(text), r"\s+"), lambda word: word != "")
+    """Hash of each word of a text, case apart; none for an empty text, null for a null one.
+
+    White space at either end of a text counts as an empty word there.
+    """
+    words = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(F.lower(text), r"\s+"))
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
