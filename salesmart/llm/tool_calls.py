@@ -73,30 +73,31 @@ def linked_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
 
 
 def ordered_calls(spark: SparkSession, calls: DataFrame) -> DataFrame:
-    """Add ``level``: 0 for calls that use no other call, else one more than the highest level they use.
+    """Add ``level``, such that sorting by ``level``, ``turn``, ``place`` puts each call after those it uses.
 
     An argument uses call ``x`` by holding the text ``${x}``; names of calls that
-    do not exist are ignored.  Calls in a cycle, and calls that use them, get a null
-    level.  Takes one round of joins for each level.
+    do not exist are ignored.  Where all calls use earlier ones, as in a transcript
+    kept in order, every level is 0 and no further round is needed.  Otherwise a call
+    that uses a later one rises a level above it, which its own users follow in
+    rounds of joins.  Calls in a cycle, and calls that use them, get a null level.
     """
     calls = stored(spark, calls, "calls")
-    uses = calls.select("conv_id", "call_id", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("used"))
-    waiting = stored(spark, uses.join(calls.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"]), "uses")
-    settled = calls.join(waiting, ["conv_id", "call_id"], "left_anti").select("conv_id", "call_id", F.lit(0).alias("level"))
-    levels, level = settled, 0
-    while not waiting.isEmpty():
-        level += 1
-        done = settled.select("conv_id", F.col("call_id").alias("used"))
-        left = stored(spark, waiting.join(done, ["conv_id", "used"], "left_anti"), "uses")
-        settled = stored(
-            spark,
-            waiting.join(left, ["conv_id", "call_id"], "left_anti").select("conv_id", "call_id", F.lit(level).alias("level")).distinct(),
-            "level",
-        )
-        if settled.isEmpty():
-            break
-        levels, waiting = levels.union(settled), left.join(settled, ["conv_id", "call_id"], "left_anti")
-    return calls.join(levels, ["conv_id", "call_id"], "left")
+    place = F.struct("turn", "place")
+    uses = calls.select("conv_id", "call_id", place.alias("at"), F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("used"))
+    uses = uses.join(calls.select("conv_id", F.col("call_id").alias("used"), place.alias("used_at")), ["conv_id", "used"])
+    uses = stored(spark, uses.select("conv_id", "call_id", "used", (F.col("used_at") >= F.col("at")).cast("int").alias("late")), "uses")
+    # A path without a cycle rises once for each late use at most.
+    most = stored(spark, uses.groupBy("conv_id").agg(F.sum("late").alias("most")).where("most > 0"), "most")
+    raised = risen = stored(spark, uses.where("late = 1").select("conv_id", "call_id", F.lit(1).cast("long").alias("level")).distinct(), "raised")
+    while not risen.isEmpty():
+        above = uses.join(risen.withColumnRenamed("call_id", "used"), ["conv_id", "used"]).join(most, "conv_id")
+        above = above.groupBy("conv_id", "call_id").agg(F.max(F.least(F.col("level") + F.col("late"), F.col("most") + 1)).alias("level"))
+        before = raised.withColumnRenamed("level", "before")
+        risen = above.join(before, ["conv_id", "call_id"], "left").where("before IS NULL OR level > before").drop("before")
+        risen = stored(spark, risen.where("level > 0"), "risen")
+        raised = stored(spark, raised.union(risen).groupBy("conv_id", "call_id").agg(F.max("level").alias("level")), "raised")
+    level = F.when(F.col("level") > F.col("most"), None).otherwise(F.coalesce("level", F.lit(0)))
+    return calls.join(raised, ["conv_id", "call_id"], "left").join(most, "conv_id", "left").withColumn("level", level).drop("most")
 
 
 def canonical_calls(spark: SparkSession, messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
