@@ -7,9 +7,10 @@
    Draws are banded; documents that agree on a band are candidates.
 3. Candidates are compared exactly and similar ones are joined into groups.
 
-Equal texts count as one text from step 3 on.  In a band with many texts, one
-text is compared with all others.  What did not join its group is then compared
-in further rounds, so a large group costs comparisons in proportion to its size.
+Equal texts count as one text from step 3 on.  In a band with many texts, the most
+central one is compared with all others.  Where that leaves several groups in a
+band, its texts are banded again by longer keys.  What then still shares a crowded
+band without joining its main group is compared with that whole band, in blocks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,10 +32,12 @@ from salesmart.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 4
+SHARP_BANDS, SHARP_ROWS = 32, 10
 FREQUENCY_BITS = 18
 IDF_WEIGHT = 0.25
 SMALL_BAND = 8
-FEW_PAIRS = 20_000
+BLOCK_TEXTS = 1000
+FEW_TEXTS = 40_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -122,14 +126,14 @@ def _draws(found: np.ndarray, weights: np.ndarray, samples: int) -> tuple[np.nda
     return rank[row, best], found[best] ^ (level[row, best].astype(np.int64).astype(np.uint64) * _MIX)
 
 
-def bands(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One key per band, each from the marks of ROWS consistent weighted samples."""
-    samples, block = BANDS * ROWS, 4096
+def bands(found: np.ndarray, weights: np.ndarray, count: int = BANDS, rows: int = ROWS) -> np.ndarray:
+    """``count`` band keys, each from the marks of ``rows`` consistent weighted samples."""
+    samples, block = count * rows, (1 << 17) // (count * rows)
     parts = [_draws(found[i : i + block], weights[i : i + block], samples) for i in range(0, len(found), block)]
     least = np.argmin([rank for rank, _ in parts], axis=0)
-    marks = np.array([mark for _, mark in parts])[least, np.arange(samples)].reshape(BANDS, ROWS)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for i in range(ROWS):
+    marks = np.array([mark for _, mark in parts])[least, np.arange(samples)].reshape(count, rows)
+    keys = np.arange(count, dtype=np.uint64) + np.uint64(rows << 32)
+    for i in range(rows):
         keys = (keys ^ marks[:, i]) * _MIX
         keys ^= keys >> np.uint64(32)
     return keys.view(np.int64)
@@ -150,8 +154,8 @@ class _Groups:
         self.spark, self.texts, self.least = spark, texts, least
         self.frequencies = spark.sparkContext.broadcast(inverse_frequencies(texts))
 
-    def sketched(self) -> DataFrame:
-        """Digest and band keys of every text, in the order of no matter what."""
+    def members(self, texts: DataFrame, count: int, rows: int) -> DataFrame:
+        """Digests of the texts under each band key that at least two of them share, and how many do."""
         frequencies = self.frequencies
 
         def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,10 +163,18 @@ class _Groups:
                 keys = []
                 for text in batch["text"]:
                     found, weights = weighted_shingles(text.as_py(), frequencies.value)
-                    keys.append(bands(found, weights) if len(found) else [])
+                    keys.append(bands(found, weights, count, rows) if len(found) else [])
                 yield pa.record_batch({"copy": batch["copy"], "bands": pa.array(keys, pa.list_(pa.int64()))})
 
-        return self.texts.mapInArrow(sketch, "copy binary, bands array<long>")
+        sketches = stored(self.spark, texts.mapInArrow(sketch, "copy binary, bands array<long>"), "sketches")
+        members = sketches.groupBy("copy").agg(F.first("bands").alias("bands")).select(F.explode("bands").alias("band"), "copy")
+        crowd = members.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
+        return stored(self.spark, members.join(crowd, "band"), "members")
+
+    def named(self, copies: DataFrame) -> DataFrame:
+        """The rows of texts whose digest is in ``copies``; few digests are sent to the texts, not the reverse."""
+        few = copies.count() <= FEW_TEXTS
+        return self.texts.join(F.broadcast(copies) if few else copies, "copy", "left_semi")
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a``, ``b`` of texts that are similar enough."""
@@ -178,58 +190,97 @@ class _Groups:
                 close = [similarity(known(a.as_py()), known(b.as_py())) >= least for a, b in texts]
                 yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(close, pa.bool_()))
 
-        texts, few = self.texts, pairs.count() <= FEW_PAIRS
-        if few:  # so many digests fit any executor; only the texts they name are then shuffled
-            named = pairs.select(F.col("a").alias("copy")).union(pairs.select(F.col("b").alias("copy"))).distinct()
-            texts = texts.join(F.broadcast(named), "copy", "left_semi")
-        texts = texts.groupBy("copy").agg(F.first("text").alias("text"))
+        named = pairs.select(F.explode(F.array("a", "b")).alias("copy")).distinct()
+        texts = self.named(named).groupBy("copy").agg(F.first("text").alias("text"))
         first = texts.select(F.col("copy").alias("a"), F.col("text").alias("text_a"))
         second = texts.select(F.col("copy").alias("b"), F.col("text").alias("text_b"))
         return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
-    def groups(self, sketches: DataFrame) -> DataFrame:
-        """The component (``node``, ``component``) of each text that is similar to another."""
-        spark = self.spark
-        members = sketches.groupBy("copy").agg(F.first("bands").alias("bands")).select(F.explode("bands").alias("band"), "copy")
-        crowd = members.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
-        members = stored(spark, members.join(crowd, "band"), "bands")
+    def links(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Links within bands, and what is still open: crowded bands without the text that led them.
+
+        All texts of a small band are compared.  In a crowded one, the text that shares
+        most bands with others is compared with the rest.
+        """
         small = members.where(F.col("texts") <= SMALL_BAND).select("band", F.col("copy").alias("a"))
         within = small.join(small.withColumnRenamed("a", "b"), "band").where("a < b").select("a", "b")
-        large = members.where(F.col("texts") > SMALL_BAND).select("band", "copy")
-        leaders = large.groupBy("band").agg(F.min("copy").alias("leader"))
-        led = large.join(leaders, "band").where("copy <> leader").select(F.col("leader").alias("a"), F.col("copy").alias("b"))
-        links = stored(spark, self.similar(stored(spark, within.union(led).distinct(), "pairs")), "links")
-        open_bands = large.join(leaders, "band").where("copy <> leader").select("band", "copy")
-        while True:
-            groups = connected_components(spark, links)
-            # A band is settled once all its texts that were not yet compared with the rest are in one group.
-            grouped = open_bands.join(groups, open_bands["copy"] == groups["node"], "left").select(
-                "band", "copy", F.coalesce("component", "copy").alias("component")
-            )
-            spread = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            grouped = stored(spark, grouped.join(spread.where("low <> high"), "band"), "open")
-            if grouped.isEmpty():
-                return groups
-            # Texts outside the band's first group lead next; each is compared with every text of another group.
-            turn = Window.partitionBy("band").orderBy("copy")
-            leaders = (
-                grouped.where("component <> low")
-                .select("band", F.col("copy").alias("leader"), F.col("component").alias("own"), F.row_number().over(turn).alias("turn"))
-                .where(F.col("turn") <= SMALL_BAND)
-            )
-            led = grouped.join(leaders, "band").where("component <> own").select(F.least("leader", "copy").alias("a"), F.greatest("leader", "copy").alias("b"))
-            found = stored(spark, self.similar(stored(spark, led.distinct(), "pairs")), "links")
-            links = links.union(found)
-            open_bands = grouped.select("band", "copy").join(
-                leaders.select("band", F.col("leader").alias("copy")), ["band", "copy"], "left_anti"
-            )
+        large = members.where(F.col("texts") > SMALL_BAND)
+        central = large.groupBy("copy").agg(F.sum("texts").alias("shared"))
+        leaders = large.join(central, "copy").groupBy("band").agg(F.max(F.struct("shared", "copy"))["copy"].alias("leader"))
+        led = stored(self.spark, large.join(leaders, "band").where("copy <> leader").select("band", "copy", "leader"), "led")
+        pairs = within.union(led.select(F.least("leader", "copy").alias("a"), F.greatest("leader", "copy").alias("b")))
+        return stored(self.spark, self.similar(stored(self.spark, pairs.distinct(), "pairs")), "links"), led.select("band", "copy")
+
+    def unsettled(self, open_: DataFrame, groups: DataFrame) -> DataFrame:
+        """Texts of open bands whose texts are not all in one group, with their group and the band's first one."""
+        grouped = open_.join(groups, open_["copy"] == groups["node"], "left").select(
+            "band", "copy", F.coalesce("component", "copy").alias("component")
+        )
+        spread = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return stored(self.spark, grouped.join(spread.where("low <> high"), "band"), "unsettled")
+
+    def groups(self) -> DataFrame:
+        """The component (``node``, ``component``) of each text that is similar to another."""
+        spark = self.spark
+        links, open_ = self.links(self.members(self.texts, BANDS, ROWS))
+        groups = connected_components(spark, links)
+        crowd = self.unsettled(open_, groups).select("copy").distinct()
+        if crowd.isEmpty():
+            return groups
+        # Texts that are merely alike crowd the first bands; longer band keys tell them apart.
+        more, open_ = self.links(self.members(self.named(crowd), SHARP_BANDS, SHARP_ROWS))
+        links = links.union(more)
+        groups = connected_components(spark, links)
+        rest = self.unsettled(open_, groups)
+        if rest.isEmpty():
+            return groups
+        return connected_components(spark, links.union(stored(spark, self.outsiders(rest), "links")))
+
+    def outsiders(self, rest: DataFrame) -> DataFrame:
+        """Links of texts outside their band's first group with all other texts of the band, in blocks."""
+        frequencies, least = self.frequencies, self.least
+        blocks = rest.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+        rest = rest.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("copy"), "blocks").cast("int"))
+        every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        one = rest.where("component <> low").select("band", F.col("block").alias("i"), every.alias("j"), F.lit(True).alias("outside"), "copy")
+        two = rest.select("band", every.alias("i"), F.col("block").alias("j"), F.lit(False).alias("outside"), "copy")
+        texts = self.named(rest.select("copy").distinct()).groupBy("copy").agg(F.first("text").alias("text"))
+
+        def compare(table: pa.Table) -> pa.Table:
+            sides = [table.filter(pc.equal(table["outside"], side)) for side in (True, False)]
+            copies = [side["copy"].to_pylist() for side in sides]
+            sets = [[weighted_shingles(text.as_py(), frequencies.value) for text in side["text"]] for side in sides]
+            found = [(copies[0][i], copies[1][j]) for i, j in zip(*likely_pairs(*sets, least), strict=True)
+                     if copies[0][i] != copies[1][j] and similarity(sets[0][i], sets[1][j]) >= least] if all(copies) else []
+            return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+        return one.union(two).join(texts, "copy").groupBy("band", "i", "j").applyInArrow(compare, "a binary, b binary")
+
+
+def likely_pairs(one: list, two: list, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of weighted sets whose similarity may reach ``least``, by products of blocks of a dense matrix."""
+    sets = [*one, *two]
+    owner = np.repeat(np.arange(len(sets)), [len(found) for found, _ in sets])
+    weights = np.sqrt(np.concatenate([weight for _, weight in sets]))
+    _, shingle, times = np.unique(np.concatenate([found for found, _ in sets]), return_inverse=True, return_counts=True)
+    order = np.argsort(shingle, kind="stable")
+    order = order[times[shingle[order]] > 1]
+    column = np.cumsum(np.diff(shingle[order], prepend=-1) > 0) - 1
+    shared = np.zeros((len(one), len(two)), np.float32)
+    for low in range(0, int(column.max(initial=-1)) + 1, 4096):
+        some = slice(*np.searchsorted(column, [low, low + 4096]))
+        block = np.zeros((len(sets), 4096), np.float32)
+        block[owner[order[some]], column[some] - low] = weights[order[some]]
+        shared += block[: len(one)] @ block[len(one) :].T  # the root of a product is at least the smaller weight
+    total = np.array([weight.sum() for _, weight in sets])
+    return np.nonzero(shared >= (least - 1e-3) * (total[: len(one), None] + total[None, len(one) :] - shared))
 
 
 def grouped_texts(spark: SparkSession, docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
     """``key``, digest of the text, ``group_id``, ``group_size`` and ``kept`` of each document."""
     rows = docs.select(F.col(key).alias("key"), text_digest(text).alias("copy"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     search = _Groups(spark, rows.select("copy", "text"), least)
-    groups = search.groups(stored(spark, search.sketched(), "sketches"))
+    groups = search.groups()
     texts = rows.groupBy("copy").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
     texts = texts.join(groups, F.col("copy") == F.col("node"), "left").select(
         "copy", "first", "copies", F.coalesce("component", "copy").alias("component")
