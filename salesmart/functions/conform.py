@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from .money import MONEY
 
@@ -36,14 +35,15 @@ MISSING_TOKENS = (
 # Tokens that mark a missing key in a products extract key check.
 KEY_MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "None", "NaN")
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-WHOLE_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# Patterns end in \z, since $ would let a trailing line break pass.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+WHOLE_DECIMAL_TEXT = r"^([+-]?[0-9]+)(\.0+)?\z"
+PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # yyyy-MM-dd, optionally followed by 'T' or a space, a time of day and a UTC offset.
 ISO_DAY_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?"
-    r"(Z|[+-]([01][0-9]|2[0-3]):?[0-5][0-9])?)?$"
+    r"(Z|[+-]([01][0-9]|2[0-3]):?[0-5][0-9])?)?\z"
 )
 
 
@@ -64,8 +64,7 @@ def parse_integer(text: Column) -> Column:
 
 def parse_whole_quantity(text: Column) -> Column:
     """A decimal number with a zero fraction to bigint: '2.0' is 2, '2.5' is null."""
-    as_decimal = F.when(text.rlike(WHOLE_DECIMAL_TEXT), text.try_cast(DecimalType(38, 18)))
-    return F.when(as_decimal == F.floor(as_decimal), as_decimal.cast(DecimalType(38, 0)).try_cast("bigint"))
+    return F.when(text.rlike(WHOLE_DECIMAL_TEXT), F.regexp_extract(text, WHOLE_DECIMAL_TEXT, 1).try_cast("bigint"))
 
 
 def parse_money(text: Column) -> Column:

@@ -9,7 +9,9 @@ from ..functions import calendar as cal
 from ..functions.money import exact_out
 from ..operators.keys import number_rows
 from ..plans import star as S
+from ..runtime import work_path
 from ..sources import tables
+from ..sources.warehouse import Warehouse
 from .sqltext import LINES_CTE
 
 
@@ -128,12 +130,17 @@ SELECT * FROM ({SURROGATE_KEY_SQL}) WHERE id <= 3 ORDER BY id
 """
 
 
+def stored_star(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """Build the star (fact ids included) from the landed tables and store its four tables."""
+    warehouse = Warehouse(spark, work_path(spark, "warehouse"))
+    lines, products = tables.order_lines(spark, tables_dir), tables.product_catalog(spark, tables_dir)
+    warehouse.write_star(S.build_star(lines, products, with_ids=True))
+    return warehouse
+
+
 def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the four star tables (fact with gapless ids) and report their row counts."""
-    star = S.build_star(
-        tables.order_lines(spark, tables_dir), tables.product_catalog(spark, tables_dir), with_ids=True
-    )
-    return table_counts(star.tables())
+    """Build and store the four star tables; return their row counts as read back."""
+    return table_counts(stored_star(spark, tables_dir).star().tables())
 
 
 def table_counts(named: dict[str, DataFrame]) -> DataFrame:
@@ -158,42 +165,17 @@ UNION ALL SELECT 'dim_customer', (SELECT COUNT(*) FROM (SELECT DISTINCT customer
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of both inputs and all four star tables after a load.
+    """Load the star, then count both inputs and the four tables as stored."""
+    return audit(spark, tables_dir, stored_star(spark, tables_dir))
 
-    The fact has one row per order line, the date dimension one per distinct
-    order day and the customer dimension one per distinct customer id (a null id
-    is one row), so one pass over the lines gives all three; a second counts the
-    product list, which is also the product dimension.
-    """
-    lines = tables.order_lines(spark, tables_dir)
-    products = tables.product_catalog(spark, tables_dir)
-    per_line = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(cal.calendar_day("order_date")).alias("days"),
-        (
-            F.count_distinct("customer_id")
-            + F.max(F.when(F.col("customer_id").isNull(), F.lit(1)).otherwise(F.lit(0)))
-        ).alias("customers"),
-    )
-    line_counts = per_line.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("order_lines").alias("TableName"), F.col("lines").alias("RowCount")),
-                F.struct(F.lit("fact_sales").alias("TableName"), F.col("lines").alias("RowCount")),
-                F.struct(F.lit("dim_date").alias("TableName"), F.col("days").alias("RowCount")),
-                F.struct(F.lit("dim_customer").alias("TableName"), F.coalesce("customers", F.lit(0)).alias("RowCount")),
-            )
-        ).alias("c")
-    ).select("c.TableName", F.col("c.RowCount").cast("long").alias("RowCount"))
-    product_counts = products.agg(F.count(F.lit(1)).alias("n")).select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("product_catalog").alias("TableName"), F.col("n").alias("RowCount")),
-                F.struct(F.lit("dim_product").alias("TableName"), F.col("n").alias("RowCount")),
-            )
-        ).alias("c")
-    ).select("c.TableName", F.col("c.RowCount").cast("long").alias("RowCount"))
-    return line_counts.unionByName(product_counts)
+
+def audit(spark: SparkSession, tables_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Row counts of the landed inputs beside those of the stored star, so that a bad load shows."""
+    inputs = {
+        "order_lines": tables.order_lines(spark, tables_dir),
+        "product_catalog": tables.product_catalog(spark, tables_dir),
+    }
+    return table_counts(inputs | warehouse.star().tables())
 
 
 LOAD_AUDIT_SQL = f"""

@@ -14,7 +14,6 @@ from ..sources import tables
 from .sqltext import LINES_CTE, money
 
 LATE_AFTER_DAYS = 30
-MICROS_PER_DAY = 86_400_000_000
 
 
 def duplicate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +106,9 @@ WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.product_id = p.product_id)
 
 def lag_days(order_time: str = "order_date", received: str = "received_at") -> F.Column:
     """Whole days from order time to landing, rounded down (wall clock, no zone)."""
-    micros = F.timestamp_diff("MICROSECOND", F.col(order_time), F.col(received))
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("long")
+    lag = F.col(received) - F.col(order_time)
+    days = F.extract(F.lit("DAY"), lag)  # the part before the time of day, so rounded towards zero
+    return (days - (lag < F.make_dt_interval(days)).cast("int")).cast("long")
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

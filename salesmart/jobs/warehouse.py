@@ -15,8 +15,7 @@ from ..sources import tables
 from ..sources.warehouse import Warehouse
 from . import reports as report_jobs
 from .model import SURROGATE_KEY_SQL as NUMBERED_FACT_SQL
-from .model import fact_out
-from .reports import CATEGORY_MONTHLY_REVENUE_SQL
+from .model import fact_out, stored_star
 from .sqltext import LINES_CTE
 
 
@@ -26,13 +25,6 @@ def _landed_star(spark: SparkSession, tables_dir: str, with_ids: bool) -> S.Star
     )
 
 
-def stored_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """Build the star (fact ids included) from the landed tables and store it."""
-    warehouse = Warehouse(spark, work_path(spark, "warehouse"))
-    warehouse.write_star(_landed_star(spark, tables_dir, with_ids=True))
-    return warehouse
-
-
 def write_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the product, customer and date dimensions (replacing earlier contents) and
     count each as read back."""
@@ -75,7 +67,7 @@ SELECT product_id, product_name, category, cost FROM product_catalog
 
 def reset_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the star, reset the warehouse to empty typed tables, and count each table."""
-    warehouse = stored_warehouse(spark, tables_dir)
+    warehouse = stored_star(spark, tables_dir)
     warehouse.reset()
     return P.table_counts(spark, warehouse)
 
@@ -88,7 +80,7 @@ SELECT * FROM (VALUES ('dim_product', 0), ('dim_customer', 0), ('dim_date', 0),
 
 def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the star, then run and write all eight standard reports; a status per report."""
-    warehouse = stored_warehouse(spark, tables_dir)
+    warehouse = stored_star(spark, tables_dir)
     return P.report_suite(spark, warehouse, work_path(spark, "reports"))
 
 
@@ -108,9 +100,14 @@ REPORT_SUITE_SQL = _report_suite_sql()
 
 def adhoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the star, then answer the flagship question written as PascalCase ad hoc SQL."""
-    warehouse = stored_warehouse(spark, tables_dir)
-    return P.adhoc_sql(warehouse, P.FLAGSHIP_ADHOC_SQL)
+    warehouse = stored_star(spark, tables_dir)
+    return P.adhoc_sql(warehouse, P.BUYERS_BY_QUARTER)
 
 
-ADHOC_SQL_SQL = CATEGORY_MONTHLY_REVENUE_SQL
+ADHOC_SQL_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS Year, CAST(quarter(order_date) AS INTEGER) AS Quarter, category AS Category,
+       COUNT(DISTINCT customer_id) AS Buyers, CAST(SUM(quantity) AS BIGINT) AS Units
+FROM order_lines JOIN product_catalog USING (product_id)
+WHERE quantity > 0 GROUP BY ALL
+"""
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..runtime import stored
+
 PRODUCT_ATTRIBUTES = ("product_name", "category", "cost")
 
 # Largest product list broadcast whole (id, name, category, cost) to line-level joins.
@@ -60,34 +62,16 @@ def unmatched_dimension_rows(dim: DataFrame, rows: DataFrame, key: str) -> DataF
 MAX_BROADCAST_KEYS = 200_000
 
 
-def keys_if_few(keys: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame | None:
-    """The distinct non-null values of ``key`` as a small DataFrame, or None when
-    there are more than ``max_keys`` of them.
-
-    The check fetches at most ``max_keys + 1`` values, so its cost and the size of
-    what it returns are bounded whatever the data holds.
-    """
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    values = distinct.limit(max_keys + 1).collect()
-    if len(values) > max_keys:
-        return None
-    spark = keys.sparkSession
-    return spark.createDataFrame(values, distinct.schema)
-
-
 def mark_keys(rows: DataFrame, keys: DataFrame, key: str, flag: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """``rows`` plus a boolean ``flag`` that is true where ``key`` is among ``keys``.
 
-    A key set proven small is broadcast, so ``rows`` are not shuffled; a larger
-    one is joined with a shuffle (adaptive execution splits skewed keys).
+    The distinct keys are stored and counted.  Up to ``max_keys`` of them are broadcast,
+    so ``rows`` are not shuffled; more are joined with a shuffle (adaptive execution
+    splits skewed keys).
     """
-    small = keys_if_few(keys, key, max_keys)
-    marked = (small if small is not None else keys.select(key).where(F.col(key).isNotNull()).distinct()).withColumn(
-        flag, F.lit(True)
-    )
-    if small is not None:
-        marked = F.broadcast(marked)
-    joined = rows.join(marked, key, "left")
+    distinct = stored(rows.sparkSession, keys.select(key).where(F.col(key).isNotNull()).distinct(), "keys")
+    marked = distinct.withColumn(flag, F.lit(True))
+    joined = rows.join(F.broadcast(marked) if distinct.count() <= max_keys else marked, key, "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).select(*rows.columns, flag)
 
 

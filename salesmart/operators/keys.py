@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..runtime import checkpoint_dir
+from ..runtime import stored
 
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -26,39 +26,37 @@ def number_rows(
     Distributed: a unique tie-breaker is added, rows are range-partitioned on
     the keys plus the tie-breaker (so one hot key or a large group of identical
     rows still spreads over many partitions), sorted within partitions, and
-    written once to the reliable checkpoint folder.  A count per partition and a
-    running sum over that small table give each partition its offset, which is
-    broadcast back; its size is the number of partitions, which is bounded.
+    stored once as Parquet with their partition and position.  A running sum over
+    the partitions' row counts gives each its offset, which is broadcast back; it has
+    one row per partition.  Without ``partitions``, their number follows the input's size.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    tie = "__tie"
+    n = partitions or sized_partitions(df)
+    tie, part, local = "__tie", "__part", "__local"
     keys = [F.col(c).asc_nulls_first() for c in order_cols]
+    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_BITS)
     ranged = (
         df.withColumn(tie, F.monotonically_increasing_id())
         .repartitionByRange(n, *keys, F.col(tie))
         .sortWithinPartitions(*keys, F.col(tie))
-        .checkpoint(eager=True)
+        .drop(tie)
+        .select("*", F.spark_partition_id().alias(part), position.alias(local))
     )
-    part, local = "__part", "__local"
-    located = ranged.select(
-        "*",
-        F.spark_partition_id().alias(part),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_BITS)).alias(
-            local
-        ),
-    )
-    counts = ranged.groupBy(F.spark_partition_id().alias(part)).count()
-    offsets = counts.select(
-        part,
-        (F.sum("count").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
-    ).fillna(0, subset=["__offset"])
+    ranged = stored(spark, ranged, "numbered")
+    before = F.sum("count").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = ranged.groupBy(part).count().select(part, F.coalesce(before, F.lit(0)).alias("__offset"))
     start_col = start if isinstance(start, F.Column) else F.lit(start)
-    numbered = located.join(F.broadcast(offsets), part).withColumn(
+    numbered = ranged.join(F.broadcast(offsets), part).withColumn(
         id_col, (F.col("__offset") + F.col(local) + start_col).cast("long")
     )
-    return numbered.drop(tie, part, local, "__offset")
+    return numbered.drop(part, local, "__offset")
+
+
+def sized_partitions(df: DataFrame, partition_bytes: int = 256 << 20) -> int:
+    """Partitions for a shuffle of ``df``: the session's number, or more where they would exceed ``partition_bytes``."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    known = size < 1 << 60  # plans over data without statistics report more than that
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // partition_bytes) if known else 1)
 
 
 def repeated_keys(df: DataFrame, key: str, count_col: str = "Count") -> DataFrame:

@@ -46,6 +46,23 @@ def file_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return located.where(F.col("start") == 0).groupBy("path").agg(F.min_by("value", "pos").alias("header"))
 
 
+def empty_file(spark: SparkSession, paths: Sequence[str]) -> str | None:
+    """A file without any byte under the paths, if there is one; Spark's readers skip such files.
+
+    Names that start with '_' or '.' are not data.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for pattern in map(path, paths):
+        files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+        for found in files.globStatus(pattern) or []:
+            listed = files.listFiles(found.getPath(), True)
+            while listed.hasNext():
+                status = listed.next()
+                if status.getLen() == 0 and status.getPath().getName()[0] not in "_.":
+                    return status.getPath().toString()
+    return None
+
+
 def _parse_header(line: str) -> list[str]:
     return next(csv.reader([line]))
 
@@ -63,6 +80,9 @@ def read_csv_extract(
     not split).  With ``with_file`` a ``file_name`` column holds each row's file.
     """
     headers = file_headers(spark, paths)
+    empty = empty_file(spark, _as_list(paths))
+    if empty:
+        raise ExtractError(f"{empty} is empty; a header is required")
     groups = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
     if not groups:
         raise ExtractError(f"no CSV files found under {paths!r}")

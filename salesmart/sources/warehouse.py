@@ -1,14 +1,18 @@
 """The stored star: four Parquet tables under one root folder.
 
-Tables are written whole (overwrite) and read back with their declared
-schemas.  Views register each table under its snake_case name and under a
-PascalCase name whose columns are PascalCase too, so SQL written either way
-runs unchanged.
+A write puts whole tables into a folder of its own and then publishes them by a new
+manifest, a small file that names each table's folder.  Readers follow the newest
+manifest, so a failed write changes nothing and the four tables always belong
+together.  Views register each table under its snake_case name and under a
+PascalCase name whose columns are PascalCase too, so SQL written either way runs
+unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,53 +31,86 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _files(self):
+        """The Hadoop file system of the root, and its class of paths."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        return path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _manifests(self) -> list[str]:
+        files, path = self._files()
+        folder = path(f"{self.root}/manifests")
+        names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+        return sorted(name for name in names if name.endswith(".json"))
+
+    def current(self) -> dict[str, str]:
+        """Folder of each published table, by table name."""
+        manifests = self._manifests()
+        if not manifests:
+            return {}
+        files, path = self._files()
+        stream = files.open(path(f"{self.root}/manifests/{manifests[-1]}"))
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, written: dict[str, str]) -> None:
+        """Make the written folders current, in one step: the rename of a complete manifest."""
+        files, path = self._files()
+        manifests = self._manifests()
+        number = int(manifests[-1].removesuffix(".json")) + 1 if manifests else 1
+        draft = path(f"{self.root}/manifests/{uuid.uuid4().hex}.draft")
+        stream = files.create(draft)
+        try:
+            stream.write(bytearray(json.dumps(self.current() | written).encode()))
+        finally:
+            stream.close()
+        if not files.rename(draft, path(f"{self.root}/manifests/{number:012d}.json")):
+            raise RuntimeError(f"another write to {self.root} was published meanwhile")
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return self.current()[table]
+
+    def write_tables(self, tables: dict[str, DataFrame]) -> None:
+        """Replace the contents of the given tables together, or of none if a write fails."""
+        folder, written = f"{self.root}/tables/{uuid.uuid4().hex}", {}
+        for table, df in tables.items():
+            schema = STAR_SCHEMAS[table]
+            written[table] = f"{folder}/{table}"
+            df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(written[table])
+        self._publish(written)
 
     def write(self, table: str, df: DataFrame) -> None:
         """Replace a table's contents with ``df`` (columns in the declared order)."""
-        schema = STAR_SCHEMAS[table]
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(
-            self.path(table)
-        )
+        self.write_tables({table: df})
 
     def write_star(self, star: Star, tables: tuple[str, ...] = WRITE_ORDER) -> None:
         """Write star tables in load order: dimensions first, the fact last."""
         named = star.tables()
-        for table in tables:
-            self.write(table, named[table])
+        self.write_tables({table: named[table] for table in tables})
 
     def reset(self) -> None:
         """Replace all four tables with empty typed tables, so a rerun never accumulates rows."""
-        for table in WRITE_ORDER:
-            self.spark.createDataFrame([], STAR_SCHEMAS[table]).write.mode("overwrite").parquet(self.path(table))
+        self.write_tables({table: self.spark.createDataFrame([], STAR_SCHEMAS[table]) for table in WRITE_ORDER})
 
     def read(self, table: str) -> DataFrame:
         """Read a stored table with its declared schema."""
         return self.spark.read.schema(STAR_SCHEMAS[table]).parquet(self.path(table))
 
-    def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return False
-        return True
-
     def tables(self) -> list[str]:
         """Names of the star tables present in the warehouse."""
-        return [t for t in STAR_SCHEMAS if self.exists(t)]
+        current = self.current()
+        return [t for t in STAR_SCHEMAS if t in current]
 
     def star(self) -> Star:
-        """The stored star; reports join the stored date dimension."""
-        if not self.tables():
+        """The stored star; reports join the stored date dimension.  A missing table is None."""
+        present = self.tables()
+        if not present:
             raise EmptyWarehouse(f"no star tables under {self.root}")
-        return Star(
-            fact=self.read("fact_sales"),
-            dim_product=self.read("dim_product"),
-            dim_date=self.read("dim_date"),
-            dim_customer=self.read("dim_customer"),
-            dates_from_fact=False,
+        fact, product, date, customer = (
+            self.read(t) if t in present else None for t in ("fact_sales", "dim_product", "dim_date", "dim_customer")
         )
+        return Star(fact=fact, dim_product=product, dim_date=date, dim_customer=customer, dates_from_fact=False)
 
     def register_views(self) -> list[str]:
         """Register every present table as a temp view under both spellings."""

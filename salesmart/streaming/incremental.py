@@ -3,11 +3,10 @@
 Each run loads the landing files (``source_file``) not loaded before, exactly
 once, even when a run stops midway and is repeated:
 
-* every run has a load number; the fact, the new dimension rows and the file
-  ledger are written into that load's own partition with dynamic partition
-  overwrite, so repeating an unfinished load replaces its partial output;
-* the ledger partition is written last and is the commit: readers and later
-  runs see only loads up to the highest load number in the ledger;
+* every attempt writes its fact and new dimension rows under a name of its own;
+* the file ledger is written last and is the commit: it records the attempt, and
+  readers and later runs see only recorded attempts, so what an interrupted run
+  left behind never shows;
 * fact ids continue after the largest committed id (gapless within a load);
 * only days and customer ids not already stored are added to the dimensions;
 * new files are found among the distinct file names first, so the landed
@@ -16,6 +15,8 @@ once, even when a run stops midway and is repeated:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ LEDGER = StructType(
         StructField("source_file", StringType()),
         StructField("lines", LongType()),
         StructField("last_id", LongType()),
+        StructField("attempt", StringType()),
         StructField("load_id", LongType()),
     ]
 )
@@ -47,24 +49,18 @@ class IncrementalFactLoad:
         return f"{self.root}/{name}"
 
     def _read(self, name: str, schema: StructType) -> DataFrame | None:
-        full = StructType(schema.fields + [StructField("load_id", LongType())])
+        full = StructType(schema.fields + [StructField("attempt", StringType())])
         try:
             df = self.spark.read.schema(full).parquet(self._path(name))
         except AnalysisException:
             return None
         return df
 
-    def _write(self, df: DataFrame, name: str, load_id: int) -> None:
-        (
-            df.withColumn("load_id", F.lit(load_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(self._path(name))
-        )
+    def _write(self, df: DataFrame, name: str, attempt: str) -> None:
+        df.write.parquet(f"{self._path(name)}/attempt={attempt}")
 
     def ledger(self) -> DataFrame | None:
-        fields = [f for f in LEDGER.fields if f.name != "load_id"]
+        fields = [f for f in LEDGER.fields if f.name != "attempt"]
         return self._read("loaded_files", StructType(fields))
 
     def committed(self) -> tuple[int, int]:
@@ -75,22 +71,23 @@ class IncrementalFactLoad:
         row = ledger.agg(F.max("load_id").alias("l"), F.max("last_id").alias("i")).first()
         return int(row["l"] or 0), int(row["i"] or 0)
 
-    def _table(self, name: str, schema: StructType, last_load: int) -> DataFrame | None:
-        df = self._read(name, schema)
-        return None if df is None else df.where(F.col("load_id") <= last_load)
+    def _table(self, name: str, schema: StructType) -> DataFrame | None:
+        """The rows of committed attempts."""
+        df, ledger = self._read(name, schema), self.ledger()
+        if df is None or ledger is None:
+            return None
+        return df.join(ledger.select("attempt").distinct(), "attempt", "left_semi")
 
     def fact(self) -> DataFrame:
         """The committed fact rows (ids unique, 1..N over all committed loads)."""
-        last, _ = self.committed()
-        df = self._table("fact_sales", FACT_SALES, last)
+        df = self._table("fact_sales", FACT_SALES)
         if df is None:
             return self.spark.createDataFrame([], FACT_SALES)
         return df.select(*[f.name for f in FACT_SALES.fields])
 
     def dimension(self, name: str) -> DataFrame:
         schema = {"dim_date": DIM_DATE, "dim_customer": DIM_CUSTOMER}[name]
-        last, _ = self.committed()
-        df = self._table(name, schema, last)
+        df = self._table(name, schema)
         if df is None:
             return self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in schema.fields])
@@ -102,33 +99,34 @@ class IncrementalFactLoad:
         ledger = self.ledger()
         new_files = landed_lines.select("source_file").distinct()
         if ledger is not None:
-            done = ledger.where(F.col("load_id") <= last_load).select("source_file")
+            done = ledger.select("source_file")
             new_files = new_files.join(done, "source_file", "left_anti")
         if not new_files.limit(1).collect():
             return None
         new_lines = mark_keys(landed_lines, new_files, "source_file", "__new").where("__new").drop("__new")
-        load_id = last_load + 1
+        load_id, attempt = last_load + 1, uuid.uuid4().hex
 
         fact = number_rows(fact_projection(new_lines), FACT_ORDER, start=last_id + 1).select("id", *FACT_COLUMNS)
-        self._write(fact, "fact_sales", load_id)
-        stored = self._read("fact_sales", FACT_SALES).where(F.col("load_id") == load_id)
+        self._write(fact, "fact_sales", attempt)
+        stored = self._read("fact_sales", FACT_SALES).where(F.col("attempt") == attempt)
 
         new_days = dim_date(new_lines)
-        known_days = self._table("dim_date", DIM_DATE, last_load)
+        known_days = self._table("dim_date", DIM_DATE)
         if known_days is not None:
             new_days = new_days.join(known_days.select("date_key"), "date_key", "left_anti")
-        self._write(new_days, "dim_date", load_id)
+        self._write(new_days, "dim_date", attempt)
 
         new_customers = dim_customer(new_lines)
-        known_customers = self._table("dim_customer", DIM_CUSTOMER, last_load)
+        known_customers = self._table("dim_customer", DIM_CUSTOMER)
         if known_customers is not None:
             k = known_customers.select(F.col("customer_id").alias("__known"))
             new_customers = new_customers.join(
                 k, new_customers["customer_id"].eqNullSafe(k["__known"]), "left_anti"
             )
-        self._write(new_customers, "dim_customer", load_id)
+        self._write(new_customers, "dim_customer", attempt)
 
         max_id = stored.agg(F.max("id")).first()[0]
         files = new_lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
-        self._write(files.withColumn("last_id", F.lit(max_id).cast("long")), "loaded_files", load_id)
+        ids = {"last_id": F.lit(max_id).cast("long"), "load_id": F.lit(load_id).cast("long")}
+        self._write(files.withColumns(ids), "loaded_files", attempt)
         return load_id

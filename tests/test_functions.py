@@ -123,3 +123,23 @@ def test_parse_order_date_with_a_caller_format(spark):
     df = spark.createDataFrame([("03/04/2023",), ("13/01/2023",), ("NA",)], "v string")
     got = [r[0] for r in df.select(C.parse_order_date("v", "MM/dd/yyyy")).collect()]
     assert got == [dt.date(2023, 3, 4), None, None]
+
+
+def test_text_with_a_line_break_or_a_tiny_fraction_fails(spark):
+    from salesmart.functions import conform as C
+
+    rows = spark.createDataFrame([("12\n",), ("2023-01-01\n",), ("2.0000000000000000001",), ("2.00",)], "t string")
+    t = F.col("t")
+    got = rows.select(C.parse_integer(t), C.parse_iso_day(t), C.parse_whole_quantity(t)).collect()
+    assert [tuple(r) for r in got] == [(None, None, None)] * 3 + [(None, None, 2)]
+
+
+def test_lag_does_not_depend_on_the_time_zone(spark):
+    from salesmart.jobs.quality import lag_days
+
+    sql = "SELECT timestamp_ntz'2023-03-12 02:30:00' AS order_date, timestamp_ntz'2023-03-13 02:30:00' AS received_at"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert spark.sql(sql).select(lag_days(), lag_days("received_at", "order_date")).first()[:] == (1, -1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

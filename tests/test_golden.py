@@ -1,5 +1,5 @@
-"""The eight reports on two small hand-checked inputs: a sample of seven orders
-and four products, and an edge-case set with nulls, orphans, repeated order
+"""The eight reports on two small hand-checked inputs: a sample of four orders
+and three products, and an edge-case set with nulls, orphans, repeated order
 ids, a zero margin divisor and a return.  All rows are made up for the tests."""
 
 from __future__ import annotations
@@ -26,19 +26,15 @@ def day(s):
 
 
 SAMPLE_ORDERS = [
-    (1001, "P001", "C101", day("2024-01-05"), 2, D("15.50")),
-    (1002, "P002", "C102", day("2024-01-05"), 1, D("25.00")),
-    (1003, "P001", "C103", day("2024-01-06"), 3, D("15.50")),
-    (1004, "P003", "C101", day("2024-01-07"), 1, D("50.00")),
-    (1005, "P002", "C104", day("2024-01-08"), 2, D("25.00")),
-    (1006, "P004", "C105", day("2024-01-08"), 1, D("120.00")),
-    (1007, "P001", "C102", day("2024-01-09"), 1, D("15.50")),
+    (71, "T1", "B1", day("2022-03-14"), 1, D("20.00")),
+    (72, "T2", "B2", day("2022-03-14"), 4, D("12.25")),
+    (73, "T1", "B2", day("2022-07-02"), 2, D("18.00")),
+    (74, "T3", "B1", day("2022-07-03"), 1, D("35.10")),
 ]
 SAMPLE_PRODUCTS = [
-    ("P001", "Keyboard", "Peripherals", D("10.00")),
-    ("P002", "Mouse", "Peripherals", D("18.00")),
-    ("P003", "Monitor", "Displays", D("40.00")),
-    ("P004", "Webcam", "Peripherals", D("80.00")),
+    ("T1", "Teapot", "Kitchen", D("12.00")),
+    ("T2", "Garden hose", "Garden", D("9.50")),
+    ("T3", "Chess set", "Games", D("20.00")),
 ]
 
 EDGE_ORDERS = [
@@ -59,40 +55,34 @@ EDGE_PRODUCTS = [
 
 SAMPLE_EXPECTED = {
     "category_monthly_revenue": [
-        (2024, 1, "January", "Displays", 50.00, 1, 1),
-        (2024, 1, "January", "Peripherals", 288.00, 6, 10),
+        (2022, 3, "March", "Garden", 49.00, 1, 4),
+        (2022, 3, "March", "Kitchen", 20.00, 1, 1),
+        (2022, 7, "July", "Games", 35.10, 1, 1),
+        (2022, 7, "July", "Kitchen", 36.00, 1, 2),
     ],
-    "monthly_summary": [(2024, 1, "January", 4, 7, 11, 338.00, 48.29)],
+    "monthly_summary": [(2022, 3, "March", 2, 2, 5, 69.00, 34.50), (2022, 7, "July", 2, 2, 3, 71.10, 35.55)],
     "product_performance": [
-        ("Webcam", "Peripherals", 1, 1, 120.00, 120.00, 40.00, 33.33),
-        ("Keyboard", "Peripherals", 3, 6, 93.00, 15.50, 33.00, 35.48),
-        ("Mouse", "Peripherals", 2, 3, 75.00, 25.00, 21.00, 28.00),
-        ("Monitor", "Displays", 1, 1, 50.00, 50.00, 10.00, 20.00),
-    ],
-    "customer_analysis": [
-        ("C105", 1, 1, 120.00, 120.00, 1),
-        ("C101", 2, 3, 81.00, 40.50, 2),
-        ("C104", 1, 2, 50.00, 50.00, 1),
-        ("C103", 1, 3, 46.50, 46.50, 1),
-        ("C102", 2, 2, 40.50, 20.25, 2),
+        ("Teapot", "Kitchen", 2, 3, 56.00, 19.00, 20.00, 35.71),
+        ("Garden hose", "Garden", 1, 4, 49.00, 12.25, 11.00, 22.45),
+        ("Chess set", "Games", 1, 1, 35.10, 35.10, 15.10, 43.02),
     ],
+    "customer_analysis": [("B2", 2, 6, 85.00, 42.50, 2), ("B1", 2, 2, 55.10, 27.55, 2)],
     "daily_trend": [
-        ("2024-01-05", day("2024-01-05"), 2, 3, 56.00),
-        ("2024-01-06", day("2024-01-06"), 1, 3, 46.50),
-        ("2024-01-07", day("2024-01-07"), 1, 1, 50.00),
-        ("2024-01-08", day("2024-01-08"), 2, 3, 170.00),
-        ("2024-01-09", day("2024-01-09"), 1, 1, 15.50),
+        ("2022-03-14", day("2022-03-14"), 2, 5, 69.00),
+        ("2022-07-02", day("2022-07-02"), 1, 2, 36.00),
+        ("2022-07-03", day("2022-07-03"), 1, 1, 35.10),
     ],
     "category_comparison": [
-        ("Peripherals", 6, 5, 10, 288.00, 48.00, 57.60),
-        ("Displays", 1, 1, 1, 50.00, 50.00, 50.00),
+        ("Kitchen", 2, 2, 3, 56.00, 28.00, 28.00),
+        ("Garden", 1, 1, 4, 49.00, 49.00, 49.00),
+        ("Games", 1, 1, 1, 35.10, 35.10, 35.10),
     ],
     "referential_integrity": [
         ("Missing Product References", 0),
         ("Missing Date References", 0),
         ("Missing Customer References", 0),
     ],
-    "revenue_by_period": [("Q1", 338.00), ("Total", 338.00)],
+    "revenue_by_period": [("Q1", 69.00), ("Q3", 71.10), ("Total", 140.10)],
 }
 
 EDGE_EXPECTED = {

@@ -99,14 +99,14 @@ def test_incremental_load_repeats_an_unfinished_load_cleanly(spark, tmp_dir):
     stray = spark.createDataFrame([(99, 1, "X", "U9", "2024-02-01", 1, None, None)],
                                   "id long, order_id long, product_id string, customer_id string, date_key string, "
                                   "quantity long, price decimal(18,4), revenue decimal(38,4)")
-    stray.withColumn("load_id", F.lit(2).cast("long")).write.mode("append").partitionBy("load_id").parquet(
-        f"{tmp_dir}/inc/fact_sales"
-    )
+    stray.write.parquet(f"{tmp_dir}/inc/fact_sales/attempt=stopped")
+    stray.select("customer_id").write.parquet(f"{tmp_dir}/inc/dim_customer/attempt=stopped")
     assert target.fact().count() == 2
     assert target.load(lines) == 2
     fact = target.fact().collect()
     assert sorted(r["id"] for r in fact) == [1, 2, 3, 4]
     assert all(r["product_id"] != "X" for r in fact)
+    assert "U9" not in {r["customer_id"] for r in target.dimension("dim_customer").collect()}
 
 
 def test_continuous_trigger_keeps_the_report_current(spark, tmp_dir):

@@ -144,3 +144,20 @@ def test_row_bound_check(spark):
 
     df = spark.range(10)
     assert has_at_most(df, 10) and not has_at_most(df, 9) and has_at_most(df.limit(0), 0)
+
+
+def test_partitions_follow_the_size_of_the_input(spark, tmp_dir):
+    from salesmart.operators.keys import sized_partitions
+
+    counts = []
+    for rows in (1_000, 100_000, 1_000_000):
+        spark.range(rows).write.parquet(f"{tmp_dir}/{rows}")
+        counts.append(sized_partitions(spark.read.parquet(f"{tmp_dir}/{rows}"), partition_bytes=100_000))
+    assert counts[0] == 4 < counts[2] and counts[1] < counts[2]
+
+
+def test_sort_ascending_is_in_order(spark, sf001):
+    from salesmart.jobs.operations import sort_ascending
+
+    rows = [tuple((v is not None, v) for v in r) for r in sort_ascending(spark, sf001).select("order_date", "order_id", "product_id").toLocalIterator()]
+    assert rows == sorted(rows)
