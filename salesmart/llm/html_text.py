@@ -28,6 +28,7 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACE = re.compile(r"\s+")
+WHOLE_PAGE = re.compile(r"/(?:html|body)(?:\.[^/]*)?$")
 
 # Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp", "noembed", "noframes"}
@@ -123,12 +124,20 @@ def blocks(html: str) -> Iterator[tuple[tuple[tuple[str, float], ...], str]]:
 
 
 def style_contents(html: str) -> dict[str, tuple[float, int]]:
-    """Role and content digest of every style on a page."""
+    """Role and content digest of every style on a page.
+
+    What holds main text is as important as that text, and the page as a whole always is.
+    """
     found: dict[str, tuple[float, int]] = {}
     for styles, text in blocks(html):
         data = text.encode("utf-8", "surrogatepass")
         for path, role in styles:
-            found[path] = (role, crc32(data, found.get(path, (0, 0))[1]))
+            before, digest = found.get(path, (0.0, 0))
+            if WHOLE_PAGE.search(path):
+                role = 1.0
+            elif role:
+                role = max(role, before, styles[-1][1])
+            found[path] = (role, crc32(data, digest))
     return found
 
 
@@ -157,10 +166,12 @@ def unimportant_styles(pages: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "style", "role", "digest"])
 
     seen = pages.select("host", "html").mapInArrow(styles, "host string, style string, role double, digest long")
-    contents = seen.groupBy("host", "style", "role", "digest").agg(F.count("*").alias("n"))
+    contents = seen.groupBy("host", "style", "digest").agg(F.count("*").alias("n"), F.max("role").alias("role"))
     n, total = F.col("n"), F.col("total")
     # Entropy is log(total) - sum(n log n) / total for contents that occur n times each.
-    tree = contents.groupBy("host", "style", "role").agg(F.sum("n").alias("total"), F.sum(n * F.log(n)).alias("repeated"))
+    tree = contents.groupBy("host", "style").agg(
+        F.max("role").alias("role"), F.sum("n").alias("total"), F.sum(n * F.log(n)).alias("repeated")
+    )
     entropy = F.when(total > 1, 1 - F.col("repeated") / total / F.log(total)).otherwise(1.0)
     importance = ROLE_WEIGHT * F.col("role") + (1 - ROLE_WEIGHT) * entropy
     return tree.where(importance < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("style").alias("cut"))

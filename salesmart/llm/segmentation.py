@@ -229,7 +229,8 @@ def encode_samples(
     Returns a row per text and sample: the key, ``sample`` from 0 in falling order of
     perturbed value, ``log_prob``, ``log_inclusion`` (of the chance that a draw of this
     size holds the sample) and ``ids`` as little-endian unsigned 32-bit integers.  Texts
-    with fewer segmentations than ``samples`` return all they have.  The key seeds
+    with fewer segmentations than ``samples`` return all they have; a piece with a
+    chance below about two in a million at its place is never drawn.  The key seeds
     the draw, so equal rows get equal samples.  Null texts count as empty, and an
     empty text has one encoding without ids.
     """
@@ -240,7 +241,7 @@ def encode_samples(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = np.cumsum([0, *map(len, map(pa.Scalar.as_py, batch["text"]))]) // BATCH_CHARS
+            size = np.cumsum([0, *[len(text.as_py()) for text in batch["text"]]]) // BATCH_CHARS
             cuts = np.unique(size[:-1], return_index=True)[1] if len(batch) else []
             for low, high in zip(cuts, [*cuts[1:], len(batch)], strict=True):
                 part = batch.slice(low, high - low)
