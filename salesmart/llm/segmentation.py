@@ -101,7 +101,7 @@ class Lattice:
             weights[nodes, : ways.shape[1]] = ways - total[:, None]
         self.chances = weights  # log-probability of each piece, given its node
         self.cumulated = np.cumsum(np.exp(weights), axis=1)
-        self.cumulated[self.cumulated > 1 - 1e-6] = 2
+        self.cumulated[self.cumulated >= self.cumulated[:, -1:] * (1 - 1e-6)] = 2  # rounding leaves no gap below 1
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sample a way from each node to its word's end: all nodes passed and piece lengths less 1, in text order."""
