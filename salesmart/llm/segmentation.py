@@ -13,6 +13,10 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
+from itertools import chain
+from math import exp, expm1, log, log1p
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -25,176 +29,213 @@ from salesmart.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
-BATCH_CHARS = 400_000
+BATCH_CHARS = 1_500_000
 SPACE = "▁"
+WIDTH = 16  # characters of the longest piece, a multiple of 8
+LEAST_CHANCE = 2e-6
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
+_ONES = np.ones(WIDTH, np.float32)
 
 
 class Vocabulary:
-    """Pieces of a model by length, with log-probabilities that fall with their rank."""
+    """Pieces of a model as a prefix tree by length, with log-probabilities that fall with their rank."""
 
     def __init__(self, folder: str):
         self.model = model = SentencePieceProcessor(model_file=os.path.join(folder, MODEL))
         normal = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        pieces = [(model.id_to_piece(i), i) for i in normal]
-        pieces = [(piece, i) for piece, i in pieces if SPACE not in piece[1:]]  # a piece stays within a word
+        pieces = {model.id_to_piece(i): i for i in normal}
+        pieces = {piece: i for piece, i in pieces.items() if SPACE not in piece[1:]}  # a piece stays within a word
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.uint32)
-        self.total = float(np.log((1 / (1 + np.arange(len(model)))).sum()))
-        self.rarest = -np.log(len(model)) - self.total
-        self.longest = max(len(piece) for piece, _ in pieces)
+        total = float(np.log((1 / (1 + np.arange(len(model)))).sum()))
+        self.rarest = -np.log(len(model)) - total
+        self.weights = np.full(len(model) + 1, -np.inf, np.float32)  # the last one stands for "no piece"
+        self.weights[normal] = [-np.log(1 - model.get_score(i)) - total for i in normal]
         self.by_length = []
-        for length in range(1, self.longest + 1):
-            some = [(piece, i) for piece, i in pieces if len(piece) == length]
-            codes = np.array([[ord(c) for c in piece] for piece, _ in some], np.uint64).reshape(len(some), length)
+        for length in range(1, WIDTH + 1):
+            some = sorted({piece[:length] for piece in pieces if len(piece) >= length})
+            codes = np.array([[ord(c) for c in piece] for piece in some], np.uint64).reshape(len(some), length)
             hashes = np.zeros(len(some), np.uint64)
             for column in codes.T:
                 hashes = hashes * _MIX + column
             order = np.argsort(hashes)
-            ids = np.array([i for _, i in some], np.int32)[order]
-            weights = -np.log(1 - np.array([model.get_score(int(i)) for i in ids])) - self.total
-            self.by_length.append((hashes[order], ids, weights.astype(np.float32)))
+            self.by_length.append((hashes[order], np.array([pieces.get(piece, -1) for piece in some], np.int32)[order]))
 
 
 class Lattice:
-    """Piece lattices of a set of words; a node is a character position in their joined text."""
+    """Piece lattices of a set of words; a node is a character position in their joined text.
+
+    A piece of length ``n`` from a node has the number ``node * WIDTH + n - 1``.
+    """
 
     def __init__(self, vocabulary: Vocabulary, words: list[str]):
         text = "".join([SPACE + word for word in words])
-        self.codes = codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+        self.codes = codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         ends = np.cumsum(lengths)
         self.starts, self.end = ends - lengths, np.repeat(ends, lengths)
+        self.is_start = np.zeros(len(codes), bool)
+        self.is_start[self.starts] = True
         left = self.end - np.arange(len(codes))
-        width = vocabulary.longest
-        weights = np.full((len(codes), width), -np.inf, np.float32)
-        self.ids = np.full((len(codes), width), -1, np.int32)
+        ids = np.full((len(codes), WIDTH), -1, np.int32)
         nodes, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
-        for i, (known, ids, weight) in enumerate(vocabulary.by_length):
+        for i, (known, pieces) in enumerate(vocabulary.by_length):
             inside = left[nodes] > i
             nodes = nodes[inside]
             hashes = hashes[inside] * _MIX + codes[nodes + i]
-            if not len(nodes):
-                break
             at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             hit = known[at] == hashes
-            weights[nodes[hit], i], self.ids[nodes[hit], i] = weight[at[hit]], ids[at[hit]]
+            nodes, hashes = nodes[hit], hashes[hit]
+            ids[nodes, i] = pieces[at[hit]]
         # A character without a piece is written as its bytes.
-        single = self.ids[:, 0] < 0
         sizes = 1 + (codes > 0x7F).astype(int) + (codes > 0x7FF) + (codes > 0xFFFF)
-        weights[single, 0] = sizes[single] * vocabulary.rarest
+        single = np.where(ids[:, 0] < 0, sizes * vocabulary.rarest, vocabulary.weights[ids[:, 0]])
         # Log-sum of all ways from a node to the end of its word, from the end backwards.
-        rest = np.zeros(len(codes) + width + 1, np.float32)
+        chances = np.zeros(ids.shape, np.float32)
+        self.cumulated = np.ones(ids.shape, np.float32)
+        rest = np.zeros(len(codes) + 1, np.float32)
         by_left = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[by_left], np.arange(1, int(left.max()) + 2))
-        steps = np.arange(1, width + 1)
         for distance, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), 1):
-            nodes = by_left[low:high]
-            ways = weights[nodes, : min(distance, width)]
-            after = rest[nodes[:, None] + steps[: ways.shape[1]]]
-            if distance <= width:
-                after[:, distance - 1] = 0
-            ways += after
+            nodes, width = by_left[low:high], min(distance, WIDTH)
+            ways = vocabulary.weights[ids[nodes, :width]]
+            ways[:, 0] = single[nodes]
+            for i in range(min(width, distance - 1)):
+                ways[:, i] += rest[nodes + i + 1]
             top = ways.max(axis=1)
-            rest[nodes] = total = top + np.log(np.exp(ways - top[:, None]).sum(axis=1))
-            weights[nodes, : ways.shape[1]] = ways - total[:, None]
-        self.chances = weights  # log-probability of each piece, given its node
-        self.cumulated = np.cumsum(np.exp(weights), axis=1)
-        self.cumulated[self.cumulated >= self.cumulated[:, -1:] * (1 - 1e-6)] = 2  # rounding leaves no gap below 1
+            ways = np.exp(ways - top[:, None])
+            total = ways @ _ONES[:width]
+            rest[nodes] = top + np.log(total)
+            ways[ways < LEAST_CHANCE * total[:, None]] = 0
+            ways /= (ways @ _ONES[:width])[:, None]
+            chances[nodes, :width] = ways
+            self.cumulated[nodes, :width] = np.cumsum(ways, axis=1)
+        self.ids, self.chances = ids.ravel(), chances.ravel()
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sample a way from each node to its word's end: all nodes passed and piece lengths less 1, in text order."""
-        ends, active, passed = self.end[nodes - (nodes == len(self.end))], np.arange(len(nodes)), []
-        taken = np.zeros(len(nodes), np.int64)
+        """Sample a way from each node to its word's end: the pieces in text order, and where those of each node begin."""
+        ends, active, passed = self.end[nodes], np.arange(len(nodes)), []
+        taken = np.zeros(len(nodes) + 1, np.int64)
         while len(active):
             seeds = (seeds ^ (seeds >> np.uint64(29))) * _MIX_2 + _MIX
-            chance = ((seeds ^ (seeds >> np.uint64(32))) >> np.uint64(11)).astype(np.float64) * 2.0**-53
-            length = (self.cumulated[nodes] < chance[:, None]).sum(axis=1)
-            passed.append((active, nodes, length))
-            taken[active] += 1
+            chance = ((seeds >> np.uint64(41)).astype(np.float32) + np.float32(0.5)) * np.float32(2**-23 * (1 - 2e-6))
+            lower = self.cumulated[nodes] < chance[:, None]
+            length = np.bitwise_count(lower.view(np.uint64)) @ np.ones(WIDTH // 8, np.uint8)
+            passed.append((active, nodes * WIDTH + length))
+            taken[active + 1] += 1
             nodes = nodes + length + 1
-            on = nodes < ends
+            on = np.flatnonzero(nodes < ends)
             active, nodes, ends, seeds = active[on], nodes[on], ends[on], seeds[on]
-        first = np.cumsum(taken) - taken
-        out = np.empty((2, int(taken.sum())), np.int64)
-        for step, (active, at, length) in enumerate(passed):
-            out[:, first[active] + step] = at, length
-        return out[0], out[1]
-
-
-def _below(location: np.ndarray, bound: float, rng: np.random.Generator) -> np.ndarray:
-    """Gumbel values at the given locations, conditioned to stay below ``bound``."""
-    return location - np.logaddexp(location - bound, np.log(rng.exponential(size=np.shape(location))))
-
-
-def sample_paths(lattice: Lattice, words: np.ndarray, samples: int, seed: int) -> list[tuple[np.ndarray, np.ndarray, float, float]]:
-    """Up to ``samples`` distinct paths through the words: nodes, lengths, log-probability, log inclusion probability."""
-    rng = np.random.default_rng(seed)
-    starts = lattice.starts[words]
-    number = np.arange(len(words), dtype=np.uint64) * _MIX
-    paths: list[dict] = []
-
-    def add(nodes: np.ndarray, lengths: np.ndarray, value: float, fixed: int) -> None:
-        chances = lattice.chances[nodes, lengths].astype(np.float64)
-        before = np.cumsum(chances) - chances
-        with np.errstate(divide="ignore"):
-            others = np.log(np.maximum(-np.expm1(np.minimum(chances, 0)), 0))
-        others[others < -13] = -np.inf  # rounding of a sure piece
-        others[:fixed] = -np.inf
-        side = np.where(others > -np.inf, _below(before + others, value, rng), -np.inf)
-        paths.append({"nodes": nodes, "lengths": lengths, "before": before, "side": side, "tried": {}, "chance": float(chances.sum())})
-
-    def seeds(some: np.ndarray) -> np.ndarray:
-        return (some ^ np.uint64(rng.integers(1 << 63))) * _MIX_2
-
-    add(*lattice.walk(starts, seeds(number)), -np.log(rng.exponential()), 0)
-    while True:
-        best = max(paths, key=lambda path: path["side"].max(initial=-np.inf))
-        bound = best["side"].max(initial=-np.inf)
-        if len(paths) == samples or bound == -np.inf:
-            break
-        # The best alternative leaves a known path at one node by a piece not yet tried there.
-        step = int(best["side"].argmax())
-        node = int(best["nodes"][step])
-        tried = best["tried"].setdefault(step, [int(best["lengths"][step])])
-        left = np.exp(lattice.chances[node].astype(np.float64))
-        left[tried] = 0
-        length = int(rng.choice(len(left), p=left / left.sum()))
-        tried.append(length)
-        left[length] = 0
-        rest = left.sum()
-        best["side"][step] = _below(best["before"][step] + np.log(rest), bound, rng) if rest > 2e-6 else -np.inf
-        word = int((best["nodes"][:step + 1] == starts_of(lattice, best["nodes"][: step + 1])).sum())
-        after, some = starts[word:], number[word:]
-        if node + length + 1 < lattice.end[node]:
-            after, some = np.append(node + length + 1, after), np.append(number[word - 1] + np.uint64(1), some)
-        nodes, lengths = lattice.walk(after, seeds(some))
-        add(
-            np.concatenate([best["nodes"][:step], [node], nodes]),
-            np.concatenate([best["lengths"][:step], [length], lengths]),
-            bound,
-            step + 1,
-        )
-    out = []
-    for path in paths:
-        gap = path["chance"] - bound
-        included = 0.0 if bound == -np.inf else gap if gap < -30 else float(np.log(-np.expm1(-np.exp(min(gap, 700)))))
-        out.append((path["nodes"], path["lengths"], path["chance"], included))
-    return out
+        first = np.cumsum(taken)
+        out = np.empty(first[-1], np.int64)
+        for step, (active, pieces) in enumerate(passed):
+            out[first[active] + step] = pieces
+        return out, first
 
 
-def starts_of(lattice: Lattice, nodes: np.ndarray) -> np.ndarray:
-    """Start of the word that each node lies in."""
-    return lattice.starts[np.searchsorted(lattice.starts, nodes, side="right") - 1]
+class Search:
+    """Best-first search for the paths of one text with the largest perturbed log-probabilities.
 
+    Paths not yet found lie in disjoint regions.  A region holds the paths that leave a
+    known one at a step from ``low`` to ``high``, by a piece that is not in ``tried``.
+    """
 
-def piece_ids(vocabulary: Vocabulary, lattice: Lattice, nodes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    ids = lattice.ids[nodes, lengths]
+    def __init__(self, lattice: Lattice, words: np.ndarray, seed: int):
+        self.lattice, self.starts, self.random = lattice, lattice.starts[words], Random(seed)
+        self.paths: list[tuple[np.ndarray, np.ndarray]] = []
+        self.regions: list[tuple[float, int, int, int, tuple[int, ...]]] = []
+        self.prefix, self.after, self.word = np.zeros(0, np.int64), self.starts, 0
+        self.value = -log(self.random.expovariate(1))
+
+    def add(self, pieces: np.ndarray) -> None:
+        """Complete the current prefix by sampled pieces; all other ways to complete it form a region."""
+        path = np.concatenate([self.prefix, pieces]) if len(self.prefix) else pieces
+        costs = np.zeros(len(path) + 1)
+        np.cumsum(-np.log(self.lattice.chances[path]), out=costs[1:], dtype=np.float64)
+        self.paths.append((path, costs))
+        self.open(len(self.paths) - 1, len(self.prefix), len(path))
+
+    def open(self, path: int, low: int, high: int, tried: tuple[int, ...] = ()) -> None:
+        """Note a region with its largest perturbed value, which lies below the current one."""
+        costs = self.paths[path][1]
+        if tried:
+            mass = float(self.untried(path, low, tried).sum())
+        else:
+            mass = -expm1(costs[low] - costs[high])
+        if mass > 0:
+            location = log(mass) - costs[low]
+            value = location - float(np.logaddexp(location - self.value, log(self.random.expovariate(1))))
+            heappush(self.regions, (-value, path, low, high, tried))
+
+    def untried(self, path: int, step: int, tried: tuple[int, ...]) -> np.ndarray:
+        """Chances of the pieces at a step of a path, without those tried."""
+        node = int(self.paths[path][0][step]) // WIDTH
+        chances = self.lattice.chances[node * WIDTH : (node + 1) * WIDTH].astype(np.float64)
+        chances[list(tried)] = 0
+        return chances
+
+    def leave(self) -> bool:
+        """Take the best region's first step away from its known path; false if no path is left."""
+        if not self.regions:
+            return False
+        value, path, low, high, tried = heappop(self.regions)
+        self.value = -value
+        pieces, costs = self.paths[path]
+        step = low
+        if not tried:
+            cost = costs[low] - log1p(self.random.random() * expm1(costs[low] - costs[high]))
+            step += int(np.searchsorted(costs[low + 1 : high + 1], min(cost, np.nextafter(costs[high], 0)), side="right"))
+            self.open(path, low, step)
+            self.open(path, step + 1, high)
+            tried = (int(pieces[step]) % WIDTH,)
+        chances = np.cumsum(self.untried(path, step, tried))
+        length = int(np.searchsorted(chances, self.random.random() * chances[-1], side="right"))
+        self.open(path, step, step + 1, (*tried, length))
+        node = int(pieces[step]) // WIDTH
+        self.prefix = np.append(pieces[:step], node * WIDTH + length)
+        self.word = int(self.lattice.is_start[self.prefix // WIDTH].sum())
+        self.after = self.starts[self.word :]
+        if node + length + 1 < self.lattice.end[node]:
+            self.word -= 1
+            self.after = np.append(node + length + 1, self.after)
+        return True
+
+    def samples(self) -> Iterator[tuple[np.ndarray, float, float]]:
+        """Pieces, log-probability and log inclusion probability of each path found."""
+        for path, costs in self.paths:
+            included = 0.0
+            if self.regions:
+                gap = self.regions[0][0] - costs[-1]
+                included = gap if gap < -30 else log(-expm1(-exp(min(gap, 700))))
+            yield path, -float(costs[-1]), included
+
+
+def sample_paths(lattice: Lattice, texts: list[np.ndarray], seeds: list[int], samples: int) -> list[Search]:
+    """Find up to ``samples`` distinct paths through the words of each text, one of all texts at a time."""
+    every = active = [Search(lattice, words, seed) for words, seed in zip(texts, seeds, strict=True)]
+    for sample in range(samples):
+        if sample:
+            active = [search for search in active if search.leave()]
+        if not active:
+            break
+        counts = np.array([len(search.after) for search in active])
+        bounds = np.append(0, np.cumsum(counts))
+        words = np.arange(bounds[-1]) + np.repeat(np.array([search.word for search in active]) - bounds[:-1], counts)
+        own = np.repeat(np.array([search.random.getrandbits(64) for search in active], np.uint64), counts)
+        number = (words.astype(np.uint64) + np.uint64(1)) * _MIX
+        pieces, first = lattice.walk(np.concatenate([search.after for search in active]), (own ^ (number ^ (number >> np.uint64(32)))) * _MIX_2)
+        for search, low, high in zip(active, first[bounds[:-1]], first[bounds[1:]], strict=True):
+            search.add(pieces[low:high])
+    return every
+
+
+def piece_ids(vocabulary: Vocabulary, lattice: Lattice, pieces: np.ndarray) -> np.ndarray:
+    ids = lattice.ids[pieces]
     missing = np.flatnonzero(ids < 0)
     if not len(missing):
         return ids.astype("<u4")
-    data = [chr(lattice.codes[nodes[i]]).encode() for i in missing]
+    data = [chr(lattice.codes[piece // WIDTH]).encode("utf-8", "surrogatepass") for piece in pieces[missing]]
     spread = np.ones(len(ids), np.int64)
     spread[missing] = [len(d) for d in data]
     out = np.repeat(ids, spread).astype("<u4")
@@ -210,15 +251,15 @@ def vocabulary(folder: str) -> Vocabulary:
 def segment_texts(pieces: Vocabulary, keys: list[int], texts: list[str], samples: int) -> Iterator[tuple[int, int, float, float, bytes]]:
     """For each text its samples: text number, sample number, log-probability, log inclusion probability, ids."""
     split = [text.split(" ") if text else [] for text in texts]
-    place = {word: i for i, word in enumerate(dict.fromkeys(word for words in split for word in words))}
-    lattice = Lattice(pieces, list(place)) if place else None
-    for number, words in enumerate(split):
-        if not words:
-            yield number, 0, 0.0, 0.0, b""
-            continue
-        at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-        for sample, (nodes, lengths, chance, included) in enumerate(sample_paths(lattice, at, samples, keys[number])):
-            yield number, sample, chance, included, piece_ids(pieces, lattice, nodes, lengths).tobytes()
+    place = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+    some = [number for number, words in enumerate(split) if words]
+    yield from ((number, 0, 0.0, 0.0, b"") for number, words in enumerate(split) if not words)
+    if some:
+        lattice = Lattice(pieces, list(place))
+        at = [np.fromiter(map(place.__getitem__, split[number]), np.int64, len(split[number])) for number in some]
+        for number, search in zip(some, sample_paths(lattice, at, [keys[number] for number in some], samples), strict=True):
+            for sample, (path, chance, included) in enumerate(search.samples()):
+                yield number, sample, chance, included, piece_ids(pieces, lattice, path).tobytes()
 
 
 def encode_samples(
