@@ -229,12 +229,11 @@ class _Groups:
             return groups
         # Texts that are merely alike crowd the first bands; longer band keys tell them apart.
         more, open_ = self.links(self.members(self.named(crowd), SHARP_BANDS, SHARP_ROWS))
-        links = links.union(more)
-        groups = connected_components(spark, links)
+        groups = joined_groups(spark, groups, more)
         rest = self.unsettled(open_, groups)
         if rest.isEmpty():
             return groups
-        return connected_components(spark, links.union(stored(spark, self.outsiders(rest), "links")))
+        return joined_groups(spark, groups, stored(spark, self.outsiders(rest), "links"))
 
     def outsiders(self, rest: DataFrame) -> DataFrame:
         """Links of texts outside their band's first group with all other texts of the band, in blocks."""
@@ -257,6 +256,11 @@ class _Groups:
         return one.union(two).join(texts, "copy").groupBy("band", "i", "j").applyInArrow(compare, "a binary, b binary")
 
 
+def joined_groups(spark: SparkSession, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups after more links; each text starts from the link to its group's first one, which saves rounds."""
+    return connected_components(spark, groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def likely_pairs(one: list, two: list, least: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of weighted sets whose similarity may reach ``least``, by products of blocks of a dense matrix."""
     sets = [*one, *two]
