@@ -29,7 +29,7 @@ from salesmart.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
-BATCH_CHARS = 1_500_000
+BATCH_CHARS = 800_000
 SPACE = "▁"
 WIDTH = 16  # characters of the longest piece, a multiple of 8
 LEAST_CHANCE = 2e-6
@@ -43,15 +43,15 @@ class Vocabulary:
     """Pieces of a model as a prefix tree by length, with log-probabilities that fall with their rank."""
 
     def __init__(self, folder: str):
-        self.model = model = SentencePieceProcessor(model_file=os.path.join(folder, MODEL))
-        normal = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        pieces = {model.id_to_piece(i): i for i in normal}
+        own = model(folder)
+        normal = [i for i in range(len(own)) if not (own.is_control(i) or own.is_unknown(i) or own.is_byte(i))]
+        pieces = {own.id_to_piece(i): i for i in normal}
         pieces = {piece: i for piece, i in pieces.items() if SPACE not in piece[1:]}  # a piece stays within a word
-        self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.uint32)
-        total = float(np.log((1 / (1 + np.arange(len(model)))).sum()))
-        self.rarest = -np.log(len(model)) - total
-        self.weights = np.full(len(model) + 1, -np.inf, np.float32)  # the last one stands for "no piece"
-        self.weights[normal] = [-np.log(1 - model.get_score(i)) - total for i in normal]
+        self.bytes = np.array([own.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.uint32)
+        total = float(np.log((1 / (1 + np.arange(len(own)))).sum()))
+        self.rarest = -np.log(len(own)) - total
+        self.weights = np.full(len(own) + 1, -np.inf, np.float32)  # the last one stands for "no piece"
+        self.weights[normal] = [-np.log(1 - own.get_score(i)) - total for i in normal]
         self.by_length = []
         for length in range(1, WIDTH + 1):
             some = sorted({piece[:length] for piece in pieces if len(piece) >= length})
@@ -243,6 +243,11 @@ def piece_ids(vocabulary: Vocabulary, lattice: Lattice, pieces: np.ndarray) -> n
     return out
 
 
+@lru_cache(maxsize=1)
+def model(folder: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=os.path.join(folder, MODEL))
+
+
 @lru_cache(maxsize=1)
 def vocabulary(folder: str) -> Vocabulary:
     return Vocabulary(folder)
@@ -309,7 +314,7 @@ def decoded(ids: str = "ids", tokenizers: str | None = None):
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         lists = [np.frombuffer(i, "<u4").tolist() for i in column.to_pylist()]
-        return pa.array([vocabulary(folder).model.decode(i) if i else "" for i in lists], pa.string())
+        return pa.array([model(folder).decode(i) if i else "" for i in lists], pa.string())
 
     return decode(F.col(ids))
 
