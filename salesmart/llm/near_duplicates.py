@@ -9,8 +9,10 @@
 
 Equal texts count as one text from step 3 on.  In a band with many texts, the most
 central one is compared with all others.  Where that leaves several groups in a
-band, its texts are banded again by longer keys.  What then still shares a crowded
-band without joining its main group is compared with that whole band, in blocks.
+band, its texts are banded again by longer keys, which joins most of them cheaply.
+What then still shares a crowded band, of either kind, without being in its largest
+group is compared with that whole band, in blocks.  So texts that share a band are
+found however many others share it.
 """
 
 from __future__ import annotations
@@ -212,36 +214,37 @@ class _Groups:
         return stored(self.spark, self.similar(stored(self.spark, pairs.distinct(), "pairs")), "links"), led.select("band", "copy")
 
     def unsettled(self, open_: DataFrame, groups: DataFrame) -> DataFrame:
-        """Texts of open bands whose texts are not all in one group, with their group and the band's first one."""
+        """Texts of open bands whose texts are not all in one group, with their group and the band's largest one."""
         grouped = open_.join(groups, open_["copy"] == groups["node"], "left").select(
             "band", "copy", F.coalesce("component", "copy").alias("component")
         )
-        spread = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        return stored(self.spark, grouped.join(spread.where("low <> high"), "band"), "unsettled")
+        sizes = grouped.groupBy("band", "component").agg(F.count("*").alias("texts"))
+        largest = sizes.groupBy("band").agg(F.max(F.struct("texts", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
+        return stored(self.spark, grouped.join(largest.where("groups > 1").drop("groups"), "band"), "unsettled")
 
     def groups(self) -> DataFrame:
         """The component (``node``, ``component``) of each text that is similar to another."""
         spark = self.spark
-        links, open_ = self.links(self.members(self.texts, BANDS, ROWS))
+        links, first = self.links(self.members(self.texts, BANDS, ROWS))
         groups = connected_components(spark, links)
-        crowd = self.unsettled(open_, groups).select("copy").distinct()
+        crowd = self.unsettled(first, groups).select("copy").distinct()
         if crowd.isEmpty():
             return groups
         # Texts that are merely alike crowd the first bands; longer band keys tell them apart.
-        more, open_ = self.links(self.members(self.named(crowd), SHARP_BANDS, SHARP_ROWS))
+        more, longer = self.links(self.members(self.named(crowd), SHARP_BANDS, SHARP_ROWS))
         groups = joined_groups(spark, groups, more)
-        rest = self.unsettled(open_, groups)
+        rest = self.unsettled(first.union(longer), groups)
         if rest.isEmpty():
             return groups
         return joined_groups(spark, groups, stored(spark, self.outsiders(rest), "links"))
 
     def outsiders(self, rest: DataFrame) -> DataFrame:
-        """Links of texts outside their band's first group with all other texts of the band, in blocks."""
+        """Links of texts outside their band's largest group with all other texts of the band, in blocks."""
         frequencies, least = self.frequencies, self.least
         blocks = rest.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
         rest = rest.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("copy"), "blocks").cast("int"))
         every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        one = rest.where("component <> low").select("band", F.col("block").alias("i"), every.alias("j"), F.lit(True).alias("outside"), "copy")
+        one = rest.where("component <> largest").select("band", F.col("block").alias("i"), every.alias("j"), F.lit(True).alias("outside"), "copy")
         two = rest.select("band", every.alias("i"), F.col("block").alias("j"), F.lit(False).alias("outside"), "copy")
         texts = self.named(rest.select("copy").distinct()).groupBy("copy").agg(F.first("text").alias("text"))
 
