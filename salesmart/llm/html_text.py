@@ -4,6 +4,9 @@ All pages of a host are merged into one tree of styles: an element's style is th
 path of tags and class names that leads to it.  A style's importance combines what
 its own presentation says (an article, a menu, an advert ...) with the entropy of
 its content over the host's pages, which is low for text that every page repeats.
+A menu or an advert that its own style names is cut in any case.  Inside an article,
+parts that say nothing themselves are cut if nearly all pages repeat them, and parts
+whose class name may mean either are kept if their text differs from page to page.
 Branches of low importance are cut from each page and the text of the rest remains.
 """
 
@@ -22,11 +25,13 @@ from salesmart.sources.tables import read_table
 
 ROLE_WEIGHT = 0.6
 LEAST_IMPORTANCE = 0.5
+# Roles of a part of the main text that says nothing itself, and of one whose names may mean either.
+INHERITED, DOUBTFUL = 2 / 3, 0.3
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>|<[a-zA-Z/!?][^>]*\Z""", re.S
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACE = re.compile(r"\s+")
 WHOLE_PAGE = re.compile(r"/(?:html|body)(?:\.[^/]*)?$")
 
@@ -51,29 +56,45 @@ OTHER_NAMES = set(
     " notification pagination popup promo promotion related replies respond search share sharing sidebar signup social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+# Those that also begin names of subjects, as in share-price, unless all other words name a part of the page.
+DOUBTFUL_NAMES = set(
+    "banner comment comments consent cookie cookies dialog form header menu navigation notice notification promotion related search share"
+    " sharing social".split()
+)
+PART_NAMES = set(
+    "area bar block box button buttons container count counter group icon icons inner item items label left link links list outer panel"
+    " posts right row section slot title top bottom unit wrap wrapper".split()
+)
 MAIN_NAMES = {"article", "content", "main", "post", "entry", "story", "body", "text"}
 
 
 def style_role(tag: str, names: str, within: float) -> float:
-    """What an element's own style says: 1 for main text, 0 for anything else, ``within`` if it says nothing."""
+    """What an element's own style says: 1 for main text, 0 for anything else, ``within`` if it says nothing.
+
+    Names that may mean either give DOUBTFUL.
+    """
     if tag in MAIN_TAGS:
         return 1.0
-    if tag in OTHER_TAGS or (tag == "header" and within < 1):
+    if tag in OTHER_TAGS or (tag == "header" and within < INHERITED):
         return 0.0
     if tag in ("html", "body"):
         return within
+    doubtful = False
     for name in names.lower().split():
         words = set(re.split(r"[-_]+", name))
         if words & OTHER_NAMES and not words & MAIN_NAMES and not words & {"has", "with", "no"}:
-            return 0.0
+            subject = {word for word in words - OTHER_NAMES - PART_NAMES if not re.search(r"\d", word)}
+            if not subject or not words & OTHER_NAMES <= DOUBTFUL_NAMES:
+                return 0.0
+            doubtful = True
         if words & MAIN_NAMES and words <= MAIN_NAMES | {"page", "blog", "news"}:
             within = 1.0
-    return within
+    return DOUBTFUL if doubtful else within
 
 
 def blocks(html: str) -> Iterator[tuple[tuple[tuple[str, float], ...], str]]:
     """The page's text blocks in order, each with the styles and roles of the elements around it."""
-    stack: list[tuple[str, str, float]] = []
+    stack: list[tuple[str, str, float, float]] = []
     text: list[str] = []
     at, raw = 0, ""
 
@@ -81,7 +102,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[tuple[str, float], ...], str]]:
         block = SPACE.sub(" ", unescape("".join(text))).strip()
         text.clear()
         if block:
-            yield tuple((path, role) for _, path, role in stack) or (("", 0.5),), block
+            yield tuple((path, role) for _, path, role, _ in stack) or (("", 0.5),), block
 
     for token in TOKEN.finditer(html):
         end, tag, attributes = token[1], (token[2] or "").lower(), token[3] or ""
@@ -93,7 +114,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[tuple[str, float], ...], str]]:
         at = token.end()
         if not tag:
             continue
-        names = " ".join("".join(n) for n in NAMES.findall(attributes)) if attributes else ""
+        names = " ".join("".join(value) for _, *value in NAMES.findall(attributes)) if attributes else ""
         if tag in RAW:
             if not end and not attributes.endswith("/"):
                 raw = tag
@@ -116,57 +137,69 @@ def blocks(html: str) -> Iterator[tuple[tuple[tuple[str, float], ...], str]]:
             ended = ENDS.get(tag, set()) | (set() if tag in INLINE else {"p"})
             while stack and stack[-1][0] in ended:
                 stack.pop()
-            path, within = (stack[-1][1], stack[-1][2]) if stack else ("", 0.5)
-            stack.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", style_role(tag, names, within)))
+            path, within = (stack[-1][1], stack[-1][3]) if stack else ("", 0.5)
+            role = style_role(tag, names, within)
+            stack.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", role, within if role == DOUBTFUL else min(role, INHERITED)))
     if not raw:
         text.append(html[at:])
         yield from flush()
 
 
-def style_contents(html: str) -> dict[str, tuple[float, int]]:
-    """Role and content digest of every style on a page.
+def style_contents(html: str) -> dict[str, tuple[float, int, int | None]]:
+    """Role and content digest of every style on a page, and the digest of the main text around it, if any.
 
-    What holds main text is as important as that text, and the page as a whole always is.
+    What holds main text is as important as that text, and the page as a whole always
+    is.  Branches that their own style rules out do not count.
     """
-    found: dict[str, tuple[float, int]] = {}
+    found: dict[str, tuple[float, int, str]] = {}
     for styles, text in blocks(html):
+        if any(role == 0 for _, role in styles):
+            continue
         data = text.encode("utf-8", "surrogatepass")
-        for path, role in styles:
-            before, digest = found.get(path, (0.0, 0))
+        around = ""
+        for path, own in styles:
+            before, digest, _ = found.get(path, (0.0, 0, ""))
+            role = own
             if WHOLE_PAGE.search(path):
                 role = 1.0
-            elif role:
+            elif role != DOUBTFUL:
                 role = max(role, before, styles[-1][1])
-            found[path] = (role, crc32(data, digest))
-    return found
+            found[path] = (role, crc32(data, digest), around)
+            around = path if own == 1 else around
+    return {path: (role, digest, found[around][1] if around else None) for path, (role, digest, around) in found.items()}
 
 
 def main_text(html: str, cut: set[str]) -> str:
-    """The page's blocks outside the branches in ``cut``, joined by blank lines."""
-    return "\n\n".join(text for styles, text in blocks(html) if not any(path in cut for path, _ in styles))
+    """The page's main blocks outside the branches in ``cut``, joined by blank lines."""
+    return "\n\n".join(text for styles, text in blocks(html) if not any(role == 0 or path in cut for path, role in styles))
 
 
 def unimportant_styles(pages: DataFrame) -> DataFrame:
-    """Per host, the styles to cut: ``host`` and an array ``cut``.
+    """Per host, the styles to cut for what they repeat: ``host`` and an array ``cut``.
 
     A style's importance is ROLE_WEIGHT times its role plus the rest times the
     entropy of its content over the host's pages, relative to the highest possible
-    one.  On a host with one page the entropy counts as 1.
+    one.  Inside the main text, copies of that text count as one page, so an article that
+    a host shows on several pages is not taken for a repeated part.  With only one page,
+    the entropy counts as 1.
     """
 
     def styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (host, path, role, digest)
+                (host, path, role, digest, around)
                 for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)
-                for path, (role, digest) in style_contents(html).items()
+                for path, (role, digest, around) in style_contents(html).items()
             ]
-            columns = list(zip(*rows, strict=True)) or [[]] * 4
-            types = (pa.string(), pa.string(), pa.float64(), pa.int64())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "style", "role", "digest"])
-
-    seen = pages.select("host", "html").mapInArrow(styles, "host string, style string, role double, digest long")
-    contents = seen.groupBy("host", "style", "digest").agg(F.count("*").alias("n"), F.max("role").alias("role"))
+            columns = list(zip(*rows, strict=True)) or [[]] * 5
+            types = (pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64())
+            names = ["host", "style", "role", "digest", "around"]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+    seen = pages.select("host", "html").mapInArrow(styles, "host string, style string, role double, digest long, around long")
+    within = F.countDistinct("around")
+    times = F.when(within > 0, within).otherwise(F.count("*"))
+    contents = seen.groupBy("host", "style", "digest").agg(times.alias("n"), F.max("role").alias("role"))
     n, total = F.col("n"), F.col("total")
     # Entropy is log(total) - sum(n log n) / total for contents that occur n times each.
     tree = contents.groupBy("host", "style").agg(
