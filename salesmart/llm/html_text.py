@@ -32,6 +32,7 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>|<[a-zA-Z/!?][^>]*\Z""", re.S
 )
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+DIGITS = re.compile(r"\d+")
 SPACE = re.compile(r"\s+")
 WHOLE_PAGE = re.compile(r"/(?:html|body)(?:\.[^/]*)?$")
 
@@ -92,6 +93,13 @@ def style_role(tag: str, names: str, within: float) -> float:
     return DOUBTFUL if doubtful else within
 
 
+def style_name(tag: str, attributes: str, role: float) -> str:
+    """An element's part of the path: pages that number their elements or give them ids of their own share it."""
+    names = [(kind.lower(), "".join(value)) for kind, *value in NAMES.findall(attributes)]
+    shared = DIGITS.sub("0", " ".join(value for kind, value in names if kind != "id"))
+    return f"{tag}.{shared}~{role:.1f}" if names else tag
+
+
 def blocks(html: str) -> Iterator[tuple[tuple[tuple[str, float], ...], str]]:
     """The page's text blocks in order, each with the styles and roles of the elements around it."""
     stack: list[tuple[str, str, float, float]] = []
@@ -139,7 +147,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[tuple[str, float], ...], str]]:
                 stack.pop()
             path, within = (stack[-1][1], stack[-1][3]) if stack else ("", 0.5)
             role = style_role(tag, names, within)
-            stack.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", role, within if role == DOUBTFUL else min(role, INHERITED)))
+            stack.append((tag, f"{path}/{style_name(tag, attributes, role)}", role, within if role == DOUBTFUL else min(role, INHERITED)))
     if not raw:
         text.append(html[at:])
         yield from flush()
