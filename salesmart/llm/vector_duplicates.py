@@ -25,6 +25,7 @@ SHARD_ROWS = 4096
 LINKS = 12
 BEAM = 32
 AUDITED = 64
+AUDITED_MATCHES = 100
 LEAST_RECALL = 0.99
 BLOCK = 512
 
@@ -109,20 +110,32 @@ class SmallWorld:
         rows, close = self._search(self.layers[-1], queries, entry, beam)
         return np.where(rows >= 0, self.order[rows], -1), close
 
-    def matches(self, queries: np.ndarray, least: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+    def matches(self, queries: np.ndarray, least: float, beam: int = BEAM, own: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, row) whose cosine may reach ``least``.
 
         The beam doubles until the search finds LEAST_RECALL of what brute force finds
-        for a sample of the queries.  A query whose whole beam matches has more matches
-        than the beam holds and is answered by a scan of the shard.
+        for a sample of the queries.  The sample grows until it has AUDITED_MATCHES
+        matches; where all queries have fewer, brute force has answered them all.  A query
+        whose whole beam matches has more matches than the beam holds and is answered by
+        a scan of the shard.  With ``own``, the queries are the shard's rows, and that each
+        matches itself does not count.
         """
         def scan(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             parts = [np.nonzero(queries[some[i : i + BLOCK]] @ self.vectors.T >= least) for i in range(0, len(some), BLOCK)]
             at = [some[i * BLOCK + part[0]] for i, part in enumerate(parts)]
-            return np.concatenate([*at, []]).astype(int), self.order[np.concatenate([*(part[1] for part in parts), []]).astype(int)]
-
-        audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-        truth = set(zip(*map(np.ndarray.tolist, scan(audited)), strict=True))
+            at = np.concatenate([*at, []]).astype(int)
+            row = self.order[np.concatenate([*(part[1] for part in parts), []]).astype(int)]
+            return (at[at != row], row[at != row]) if own else (at, row)
+
+        # An odd step, coprime to a power of two, spreads any first part of the order over the queries.
+        order = np.argsort(np.arange(len(queries), dtype=np.uint32) * np.uint32(0x9E3779B1), kind="stable")
+        exact, size = scan(order[:AUDITED]), AUDITED
+        while len(exact[0]) < AUDITED_MATCHES and size < len(queries):
+            more = scan(order[size : 2 * size])
+            exact, size = (np.concatenate([exact[0], more[0]]), np.concatenate([exact[1], more[1]])), 2 * size
+        if size >= len(queries):
+            return exact
+        truth = set(zip(*map(np.ndarray.tolist, exact), strict=True))
         while True:
             rows, close = self.nearest(queries, beam)
             hit = close >= least
@@ -161,7 +174,7 @@ def shard_links(one: dict, two: dict | None, least: float) -> tuple[np.ndarray,
     Equal vectors are one node; ``copies`` says how many vectors each stands for.
     """
     other = two or one
-    query, row = other["graph"].matches(one["units"].astype(np.float32), least - 1e-4)
+    query, row = other["graph"].matches(one["units"].astype(np.float32), least - 1e-4, own=two is None)
     if two is None:  # a pair may be found from either end
         query, row = np.unique(np.sort(np.stack([query, row]), axis=0), axis=1)
         query, row = query[query < row], row[query < row]
