@@ -27,7 +27,8 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-LONG_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_RUN = 20
+LONG_RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RUN},}}")
 # Digests have these lengths in hexadecimal: MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512.
 DIGEST = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
 # UUIDs, and numbers such as those of accounts and parcels, with or without dashes.
@@ -59,10 +60,12 @@ def find_secrets(text: str, folder: str) -> list[tuple[int, str, int]]:
     runs = [m.span() for m in LONG_RUN.finditer(text)]
     if runs:  # a hexadecimal run of 24 characters lies in one of these
         spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-        known = list(spans)
+        known = sorted((start, end) for start, _, end in spans)
         for start, end in runs:
-            if not any(s < end and start < e for s, _, e in known) and is_random(text[start:end], folder):
-                spans.append((start, 3, end))
+            for s, e in [*((s, e) for s, e in known if s < end and start < e), (end, end)]:  # what lies beside known forms
+                if s - start >= LEAST_RUN and is_random(text[start:s], folder):
+                    spans.append((start, 3, s))
+                start = max(start, e)
     return [(start, KINDS[kind], end) for start, kind, end in sorted(spans)]
 
 
