@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,10 @@ from salesmart.sources.tables import read_table
 WORD_BPE = "word_bpe_49k.json"
 # A word is frequent from this share of all words on, so the lexicon holds at most 200,000.
 FREQUENT_SHARE = 1 / 200_000
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 6_000_000
+# How the vocabulary's file splits words, for texts of printable ASCII characters only.
+PLAIN_WORDS = r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|[A-Za-z]+|[0-9]|[^\sA-Za-z0-9]+"
+LONG_WORD = 200
 
 
 class WordPieces:
@@ -46,14 +50,20 @@ class WordPieces:
         self.ids: dict[str, int] = parts["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.end = parts["model"]["end_of_word_suffix"]
-        self._rules = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(parts["model"]["merges"])}
-        self._specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        pairs = [(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in parts["model"]["merges"]]
+        self._ranks = {one << 32 | two: rank for rank, (one, two, _) in enumerate(pairs)}
+        self._merged = [merged for *_, merged in pairs]
+        special = "|".join(map(re.escape, self.special))
+        self._specials = re.compile(f"({special})")
+        self._plain_words = re.compile(f"{special}|{PLAIN_WORDS}")
         spelled = {i: token for token, i in (self.ids | self.special).items()}
         self.spelled = pa.array([spelled.get(i) for i in range(max(spelled) + 1)])
         self.merged = lru_cache(maxsize=100_000)(self.merge)
 
     def words(self, text: str) -> list[str]:
         """The text's words as the vocabulary spells them; special tokens stay whole."""
+        if text.isascii() and text.isprintable():
+            return list(map(str.lower, self._plain_words.findall(text)))
         found = []
         for part in self._specials.split(text):
             found += [part] if part in self.special else [word for word, _ in self._split(self._normalize(part))]
@@ -64,21 +74,37 @@ class WordPieces:
         if word in self.special:
             return (self.special[word],)
         ids = [self.ids[letter] for letter in word[:-1]] + [self.ids[word[-1] + self.end]]
+        if len(ids) > LONG_WORD:
+            return self._merge_long(ids)
+        rank_of, none = self._ranks.get, len(self._merged)
+        ranks = [rank_of(one << 32 | two, none) for one, two in pairwise(ids)]
+        while ranks and (rank := min(ranks)) < none:
+            i = ranks.index(rank)
+            ids[i : i + 2] = [merged] = [self._merged[rank]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank_of(ids[i - 1] << 32 | merged, none)
+            if i < len(ranks):
+                ranks[i] = rank_of(merged << 32 | ids[i + 1], none)
+        return tuple(ids)
+
+    def _merge_long(self, ids: list[int]) -> tuple[int, ...]:
+        """As :meth:`merge`, with a queue of pairs, so that time grows little faster than the word."""
         before, after = list(range(-1, len(ids) - 1)), [*range(1, len(ids)), -1]
-        rule = lambda i: self._rules.get((ids[i], ids[after[i]])) if i >= 0 and after[i] >= 0 else None
-        queue = [(*found, i) for i in range(len(ids)) if (found := rule(i))]
+        rank_of = lambda i: self._ranks.get(ids[i] << 32 | ids[after[i]]) if i >= 0 and after[i] >= 0 else None
+        queue = [(rank, i) for i in range(len(ids)) if (rank := rank_of(i)) is not None]
         heapq.heapify(queue)
         while queue:
-            rank, merged, i = heapq.heappop(queue)
-            if ids[i] is None or rule(i) != (rank, merged):
+            rank, i = heapq.heappop(queue)
+            if ids[i] is None or rank_of(i) != rank:
                 continue  # one of the two was merged meanwhile
             gone = after[i]
-            ids[i], ids[gone], after[i] = merged, None, after[gone]
+            ids[i], ids[gone], after[i] = self._merged[rank], None, after[gone]
             if after[i] >= 0:
                 before[after[i]] = i
             for start in (before[i], i):
-                if found := rule(start):
-                    heapq.heappush(queue, (*found, start))
+                if (new := rank_of(start)) is not None:
+                    heapq.heappush(queue, (new, start))
         return tuple(i for i in ids if i is not None)
 
     def encode(self, texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
@@ -150,10 +176,13 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.R
 
 
 def encode_documents(
-    spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizers: str | None = None
+    spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizers: str | None = None, decode: bool = False
 ) -> DataFrame:
     """Token ids of every whole text: the key and ``ids``, an array of integers.
 
+    With ``decode``, the column ``decoded`` holds the text that the ids spell, as
+    :func:`decode_documents` adds it, without a second pass through Python.
+
     Ids equal those of the ``tokenizers`` library without added special tokens; special tokens
     written in a text count as such.  A null or empty text has no ids.  Rows that repeat a key are
     encoded each; null keys stay; other columns are ignored; an empty table gives an empty result.
@@ -166,27 +195,30 @@ def encode_documents(
         pieces, known = word_pieces(path), mapped_lexicon(lexicon)
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
-                yield pa.RecordBatch.from_pydict({"key": part["key"], "ids": pieces.encode(part["text"], known)})
+                ids = pieces.encode(part["text"], known)
+                spelled = {"decoded": pieces.decode(ids)} if decode else {}
+                yield pa.RecordBatch.from_pydict({"key": part["key"], "ids": ids} | spelled)
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+    spelled = ", decoded string" if decode else ""
+    return rows.mapInArrow(encode, f"key {kind}, ids array<int>{spelled}").withColumnRenamed("key", key)
 
 
 def decode_documents(encoded: DataFrame, ids: str = "ids", tokenizers: str | None = None) -> DataFrame:
     """Add ``decoded``, the text that the ids spell, as the ``tokenizers`` library decodes them with special tokens kept."""
     path = os.path.join(tokenizers or tokenizer_dir(), WORD_BPE)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("decoded", word_pieces(path).decode(batch[ids]))
 
     columns = ", ".join(f"`{c}` {kind}" for c, kind in encoded.dtypes)
-    return encoded.mapInArrow(decode, f"{columns}, decoded string")
+    return encoded.mapInArrow(spell, f"{columns}, decoded string")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and checksum of every document's token ids, and the checksum of the text they decode to."""
-    coded = decode_documents(encode_documents(spark, read_table(spark, tables_dir, "documents")))
+    coded = encode_documents(spark, read_table(spark, tables_dir, "documents"), decode=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
