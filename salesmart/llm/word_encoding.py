@@ -33,8 +33,8 @@ WORD_BPE = "word_bpe_49k.json"
 # A word is frequent from this share of all words on, so the lexicon holds at most 200,000.
 FREQUENT_SHARE = 1 / 200_000
 BATCH_BYTES = 6_000_000
-# How the vocabulary's file splits words, for texts of printable ASCII characters only.
-PLAIN_WORDS = r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|[A-Za-z]+|[0-9]|[^\sA-Za-z0-9]+"
+# How the vocabulary's file splits words, for lower-case texts of printable ASCII characters only.
+PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 LONG_WORD = 200
 
 
@@ -53,17 +53,15 @@ class WordPieces:
         pairs = [(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in parts["model"]["merges"]]
         self._ranks = {one << 32 | two: rank for rank, (one, two, _) in enumerate(pairs)}
         self._merged = [merged for *_, merged in pairs]
-        special = "|".join(map(re.escape, self.special))
-        self._specials = re.compile(f"({special})")
-        self._plain_words = re.compile(f"{special}|{PLAIN_WORDS}")
+        self._specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         spelled = {i: token for token, i in (self.ids | self.special).items()}
         self.spelled = pa.array([spelled.get(i) for i in range(max(spelled) + 1)])
         self.merged = lru_cache(maxsize=100_000)(self.merge)
 
     def words(self, text: str) -> list[str]:
         """The text's words as the vocabulary spells them; special tokens stay whole."""
-        if text.isascii() and text.isprintable():
-            return list(map(str.lower, self._plain_words.findall(text)))
+        if text.isascii() and text.isprintable() and not self._specials.search(text):
+            return PLAIN_WORDS.findall(text.lower())
         found = []
         for part in self._specials.split(text):
             found += [part] if part in self.special else [word for word, _ in self._split(self._normalize(part))]
