@@ -51,22 +51,25 @@ def exact_out(c: Column | str) -> Column:
     return _col(c).cast("double")
 
 
-def ratio_out(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
-    """``numerator / denominator`` rounded half away from zero to ``places``, as a double.
+def ratio_steps(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
+    """``numerator / denominator`` rounded half away from zero to ``places``, as a whole number of the last place.
 
-    Computed with exact integer arithmetic on decimals, so the result never
-    suffers double rounding: hundredths = (2·100·|n| + |d|) div (2·|d|), with the
-    sign restored afterwards.  A zero or null divisor, or a null numerator,
-    gives null.
+    With two places the result counts cents, which add up exactly.  Computed with exact
+    integer arithmetic on decimals, so the result never suffers double rounding:
+    hundredths = (2·100·|n| + |d|) div (2·|d|), with the sign restored afterwards.  A zero or
+    null divisor, or a null numerator, gives null.
     """
     n = _col(numerator).cast(DecimalType(38, 4))
     d = _col(denominator).cast(DecimalType(38, 4))
-    scale = 10**places
-    a = F.lit(2 * scale) * F.abs(n) + F.abs(d)
+    a = F.lit(2 * 10**places) * F.abs(n) + F.abs(d)
     b = F.when(d != 0, F.abs(d) * F.lit(2))
     whole = ((a - a % b) / b).cast(DecimalType(38, 0))
-    signed = F.when((n < 0) != (d < 0), -whole).otherwise(whole)
-    return (signed / F.lit(scale)).cast("double")
+    return F.when((n < 0) != (d < 0), -whole).otherwise(whole)
+
+
+def ratio_out(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
+    """``numerator / denominator`` rounded like :func:`ratio_steps`, as a double."""
+    return (ratio_steps(numerator, denominator, places) / F.lit(10**places)).cast("double")
 
 
 def percent_out(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:

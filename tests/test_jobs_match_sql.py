@@ -7,11 +7,11 @@ import os
 
 import pytest
 
-from salesmart.jobs import analytics, ingest, model, operations, quality, reports, warehouse
+from salesmart.jobs import analytics, cube, ingest, model, operations, products, quality, reports, warehouse
 
 from .helpers import duck, rows_of, same_rows, sql_rows
 
-JOB_MODULES = (reports, model, operations, quality, analytics, ingest, warehouse)
+JOB_MODULES = (reports, model, operations, quality, analytics, ingest, warehouse, cube, products)
 ORDERED = {
     "category_monthly_revenue",
     "monthly_summary",
@@ -63,6 +63,9 @@ LARGE_SCALE_JOBS = (
     (operations, "measure_arithmetic"),
     (model, "surrogate_key"),
     (analytics, "daily_moving_average"),
+    (cube, "sales_cube"),
+    (products, "products_bought_together"),
+    (products, "supplier_price_changes"),
 )
 
 
