@@ -77,6 +77,7 @@ PASCAL_COLUMNS = {
     "product_id": "ProductID",
     "customer_id": "CustomerID",
     "date_key": "DateKey",
+    "sales_month": "SalesMonth",
     "quantity": "Quantity",
     "price": "Price",
     "revenue": "Revenue",

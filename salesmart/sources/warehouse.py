@@ -6,6 +6,9 @@ manifest, so a failed write changes nothing and the four tables always belong
 together.  Views register each table under its snake_case name and under a
 PascalCase name whose columns are PascalCase too, so SQL written either way runs
 unchanged.
+
+The fact is stored in one folder per calendar month.  A question about a period reads
+only its months: give the days to :meth:`Warehouse.read`, or filter the views' ``sales_month``.
 """
 
 from __future__ import annotations
@@ -15,21 +18,30 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from ..plans.star import Star
 from ..schema import PASCAL_COLUMNS, PASCAL_TABLES, STAR_SCHEMAS, WRITE_ORDER
 
 
+FACT = "fact_sales"
+MONTH = "sales_month"  # the month of date_key, as yyyy-MM
+
+
 class EmptyWarehouse(RuntimeError):
     """The warehouse holds no star tables."""
 
 
 class Warehouse:
-    """A folder holding ``fact_sales``, ``dim_product``, ``dim_date`` and ``dim_customer``."""
+    """A folder holding ``fact_sales``, ``dim_product``, ``dim_date`` and ``dim_customer``.
+
+    ``schemas`` replaces the declared columns of these tables or adds further ones.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas = STAR_SCHEMAS | (schemas or {})
 
     def _files(self):
         """The Hadoop file system of the root, and its class of paths."""
@@ -75,9 +87,14 @@ class Warehouse:
         """Replace the contents of the given tables together, or of none if a write fails."""
         folder, written = f"{self.root}/tables/{uuid.uuid4().hex}", {}
         for table, df in tables.items():
-            schema = STAR_SCHEMAS[table]
             written[table] = f"{folder}/{table}"
-            df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(written[table])
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schemas[table].fields])
+            if table == FACT:
+                # Few files per month, whatever the input's partitions; a month with many rows still spreads over tasks.
+                df = df.withColumn(MONTH, F.substring("date_key", 1, 7)).hint("rebalance", MONTH)
+                df.write.partitionBy(MONTH).parquet(written[table])
+            else:
+                df.write.parquet(written[table])
         self._publish(written)
 
     def write(self, table: str, df: DataFrame) -> None:
@@ -93,22 +110,39 @@ class Warehouse:
         """Replace all four tables with empty typed tables, so a rerun never accumulates rows."""
         self.write_tables({table: self.spark.createDataFrame([], STAR_SCHEMAS[table]) for table in WRITE_ORDER})
 
-    def read(self, table: str) -> DataFrame:
-        """Read a stored table with its declared schema."""
-        return self.spark.read.schema(STAR_SCHEMAS[table]).parquet(self.path(table))
+    def read(self, table: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+        """Read a stored table with its declared schema.
+
+        Days (yyyy-MM-dd, both included) keep only the fact rows of that period and read only its months.
+        """
+        rows = self._stored(table)
+        if table != FACT:
+            return rows
+        if first_day:
+            rows = rows.where((F.col(MONTH) >= first_day[:7]) & (F.col("date_key") >= first_day))
+        if last_day:
+            rows = rows.where((F.col(MONTH) <= last_day[:7]) & (F.col("date_key") <= last_day))
+        return rows.drop(MONTH)
+
+    def _stored(self, table: str) -> DataFrame:
+        schema = StructType(list(self.schemas[table].fields))
+        return self.spark.read.schema(schema.add(MONTH, StringType()) if table == FACT else schema).parquet(self.path(table))
 
     def tables(self) -> list[str]:
         """Names of the star tables present in the warehouse."""
         current = self.current()
         return [t for t in STAR_SCHEMAS if t in current]
 
-    def star(self) -> Star:
-        """The stored star; reports join the stored date dimension.  A missing table is None."""
+    def star(self, first_day: str | None = None, last_day: str | None = None) -> Star:
+        """The stored star, with the fact rows of a period if days are given; a missing table is None.
+
+        Reports join the stored date dimension.
+        """
         present = self.tables()
         if not present:
             raise EmptyWarehouse(f"no star tables under {self.root}")
         fact, product, date, customer = (
-            self.read(t) if t in present else None for t in ("fact_sales", "dim_product", "dim_date", "dim_customer")
+            self.read(t, first_day, last_day) if t in present else None for t in (FACT, "dim_product", "dim_date", "dim_customer")
         )
         return Star(fact=fact, dim_product=product, dim_date=date, dim_customer=customer, dates_from_fact=False)
 
@@ -116,7 +150,7 @@ class Warehouse:
         """Register every present table as a temp view under both spellings."""
         names = []
         for table in self.tables():
-            df = self.read(table)
+            df = self._stored(table)
             df.createOrReplaceTempView(table)
             pascal = df.select(*[F.col(c).alias(PASCAL_COLUMNS.get(c, c)) for c in df.columns])
             pascal.createOrReplaceTempView(PASCAL_TABLES[table])
