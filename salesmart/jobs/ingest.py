@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions import conform as C
+from ..functions.money import MONEY
 from ..plans import extracts as X
+from ..plans import quarantine
+from ..runtime import work_path
 from ..sources import tables
 
 
@@ -116,3 +120,19 @@ def _extract_validation_sql() -> str:
 
 
 EXTRACT_VALIDATION_SQL = _extract_validation_sql()
+
+
+def quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the good lines of both raw extracts, set bad ones aside with their reasons, and return the stored fact."""
+    loaded = quarantine.load(
+        spark, tables.order_extract(spark, tables_dir), tables.product_extract(spark, tables_dir), work_path(spark, "quarantine")
+    )
+    fact = loaded.read("fact_sales")
+    return fact.withColumn("revenue", F.col("revenue").cast(MONEY))
+
+
+QUARANTINE_LOAD_SQL = f"""
+SELECT file_name, line_no, order_id, product_id, customer_id, strftime(order_date, '%Y-%m-%d') AS date_key, quantity, price,
+       CAST(quantity * price AS DECIMAL(18,4)) AS revenue
+FROM ({CONFORM_TYPES_SQL}) WHERE len(bad_fields) = 0
+"""

@@ -134,3 +134,31 @@ SELECT CAST(year(order_date) AS INTEGER) AS Year, CAST(month(order_date) AS INTE
        COUNT(*) AS Lines, COUNT(*) FILTER (WHERE lag > 30) AS LateLines, MAX(lag) AS MaxLagDays
 FROM lagged GROUP BY 1, 2
 """
+
+
+def reconcile(landed: DataFrame, fact: DataFrame) -> DataFrame:
+    """Lines and revenue of each order month as landed and as stored in the fact, and what is missing.
+
+    Both sides are summed per month before they meet, so the comparison joins a few hundred rows.  A
+    month that only one side has shows too.  Revenue is compared exactly, and rounded afterwards.
+    """
+    month = F.substring("date_key", 1, 7).alias("month")
+    sums = lambda name: (F.count("*").alias(f"{name}_lines"), F.sum("revenue").alias(f"{name}_revenue"))
+    ours = S.fact_projection(landed).groupBy(month).agg(*sums("landed"))
+    theirs = fact.groupBy(month).agg(*sums("stored"))
+    both = ours.join(theirs, ours["month"].eqNullSafe(theirs["month"]), "full").select(
+        F.coalesce(ours["month"], theirs["month"]).alias("month"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("landed_lines", "stored_lines", "landed_revenue", "stored_revenue")],
+    )
+    lines, revenue = F.col("landed_lines") - F.col("stored_lines"), F.col("landed_revenue") - F.col("stored_revenue")
+    return both.select(
+        F.substring("month", 1, 4).cast("int").alias("Year"),
+        F.substring("month", 6, 2).cast("int").alias("Month"),
+        F.col("landed_lines").alias("LandedLines"),
+        F.col("stored_lines").alias("StoredLines"),
+        lines.alias("MissingLines"),
+        money_out("landed_revenue").alias("LandedRevenue"),
+        money_out("stored_revenue").alias("StoredRevenue"),
+        money_out(revenue).alias("MissingRevenue"),
+        F.when((lines == 0) & (revenue == 0), "ok").otherwise("incomplete").alias("Status"),
+    )

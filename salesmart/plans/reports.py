@@ -216,7 +216,12 @@ def product_partials(star: Star) -> DataFrame:
 
 
 def product_performance(star: Star) -> DataFrame:
-    """Per sold catalog product: orders, units, revenue, mean price, profit and margin.
+    """Per sold catalog product: orders, units, revenue, mean price, profit and margin, best sellers first."""
+    return product_performance_by_id(star).drop("product_id")
+
+
+def product_performance_by_id(star: Star) -> DataFrame:
+    """:func:`product_performance` with the ``product_id`` of each row.
 
     Cost of goods is unit cost times the product's summed quantity, which equals
     the sum of cost × quantity over its lines.  Same-named products stay apart.
@@ -236,7 +241,7 @@ def product_performance(star: Star) -> DataFrame:
         money_out(profit).alias("TotalProfit"),
         percent_out(profit, "revenue").alias("ProfitMarginPercent"),
         "product_id",
-    ).orderBy(F.col("TotalRevenue").desc_nulls_last(), F.col("product_id").asc_nulls_first()).drop("product_id")
+    ).orderBy(F.col("TotalRevenue").desc_nulls_last(), F.col("product_id").asc_nulls_first())
 
 
 def customer_analysis(star: Star) -> DataFrame:

@@ -7,6 +7,7 @@ on the executors when it is written or aggregated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -58,13 +59,14 @@ def with_revenue(lines: DataFrame) -> DataFrame:
     return lines.withColumn("revenue", line_revenue("quantity", "price").cast(REVENUE))
 
 
-def fact_projection(lines: DataFrame) -> DataFrame:
-    """Shape order lines into the seven business columns of the fact; no row dropped.
+def fact_projection(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Shape order lines into the seven business columns of the fact, after the columns to ``keep``; no row dropped.
 
     Accepts typed order lines whose ``order_date`` is a timestamp without zone or
     a date.  Money becomes exact decimal.
     """
     return lines.select(
+        *keep,
         F.col("order_id").cast("long").alias("order_id"),
         "product_id",
         "customer_id",

@@ -66,8 +66,8 @@ class Warehouse:
         finally:
             stream.close()
 
-    def _publish(self, written: dict[str, str]) -> None:
-        """Make the written folders current, in one step: the rename of a complete manifest."""
+    def publish(self, written: dict[str, str]) -> None:
+        """Make staged tables current, in one step: the rename of a complete manifest."""
         files, path = self._files()
         manifests = self._manifests()
         number = int(manifests[-1].removesuffix(".json")) + 1 if manifests else 1
@@ -85,17 +85,25 @@ class Warehouse:
 
     def write_tables(self, tables: dict[str, DataFrame]) -> None:
         """Replace the contents of the given tables together, or of none if a write fails."""
+        self.publish(self.stage(tables))
+
+    def stage(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Write tables that nobody sees before :meth:`publish`; returns their folders.
+
+        Tables with a declared schema take its columns; others are stored as they are.
+        """
         folder, written = f"{self.root}/tables/{uuid.uuid4().hex}", {}
-        for table, df in tables.items():
-            written[table] = f"{folder}/{table}"
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schemas[table].fields])
+        for number, (table, df) in enumerate(tables.items()):
+            written[table] = f"{folder}/{table if table in self.schemas else number}"
+            if table in self.schemas:
+                df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schemas[table].fields])
             if table == FACT:
                 # Few files per month, whatever the input's partitions; a month with many rows still spreads over tasks.
                 df = df.withColumn(MONTH, F.substring("date_key", 1, 7)).hint("rebalance", MONTH)
                 df.write.partitionBy(MONTH).parquet(written[table])
             else:
                 df.write.parquet(written[table])
-        self._publish(written)
+        return written
 
     def write(self, table: str, df: DataFrame) -> None:
         """Replace a table's contents with ``df`` (columns in the declared order)."""
