@@ -328,8 +328,25 @@ def _orphan_count(per_key: DataFrame, dim: DataFrame, key: str, label: str) -> D
     )
 
 
+def _integrity_of_own_dimensions(star: Star) -> DataFrame:
+    """:func:`referential_integrity` where days and customers come from the fact itself, so only null ones lack a row.
+
+    One scan: rows are counted per product, and only those counts meet the product list.
+    """
+    without = lambda key: F.count(F.when(F.col(key).isNull(), 1))
+    counts = (F.count("*").alias("rows"), without("date_key").alias("no_date"), without("customer_id").alias("no_customer"))
+    listed = star.dim_product.select("product_id", F.lit(True).alias("listed"))
+    per_product = star.fact.groupBy("product_id").agg(*counts).join(listed, "product_id", "left")
+    sums = (F.when(F.col("listed").isNull(), F.col("rows")), F.col("no_date"), F.col("no_customer"))
+    found = per_product.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(f"n{i}") for i, c in enumerate(sums)])
+    rows = [F.struct(F.lit(label).alias("CheckType"), F.col(f"n{i}").alias("Count")) for i, label in enumerate(CHECK_LABELS)]
+    return found.select(F.inline(F.array(*rows)))
+
+
 def referential_integrity(star: Star) -> DataFrame:
     """Counts of fact rows lacking a product, date or customer dimension row."""
+    if star.dates_from_fact and star.day_product is None:
+        return _integrity_of_own_dimensions(star)
     by_product, by_date, by_customer = _rows_per_key(star)
     return (
         _orphan_count(by_product, star.dim_product, "product_id", CHECK_LABELS[0])

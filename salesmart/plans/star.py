@@ -26,8 +26,8 @@ FACT_ORDER = ("order_id", "product_id", "customer_id", "date_key", "quantity", "
 class Star:
     """The four star tables.
 
-    ``dates_from_fact`` is true when ``dim_date`` is by construction the set of
-    fact days (a star built from the same lines).  Reports then derive calendar
+    ``dates_from_fact`` is true when ``dim_date`` and ``dim_customer`` are by construction the
+    fact's own days and customers (a star built from the same lines).  Reports then derive calendar
     attributes from the date key and skip the date join; for a stored star the
     join is kept, so fact days missing from the dimension drop out as in any
     star join.

@@ -104,6 +104,21 @@ def test_category_model_holdout_accuracy(spark, data_root):
     assert category_model.holdout_accuracy(products, fraction=0.2, seed=11) >= 0.9
 
 
+def test_category_model_on_a_short_product_list(spark, sf001):
+    products = spark.read.parquet(os.path.join(sf001, "product_catalog.parquet"))
+    assert category_model.labelled(products).count() < 200
+    assert np.mean([category_model.holdout_accuracy(products, fraction=0.2, seed=seed) for seed in range(10)]) >= 0.75
+
+
+def test_category_model_without_labels_or_known_words(spark):
+    schema = "product_id string, product_name string, category string, cost double"
+    rows = [("a", "Blue Kettle", None, 1.0), ("b", "???", None, 1.0), ("c", None, None, 1.0)]
+    predict = lambda rows: {r[0]: r[1] for r in category_model.backfill_categories(spark.createDataFrame(rows, schema)).collect()}
+    assert predict(rows) == {"a": None, "b": None}
+    known = [("d", "Red Kettle", "Kitchen", 1.0), ("e", "Red Rake", "Garden", 1.0), ("f", "Red Hose", " garden", 1.0), ("g", "Old Hose", "Garden", 1.0)]
+    assert predict(rows + known) == {"a": "Kitchen", "b": "Garden"}
+
+
 def test_category_backfill_uses_common_spelling(spark, sf001):
     out = analytics.category_backfill_model(spark, sf001).collect()
     products = spark.read.parquet(os.path.join(sf001, "product_catalog.parquet"))
