@@ -14,6 +14,7 @@ from ..plans.category_model import backfill_categories
 from ..plans.forecast import forecast, monthly_series
 from ..plans.reports import sorted_small
 from ..plans.segments import segment
+from ..runtime import stored
 from ..sources import tables
 from .sqltext import JOINED_CTE, LINES_CTE, money, percent, ratio
 
@@ -60,6 +61,7 @@ def daily_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     single-partition window.
     """
     daily = _revenue_lines(spark, tables_dir).groupBy("__day").agg(F.sum("revenue").alias("revenue"))
+    daily = stored(spark, daily, "daily-revenue")
     spread = daily.select(
         F.explode(F.sequence(F.col("__day"), F.date_add("__day", TRAILING_DAYS - 1))).alias("__day"),
         F.coalesce("revenue", F.lit(0)).alias("revenue"),
@@ -249,7 +251,7 @@ def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_product = lines.groupBy("product_id", month_start.alias("order_date")).agg(F.sum("revenue").alias("revenue"))
     products = tables.product_catalog(spark, tables_dir).select("product_id", "category")
     joined = per_product.join(products, "product_id", "inner")
-    return forecast(monthly_series(joined))
+    return forecast(stored(spark, monthly_series(joined), "monthly-revenue"))
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,6 +270,7 @@ def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     lines = tables.order_lines(spark, tables_dir).where(F.col("customer_id").isNotNull())
     day = cal.calendar_day("order_date")
     active = lines.select("customer_id", (cal.year(day) * 12 + cal.month(day) - 1).alias("m")).distinct()
+    active = stored(spark, active, "customer-months")
     first = active.groupBy("customer_id").agg(F.min("m").alias("cohort"))
     sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("CohortSize"))
     counted = (

@@ -10,6 +10,7 @@ from ..functions import calendar as cal
 from ..functions.money import cost_of_line, exact_out, money_out, percent_out, ratio_out, to_money
 from ..operators import joins as J
 from ..plans import star as S
+from ..runtime import stored
 from ..sources import tables
 from .sqltext import JOINED_CTE, LINES_CTE, money, percent, ratio
 
@@ -353,14 +354,15 @@ GROUP BY product_id ORDER BY TotalQuantity DESC NULLS LAST, product_id NULLS FIR
 def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by category stacked on revenue by year, every row kept.
 
-    Both parts come from one per-(product, year) partial of the lines, so the
-    lines are scanned and shuffled once.
+    Both parts come from one stored partial per product and year, so the lines are
+    scanned and shuffled once.
     """
     partial = (
         _revenue_lines(spark, tables_dir)
         .groupBy("product_id", cal.year(cal.calendar_day("order_date")).alias("year"))
         .agg(F.sum("revenue").alias("revenue"))
     )
+    partial = stored(spark, partial, "product-years")
     products = tables.product_catalog(spark, tables_dir).select("product_id", "category")
     by_category = (
         partial.join(products, "product_id", "inner")

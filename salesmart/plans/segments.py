@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
+from ..runtime import stored
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUANTILE_ERROR = 0.001
@@ -47,7 +48,7 @@ def _score(c: Column, cuts: list[float], higher_is_better: bool) -> Column:
 
 def segment(lines_with_revenue: DataFrame) -> DataFrame:
     """customer_id, RecencyDays, Orders, Revenue, R, F, M and Segment per known customer."""
-    measures = customer_measures(lines_with_revenue)
+    measures = stored(lines_with_revenue.sparkSession, customer_measures(lines_with_revenue), "customers")
     latest = measures.agg(F.max("last_day")).first()[0]
     if latest is None:
         return measures.select(
