@@ -9,7 +9,9 @@ no white space.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.runtime import stored
@@ -28,76 +30,117 @@ TYPES = {
 }
 
 
-def schema_errors(arguments: Column, schema: dict) -> Column:
-    """Names of the arguments that are missing or of the wrong type under one tool's schema."""
-    required = set(schema.get("required", ()))
-    found = []
-    for name, rule in sorted(schema["properties"].items()):
-        value = F.try_variant_get(arguments, f"$['{name}']", "variant")
+def member(value: Column, name: str) -> Column:
+    """A member of an object, null if it has none of that name."""
+    return F.try_variant_get(value, f"$['{name}']", "variant")
+
+
+def members(value: Column) -> Column:
+    """Names of an object's members."""
+    return F.coalesce(F.json_object_keys(F.to_json(value)), F.array().cast("array<string>"))
+
+
+def breaks(value: Column, rule: dict) -> Column:
+    """Whether a value breaks its schema, nested values included; null if there is no value.
+
+    Knows ``type``, ``enum``, ``properties``, ``required``, ``additionalProperties: false`` and ``items``.
+    """
+    wrong = F.lit(False)
+    if "type" in rule:
         wrong = ~F.schema_of_variant(value).rlike(f"^({TYPES[rule['type']]})$")
-        found.append(F.when(F.coalesce(wrong, F.lit(name in required)), F.lit(name)))
-    return F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
+    if "enum" in rule:
+        wrong = wrong | ~F.to_json(value).isin([json.dumps(v, ensure_ascii=False, separators=(",", ":")) for v in rule["enum"]])
+    for name, inner in rule.get("properties", {}).items():
+        wrong = wrong | F.coalesce(breaks(member(value, name), inner), F.lit(name in rule.get("required", ())))
+    if rule.get("additionalProperties") is False:
+        wrong = wrong | (F.size(F.array_except(members(value), F.array(*map(F.lit, rule["properties"])))) > 0)
+    if "items" in rule:
+        wrong = wrong | F.coalesce(F.exists(F.try_variant_get(value, "$", "array<variant>"), lambda item: breaks(item, rule["items"])), F.lit(False))
+    return F.when(value.isNotNull(), wrong)
+
+
+def schema_errors(arguments: Column, schema: dict) -> Column:
+    """Names of the arguments that are missing, break their rule or, where the schema forbids others, are unknown."""
+    known, required = schema["properties"], schema.get("required", ())
+    found = [F.when(F.coalesce(breaks(member(arguments, name), rule), F.lit(name in required)), F.lit(name)) for name, rule in sorted(known.items())]
+    errors = F.array_compact(F.array(F.lit(None).cast("string"), *found))
+    if schema.get("additionalProperties") is False:
+        errors = F.concat(errors, F.array_sort(F.array_except(members(arguments), F.array(*map(F.lit, known)))))
+    return errors
 
 
 def linked_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per call: its conversation, identifier, place, tool, arguments, result and errors.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Messages that are not
-    of the two forms, null ones included, hold no call.  If an identifier occurs more
-    than once in a conversation, its first call and its first result count.  A call
-    without a result has null ``result`` and ``result_turn``.
+    of the two forms, null ones and those without a conversation hold no call.  An identifier may
+    occur again in its conversation: a result belongs to the latest earlier call with its
+    identifier, and a call keeps its first result.  A call without a result has null ``result`` and
+    ``result_turn``.  Repeated rows count once.
     """
     said = messages.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL")
     calls = (
         said.where((F.col("role") == "assistant") & F.col("text").contains('"tool_calls"') & F.try_parse_json("text").isNotNull())
         .select("conv_id", "turn", F.posexplode(F.from_json("text", CALLS)["tool_calls"]).alias("place", "call"))
         .where("call.id IS NOT NULL")
-        .select("conv_id", F.col("call.id").alias("call_id"), F.struct("turn", "place", F.col("call.name").alias("name"), F.to_json("call.arguments").alias("arguments")).alias("call"))
-        .groupBy("conv_id", "call_id")
-        .agg(F.min("call").alias("call"))
-        .select("conv_id", "call_id", "call.*")
+        .select("conv_id", F.col("call.id").alias("call_id"), "turn", "place", F.col("call.name").alias("name"), F.to_json("call.arguments").alias("arguments"))
+        .distinct()
     )
     results = (
         said.where((F.col("role") == "tool") & F.col("text").contains('"tool_call_id"') & F.try_parse_json("text").isNotNull())
         .select("conv_id", "turn", F.from_json("text", RESULT).alias("result"))
-        .select("conv_id", F.col("result.tool_call_id").alias("call_id"), F.struct(F.col("turn").alias("result_turn"), F.to_json("result.content").alias("result")).alias("answer"))
-        .groupBy("conv_id", "call_id")
-        .agg(F.min("answer").alias("answer"))
-        .select("conv_id", "call_id", "answer.*")
+        .select("conv_id", F.col("result.tool_call_id").alias("call_id"), "turn", F.to_json("result.content").alias("result"))
     )
+    # A call's first result stands between it and the next turn that calls with the same identifier.
+    events = calls.withColumn("is_call", F.lit(1)).unionByName(results.withColumn("is_call", F.lit(0)), allowMissingColumns=True)
+    later = Window.partitionBy("conv_id", "call_id").orderBy(F.col("turn").desc(), F.col("is_call"), F.col("result").desc(), F.col("place").desc())
+    answer = F.when(F.col("is_call") == 0, F.struct(F.col("turn").alias("result_turn"), "result"))
+    events = events.withColumn("event", F.coalesce(answer, F.struct(F.lit(None).cast("int").alias("result_turn"), F.lit(None).cast("string").alias("result"))))
+    linked = events.withColumn("next", F.lag("event").over(later)).where("is_call = 1")
+    linked = linked.select("conv_id", "call_id", "turn", "place", "name", "arguments", "next.result_turn", "next.result")
     arguments = F.try_parse_json("arguments")
     errors = F.array(F.lit("unknown tool"))
     for name, schema in schemas.items():
         errors = F.when(F.col("name") == name, schema_errors(arguments, schema)).otherwise(errors)
-    return calls.join(results, ["conv_id", "call_id"], "left").withColumn("errors", errors)
+    return linked.withColumn("errors", errors)
 
 
 def ordered_calls(spark: SparkSession, calls: DataFrame) -> DataFrame:
     """Add ``level``, such that sorting by ``level``, ``turn``, ``place`` puts each call after those it uses.
 
-    An argument uses call ``x`` by holding the text ``${x}``; names of calls that
+    An argument uses call ``x`` by holding the text ``${x}``: the latest earlier call of that
+    identifier or, if there is none, the first later one.  Names of calls that
     do not exist are ignored.  Where all calls use earlier ones, as in a transcript
     kept in order, every level is 0 and no further round is needed.  Otherwise a call
     that uses a later one rises a level above it, which its own users follow in
     rounds of joins.  Calls in a cycle, and calls that use them, get a null level.
     """
-    calls = stored(spark, calls, "calls")
-    place = F.struct("turn", "place")
-    uses = calls.select("conv_id", "call_id", place.alias("at"), F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("used"))
-    uses = uses.join(calls.select("conv_id", F.col("call_id").alias("used"), place.alias("used_at")), ["conv_id", "used"])
-    uses = stored(spark, uses.select("conv_id", "call_id", "used", (F.col("used_at") >= F.col("at")).cast("int").alias("late")), "uses")
+    at = F.struct("turn", "place", "call_id", F.xxhash64("name", "arguments").alias("content"))
+    calls = stored(spark, calls.withColumn("at", at), "calls")
+    names = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("name")
+    uses = calls.select("conv_id", "at", names).withColumn("target", F.lit(None).cast(calls.schema["at"].dataType))
+    targets = calls.select("conv_id", "at", F.col("call_id").alias("name"), F.col("at").alias("target"))
+    of_name = Window.partitionBy("conv_id", "name").orderBy("at", F.col("target").isNotNull())
+    earlier = F.last("target", ignorenulls=True).over(of_name.rowsBetween(Window.unboundedPreceding, -1))
+    # The first later call is the last one met when the same rows are read backwards.
+    backwards = Window.partitionBy("conv_id", "name").orderBy(F.col("at").desc(), F.col("target").isNull())
+    later = F.last("target", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    used = F.coalesce("earlier", "later")
+    uses = uses.union(targets).withColumns({"earlier": earlier, "later": later}).where("target IS NULL")
+    uses = uses.select("conv_id", "at", used.alias("used"), (used >= F.col("at")).cast("int").alias("late")).where("used IS NOT NULL")
+    uses = stored(spark, uses, "uses")
     # A path without a cycle rises once for each late use at most.
     most = stored(spark, uses.groupBy("conv_id").agg(F.sum("late").alias("most")).where("most > 0"), "most")
-    raised = risen = stored(spark, uses.where("late = 1").select("conv_id", "call_id", F.lit(1).cast("long").alias("level")).distinct(), "raised")
+    raised = risen = stored(spark, uses.where("late = 1").select("conv_id", "at", F.lit(1).cast("long").alias("level")).distinct(), "raised")
     while not risen.isEmpty():
-        above = uses.join(risen.withColumnRenamed("call_id", "used"), ["conv_id", "used"]).join(most, "conv_id")
-        above = above.groupBy("conv_id", "call_id").agg(F.max(F.least(F.col("level") + F.col("late"), F.col("most") + 1)).alias("level"))
+        above = uses.join(risen.withColumnRenamed("at", "used"), ["conv_id", "used"]).join(most, "conv_id")
+        above = above.groupBy("conv_id", "at").agg(F.max(F.least(F.col("level") + F.col("late"), F.col("most") + 1)).alias("level"))
         before = raised.withColumnRenamed("level", "before")
-        risen = above.join(before, ["conv_id", "call_id"], "left").where("before IS NULL OR level > before").drop("before")
+        risen = above.join(before, ["conv_id", "at"], "left").where("before IS NULL OR level > before").drop("before")
         risen = stored(spark, risen.where("level > 0"), "risen")
-        raised = stored(spark, raised.union(risen).groupBy("conv_id", "call_id").agg(F.max("level").alias("level")), "raised")
+        raised = stored(spark, raised.union(risen).groupBy("conv_id", "at").agg(F.max("level").alias("level")), "raised")
     level = F.when(F.col("level") > F.col("most"), None).otherwise(F.coalesce("level", F.lit(0)))
-    return calls.join(raised, ["conv_id", "call_id"], "left").join(most, "conv_id", "left").withColumn("level", level).drop("most")
+    return calls.join(raised, ["conv_id", "at"], "left").join(most, "conv_id", "left").withColumn("level", level).drop("most", "at")
 
 
 def canonical_calls(spark: SparkSession, messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
