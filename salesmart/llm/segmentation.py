@@ -11,7 +11,7 @@ value at once, so only paths that are returned are ever spelled out.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import chain
@@ -29,7 +29,7 @@ from salesmart.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
-BATCH_CHARS = 800_000
+BATCH_CHARS = 600_000
 SPACE = "▁"
 WIDTH = 16  # characters of the longest piece, a multiple of 8
 LEAST_CHANCE = 2e-6
@@ -66,10 +66,11 @@ class Vocabulary:
 class Lattice:
     """Piece lattices of a set of words; a node is a character position in their joined text.
 
-    A piece of length ``n`` from a node has the number ``node * WIDTH + n - 1``.
+    A piece of length ``n`` from a node has the number ``node * WIDTH + n - 1``.  Pieces with a
+    chance below ``least`` at their place are left out.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words: list[str]):
+    def __init__(self, vocabulary: Vocabulary, words: list[str], least: float = LEAST_CHANCE):
         text = "".join([SPACE + word for word in words])
         self.codes = codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
@@ -92,23 +93,24 @@ class Lattice:
         sizes = 1 + (codes > 0x7F).astype(int) + (codes > 0x7FF) + (codes > 0xFFFF)
         single = np.where(ids[:, 0] < 0, sizes * vocabulary.rarest, vocabulary.weights[ids[:, 0]])
         # Log-sum of all ways from a node to the end of its word, from the end backwards.
-        chances = np.zeros(ids.shape, np.float32)
-        self.cumulated = np.ones(ids.shape, np.float32)
-        rest = np.zeros(len(codes) + 1, np.float32)
+        kind = np.float32 if least else np.float64
+        chances, ones = np.zeros(ids.shape, kind), _ONES.astype(kind)
+        self.cumulated = np.ones(ids.shape, kind)
+        rest = np.zeros(len(codes) + 1, kind)
         by_left = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[by_left], np.arange(1, int(left.max()) + 2))
         for distance, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), 1):
             nodes, width = by_left[low:high], min(distance, WIDTH)
-            ways = vocabulary.weights[ids[nodes, :width]]
+            ways = vocabulary.weights[ids[nodes, :width]].astype(kind, copy=False)
             ways[:, 0] = single[nodes]
             for i in range(min(width, distance - 1)):
                 ways[:, i] += rest[nodes + i + 1]
             top = ways.max(axis=1)
             ways = np.exp(ways - top[:, None])
-            total = ways @ _ONES[:width]
+            total = ways @ ones[:width]
             rest[nodes] = top + np.log(total)
-            ways[ways < LEAST_CHANCE * total[:, None]] = 0
-            ways /= (ways @ _ONES[:width])[:, None]
+            ways[ways < least * total[:, None]] = 0
+            ways /= (ways @ ones[:width])[:, None]
             chances[nodes, :width] = ways
             self.cumulated[nodes, :width] = np.cumsum(ways, axis=1)
         self.ids, self.chances = ids.ravel(), chances.ravel()
@@ -253,32 +255,45 @@ def vocabulary(folder: str) -> Vocabulary:
     return Vocabulary(folder)
 
 
-def segment_texts(pieces: Vocabulary, keys: list[int], texts: list[str], samples: int) -> Iterator[tuple[int, int, float, float, bytes]]:
-    """For each text its samples: text number, sample number, log-probability, log inclusion probability, ids."""
+def segment_texts(
+    pieces: Vocabulary, keys: list[int], texts: list[str], samples: int, least: float = LEAST_CHANCE
+) -> Iterator[tuple[int, int, float, float, bytes]]:
+    """For each text its samples: text number, sample number, log-probability, log inclusion probability, ids.
+
+    A text with fewer likely segmentations than ``samples`` is searched again among all it has.
+    """
     split = [text.split(" ") if text else [] for text in texts]
     place = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-    some = [number for number, words in enumerate(split) if words]
+    some, few = [number for number, words in enumerate(split) if words], []
     yield from ((number, 0, 0.0, 0.0, b"") for number, words in enumerate(split) if not words)
     if some:
-        lattice = Lattice(pieces, list(place))
+        lattice = Lattice(pieces, list(place), least)
         at = [np.fromiter(map(place.__getitem__, split[number]), np.int64, len(split[number])) for number in some]
         for number, search in zip(some, sample_paths(lattice, at, [keys[number] for number in some], samples), strict=True):
+            if least and len(search.paths) < samples:
+                few.append(number)
+                continue
             for sample, (path, chance, included) in enumerate(search.samples()):
                 yield number, sample, chance, included, piece_ids(pieces, lattice, path).tobytes()
+    if few:
+        again = segment_texts(pieces, [keys[number] for number in few], [texts[number] for number in few], samples, 0)
+        yield from ((few[number], *sample) for number, *sample in again)
 
 
 def encode_samples(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", samples: int = SAMPLES, tokenizers: str | None = None
+    docs: DataFrame, key: str = "doc_id", text: str = "text", samples: int = SAMPLES, tokenizers: str | None = None, decode: bool = False
 ) -> DataFrame:
     """Distinct sampled encodings of every text.
 
     Returns a row per text and sample: the key, ``sample`` from 0 in falling order of
     perturbed value, ``log_prob``, ``log_inclusion`` (of the chance that a draw of this
     size holds the sample) and ``ids`` as little-endian unsigned 32-bit integers.  Texts
-    with fewer segmentations than ``samples`` return all they have; a piece with a
-    chance below about two in a million at its place is never drawn.  The key seeds
+    with fewer segmentations than ``samples`` return all they have, except those of a chance that
+    double precision can't tell from none; where there are enough others, a piece with a chance
+    below about two in a million at its place is never drawn.  The key seeds
     the draw, so equal rows get equal samples.  Null texts count as empty, and an
-    empty text has one encoding without ids.
+    empty text has one encoding without ids.  With ``decode``, the column ``decoded`` holds the
+    text that the ids decode to, without a second pass through Python.
     """
     folder = tokenizers or tokenizer_dir()
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -293,35 +308,41 @@ def encode_samples(
                 part = batch.slice(low, high - low)
                 found = list(segment_texts(vocabulary(folder), part["seed"].to_pylist(), part["text"].to_pylist(), samples))
                 number, sample, chance, included, ids = zip(*found, strict=True)
-                yield pa.record_batch(
-                    {
-                        "key": part["key"].take(pa.array(number)),
-                        "sample": pa.array(sample, pa.int32()),
-                        "log_prob": pa.array(chance, pa.float64()),
-                        "log_inclusion": pa.array(included, pa.float64()),
-                        "ids": pa.array(ids, pa.binary()),
-                    }
-                )
-
-    out = f"key {kind}, sample int, log_prob double, log_inclusion double, ids binary"
+                columns = {
+                    "key": part["key"].take(pa.array(number)),
+                    "sample": pa.array(sample, pa.int32()),
+                    "log_prob": pa.array(chance, pa.float64()),
+                    "log_inclusion": pa.array(included, pa.float64()),
+                    "ids": pa.array(ids, pa.binary()),
+                }
+                if decode:
+                    columns["decoded"] = decode_ids(folder, ids)
+                yield pa.record_batch(columns)
+
+    out = f"key {kind}, sample int, log_prob double, log_inclusion double, ids binary{', decoded string' if decode else ''}"
     return rows.mapInArrow(encode, out).withColumnRenamed("key", key)
 
 
+def decode_ids(folder: str, encodings: Iterable[bytes]) -> pa.Array:
+    """The text of each encoding."""
+    lists = (np.frombuffer(ids, "<u4").tolist() for ids in encodings)
+    return pa.array([model(folder).decode(ids) if ids else "" for ids in lists], pa.string())
+
+
 def decoded(ids: str = "ids", tokenizers: str | None = None):
     """Text of a column of encodings."""
     folder = tokenizers or tokenizer_dir()
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        lists = [np.frombuffer(i, "<u4").tolist() for i in column.to_pylist()]
-        return pa.array([model(folder).decode(i) if i else "" for i in lists], pa.string())
+        return decode_ids(folder, column.to_pylist())
 
     return decode(F.col(ids))
 
 
 def sampled_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampled encodings of every row of ``documents``, with digests of the ids and of the text they decode to."""
-    found = encode_samples(read_table(spark, tables_dir, "documents"))
+    found = encode_samples(read_table(spark, tables_dir, "documents"), decode=True)
     return found.select(
         "doc_id",
         "sample",
@@ -329,5 +350,5 @@ def sampled_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "log_inclusion",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
-        F.md5(decoded()).alias("text_md5"),
+        F.md5("decoded").alias("text_md5"),
     )

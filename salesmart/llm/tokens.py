@@ -12,6 +12,7 @@ import tiktoken
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BYTE_BPE = "byte_bpe_50k.tiktoken"
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 
 _TWO_SPACES = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -57,7 +58,9 @@ class Tokenizer:
         self._words = _Words(self._encode, cached_words)
 
     def ids(self, text: str) -> bytes:
-        """The text's token ids as little-endian unsigned 32-bit integers."""
+        """The text's token ids as little-endian unsigned 32-bit integers; a written end-of-text token has its own id."""
+        if END_OF_TEXT in text:
+            return np.array(END_OF_TEXT_ID, "<u4").tobytes().join(map(self.ids, text.split(END_OF_TEXT)))
         if not text:
             return b""
         words = _LONE_SPACE.split(text) if _TWO_SPACES.search(text) else text.split(" ")
