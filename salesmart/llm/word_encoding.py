@@ -30,8 +30,8 @@ from salesmart.runtime import stored, work_path
 from salesmart.sources.tables import read_table
 
 WORD_BPE = "word_bpe_49k.json"
-# A word is frequent from this share of all words on, so the lexicon holds at most 200,000.
-FREQUENT_SHARE = 1 / 200_000
+# A word is frequent from this share of all words on, so the lexicon holds at most a million.
+FREQUENT_SHARE = 1 / 1_000_000
 BATCH_BYTES = 6_000_000
 # How the vocabulary's file splits words, for lower-case texts of printable ASCII characters only.
 PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
