@@ -2,9 +2,10 @@
 
 Vectors that may match (same label) are dealt into shards of bounded size and each
 shard gets a hierarchical small-world graph.  Every vector then queries every shard
-of its label.  A part of the queries is also answered by brute force; until the
-graph finds enough of their true neighbours, the search beam is widened.  Links are
-verified in double precision, and linked vectors are joined into components.
+of its label, so each pair of shards is searched from both ends.  The nearest
+neighbours of a sample of the queries are also found by brute force; until the graph
+finds enough of them, the search beam is widened.  Links are verified in double
+precision, and linked vectors are joined into components.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ SHARD_ROWS = 4096
 LINKS = 12
 BEAM = 32
 AUDITED = 64
-AUDITED_MATCHES = 100
-LEAST_RECALL = 0.99
+AUDITED_NEIGHBOURS = 10
+LEAST_RECALL = 0.9
 BLOCK = 512
 
 
@@ -44,6 +45,18 @@ class SmallWorld:
         self.layers = [
             self._layer(int((levels >= level).sum()), beam) for level in range(min(int(levels[0]), 4) if n else 0, -1, -1)
         ]
+        self.stray = self._stray()
+
+    def _stray(self) -> np.ndarray:
+        """Rows that no path from the entry point reaches, such as close groups that link only to each other."""
+        near, reached = self.layers[-1], np.zeros(len(self.vectors) + 1, bool)  # the last place takes the padding
+        reached[-1:] = True
+        new = np.arange(min(1, len(near)))
+        while len(new):
+            reached[new] = True
+            new = np.unique(near[new])
+            new = new[~reached[new]]
+        return np.flatnonzero(~reached)
 
     def _layer(self, size: int, beam: int) -> np.ndarray:
         """Link rows in blocks: each to the nearest rows found by a search among those before it and in its block."""
@@ -107,48 +120,56 @@ class SmallWorld:
         entry = np.zeros((len(queries), 1), np.int32)
         for near in self.layers[:-1]:
             entry = self._search(near, queries, entry, 4)[0][:, :1]
+        entry = np.where(entry > 0, np.hstack([entry, np.zeros_like(entry)]), np.array([0, -1], np.int32))
         rows, close = self._search(self.layers[-1], queries, entry, beam)
         return np.where(rows >= 0, self.order[rows], -1), close
 
     def matches(self, queries: np.ndarray, least: float, beam: int = BEAM, own: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, row) whose cosine may reach ``least``.
 
-        The beam doubles until the search finds LEAST_RECALL of what brute force finds
-        for a sample of the queries.  The sample grows until it has AUDITED_MATCHES
-        matches; where all queries have fewer, brute force has answered them all.  A query
-        whose whole beam matches has more matches than the beam holds and is answered by
-        a scan of the shard.  With ``own``, the queries are the shard's rows, and that each
-        matches itself does not count.
+        The beam doubles until the search finds LEAST_RECALL of the nearest neighbours
+        of a sample of the queries; a beam that would hold the whole shard is a scan
+        of it.  A query whose whole beam matches has more matches than the beam holds
+        and is answered by a scan too, and rows that the graph does not reach are
+        compared with all queries.  With ``own``, the queries are the shard's rows, and
+        that each matches itself does not count.
         """
-        def scan(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            parts = [np.nonzero(queries[some[i : i + BLOCK]] @ self.vectors.T >= least) for i in range(0, len(some), BLOCK)]
-            at = [some[i * BLOCK + part[0]] for i, part in enumerate(parts)]
-            at = np.concatenate([*at, []]).astype(int)
-            row = self.order[np.concatenate([*(part[1] for part in parts), []]).astype(int)]
-            return (at[at != row], row[at != row]) if own else (at, row)
-
-        # An odd step, coprime to a power of two, spreads any first part of the order over the queries.
-        order = np.argsort(np.arange(len(queries), dtype=np.uint32) * np.uint32(0x9E3779B1), kind="stable")
-        exact, size = scan(order[:AUDITED]), AUDITED
-        while len(exact[0]) < AUDITED_MATCHES and size < len(queries):
-            more = scan(order[size : 2 * size])
-            exact, size = (np.concatenate([exact[0], more[0]]), np.concatenate([exact[1], more[1]])), 2 * size
-        if size >= len(queries):
-            return exact
-        truth = set(zip(*map(np.ndarray.tolist, exact), strict=True))
-        while True:
+        def scan(some: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            parts = [np.nonzero(queries[some[i : i + BLOCK]] @ self.vectors[rows].T >= least) for i in range(0, len(some), BLOCK)]
+            at = np.concatenate([*(some[i * BLOCK + part[0]] for i, part in enumerate(parts)), []]).astype(int)
+            return at, self.order[rows[np.concatenate([*(part[1] for part in parts), []]).astype(int)]]
+
+        everyone, shard = np.arange(len(queries)), np.arange(len(self.vectors))
+        beam = self.audited_beam(queries, beam, own)
+        if beam >= len(shard):
+            found = [scan(everyone, shard)]
+        else:
             rows, close = self.nearest(queries, beam)
             hit = close >= least
             crowded = np.flatnonzero(hit[:, -1])
             hit[crowded] = False
             query, place = np.nonzero(hit)
-            found = (query, rows[query, place])
-            known = set(zip(*map(np.ndarray.tolist, found), strict=True))
-            missed = sum(pair not in known and pair[0] not in crowded for pair in truth)
-            if missed <= (1 - LEAST_RECALL) * len(truth) or beam >= len(self.vectors):
-                more = scan(crowded)
-                return np.concatenate([found[0], more[0]]), np.concatenate([found[1], more[1]])
+            found = [(query, rows[query, place]), scan(crowded, shard), scan(np.setdiff1d(everyone, crowded), self.stray)]
+        query, row = (np.concatenate(part) for part in zip(*found, strict=True))
+        return (query[query != row], row[query != row]) if own else (query, row)
+
+    def audited_beam(self, queries: np.ndarray, beam: int = BEAM, own: bool = False) -> int:
+        """The smallest doubling of ``beam`` that finds LEAST_RECALL of the sample's AUDITED_NEIGHBOURS nearest rows."""
+        sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int)) if len(queries) else np.arange(0)
+        exact = queries[sample] @ self.vectors.T
+        if own:
+            exact[self.order == sample[:, None]] = -2
+        count = min(AUDITED_NEIGHBOURS, len(self.vectors) - own)
+        if count < 1 or not len(sample):
+            return len(self.vectors)
+        farthest = np.partition(exact, -count, axis=1)[:, -count, None] - 1e-6
+        while beam < len(self.vectors):
+            rows, close = self.nearest(queries[sample], beam)
+            found = (close >= farthest) & ~((rows == sample[:, None]) & own)
+            if np.minimum(found.sum(axis=1), count).mean() >= LEAST_RECALL * count:
+                break
             beam *= 2
+        return beam
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -177,7 +198,9 @@ def shard_links(one: dict, two: dict | None, least: float) -> tuple[np.ndarray,
     query, row = other["graph"].matches(one["units"].astype(np.float32), least - 1e-4, own=two is None)
     if two is None:  # a pair may be found from either end
         query, row = np.unique(np.sort(np.stack([query, row]), axis=0), axis=1)
-        query, row = query[query < row], row[query < row]
+    else:
+        back, start = one["graph"].matches(two["units"].astype(np.float32), least - 1e-4)
+        query, row = np.unique(np.hstack([np.stack([query, row]), np.stack([start, back])]), axis=1)
     sure = np.concatenate([[], *(
         (one["units"][query[i : i + 65536]] * other["units"][row[i : i + 65536]]).sum(axis=1) >= least for i in range(0, len(query), 65536)
     )]).astype(bool)
