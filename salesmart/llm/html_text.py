@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.runtime import stored
 from salesmart.sources.tables import read_table
 
 ROLE_WEIGHT = 0.6
 LEAST_IMPORTANCE = 0.5
+HOST_PARTS = 64
 # Roles of a part of the main text that says nothing itself, and of one whose names may mean either.
 INHERITED, DOUBTFUL = 2 / 3, 0.3
 
@@ -222,18 +224,24 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     """Add ``text``, the main text of each page, and ``n_chars``, its length; ``html`` is dropped.
 
     A null page counts as empty and gives an empty text.  Pages without a URL, or
-    with one that has no host, form one site.  Repeated rows each get a result.
+    with one that has no host, form one site.  Repeated rows each get a result.  Other
+    columns stay, whatever their names; those named ``text`` or ``n_chars`` are replaced.
     """
+    others = [F.col(f"`{name}`") for name in pages.columns if name not in (html, "text", "n_chars")]
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    sited = pages.withColumns({"host": host, "html": F.coalesce(F.col(html), F.lit(""))})
+    sited = pages.select(F.struct(*others).alias("page"), host.alias("host"), F.coalesce(F.col(html), F.lit("")).alias("html"))
 
     @F.arrow_udf("string")
     def text(html: pa.Array, cut: pa.Array) -> pa.Array:
         return pa.array([main_text(h, set(c or ())) for h, c in zip(html.to_pylist(), cut.to_pylist(), strict=True)], pa.string())
 
-    cut = unimportant_styles(sited)
-    found = sited.join(cut, "host", "left").withColumn("text", text("html", "cut"))
-    return found.drop("host", "html", "cut").withColumn("n_chars", F.length("text").cast("long"))
+    # Spark knows the stored table's size and sends it to all tasks if it is small. If it is not, each host's
+    # pages are dealt over many tasks.
+    cut = stored(pages.sparkSession, unimportant_styles(sited), "styles")
+    cut = cut.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    dealt = sited.withColumn("part", F.pmod(F.xxhash64("html"), F.lit(HOST_PARTS)).cast("int"))
+    found = dealt.join(cut, ["host", "part"], "left").select("page", text("html", "cut").alias("text"))
+    return found.select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def extracted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
