@@ -84,24 +84,30 @@ def following_keys(spark: SparkSession, keys: DataFrame) -> DataFrame:
     return linked.select(*keys.columns, F.coalesce("within", "next", "least").alias("following"))
 
 
-def compared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every row of ``documents``, of an edited text, and their likeness.
-
-    The edited text has its last quarter replaced by the start of the next document.
+def compare_with_next(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Fingerprint of every document and of an edited text, and its likeness to that text and to the next document.
+
+    The edited text has its last quarter replaced by the start of the next document,
+    by ascending key; the first follows the last.  A null text counts as empty and a
+    null key comes first.  Texts that share a key follow each other in the order of
+    their hashes.  Repeated rows count as one document, and each gets its result.
+    Other columns are ignored.
     """
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lengths = docs.select(F.col("doc_id").alias("key"), F.length("text").cast("long").alias("n_chars"))
+    docs = docs.select(F.col(key).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    docs = docs.withColumn("place", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    lengths = docs.select(F.col("place").alias("key"), F.length("text").cast("long").alias("n_chars")).distinct()
     links = stored(spark, following_keys(spark, lengths), "following")
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     # What each document needs of the next one: its first characters and its sketch.
     starts = (
-        docs.join(links, docs["doc_id"] == links["following"])
+        docs.join(links, docs["place"] == links["following"])
+        .dropDuplicates(["key"])
         .select("key", F.substring("text", F.lit(1), quarter).alias("start"), word_hashes(F.col("text")).alias("words"))
         .select("key", "start", sketch(F.col("words")).alias("next_sketch"))
     )
     n_chars = F.length("text")
     kept = F.substring("text", F.lit(1), n_chars - F.floor(n_chars / 4).cast("int"))
-    edited = docs.join(starts, docs["doc_id"] == starts["key"]).select(
+    edited = docs.join(starts, docs["place"] == starts["key"]).select(
         "doc_id", "text", F.concat(kept, "start").alias("edited"), "next_sketch"
     )
     hashed = edited.select(
@@ -117,7 +123,7 @@ def compared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         sketch(F.col("words")).alias("own"), sketch(F.col("edited_words")).alias("changed"),
     )
     return sketches.select(
-        "doc_id",
+        F.col("doc_id").alias(key),
         "n_chars",
         "edited_sha256",
         F.sha2(F.col("own").cast("string"), 256).alias("fingerprint"),
@@ -125,3 +131,8 @@ def compared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
         resemblance(F.col("own"), F.col("next_sketch")).alias("near_next"),
     )
+
+
+def compared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every row of ``documents``, of an edited text, and their likeness."""
+    return compare_with_next(spark, read_table(spark, tables_dir, "documents"))
