@@ -115,17 +115,23 @@ def scanned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mask_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The same documents with their secrets masked and ``n_chars`` counted anew where that happened."""
+    """The same documents with the secrets in ``text`` masked, and ``n_chars``, if they have it, counted anew there.
+
+    Null texts stay null, repeated rows stay repeated and all other columns are kept.
+    """
     folder = tokenizers or tokenizer_dir()
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, lengths = batch["text"].to_pylist(), batch["n_chars"].to_pylist()
+            texts = batch["text"].to_pylist()
+            lengths = batch["n_chars"].to_pylist() if "n_chars" in batch.schema.names else [None] * len(texts)
             for i, text in enumerate(texts):
                 if text and (masked := mask_secrets(text, folder)) != text:
                     texts[i], lengths[i] = masked, len(masked)
             for name, values in (("text", texts), ("n_chars", lengths)):
                 place = batch.schema.get_field_index(name)
+                if place < 0:
+                    continue
                 field = batch.schema.field(place)
                 batch = batch.set_column(place, field, pa.array(values, field.type))
             yield batch

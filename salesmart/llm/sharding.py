@@ -82,9 +82,17 @@ def shard_documents(
 
 
 def write_shards(docs: DataFrame, shards: DataFrame, path: str, key: str = "doc_id") -> None:
-    """Write each shard's documents as one file in a folder named for the shard."""
-    placed = docs.join(shards.select(key, F.concat(F.lit("s"), "shard").alias("shard")).distinct(), key)
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write each shard's documents as one file in a folder named for the shard.
+
+    Rows without a key are written too, and repeated rows as often as they occur.  The
+    folders start with ``shard=``, or ``shard_=`` if the documents have such a column.
+    """
+    folder = "shard"
+    while folder in docs.columns:
+        folder += "_"
+    places = shards.select(F.col(key).alias("placed key"), F.concat(F.lit("s"), "shard").alias(folder)).distinct()
+    placed = docs.join(places, docs[key].eqNullSafe(places["placed key"])).drop("placed key")
+    placed.repartition(folder).write.partitionBy(folder).parquet(path)
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
