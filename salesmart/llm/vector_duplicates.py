@@ -22,9 +22,12 @@ from salesmart.runtime import stored
 from salesmart.sources.tables import read_table
 
 COSINE = 0.98
-SHARD_ROWS = 4096
+# Numbers a shard holds at most, 16384 vectors of 64. Each vector queries every shard, so large shards save searches.
+SHARD_NUMBERS = 1 << 20
 LINKS = 12
-BEAM = 32
+LINKING_BEAM = 32
+BEAM = 64
+EXPANDED = 4
 AUDITED = 64
 AUDITED_NEIGHBOURS = 10
 LEAST_RECALL = 0.9
@@ -34,7 +37,7 @@ BLOCK = 512
 class SmallWorld:
     """Hierarchical navigable small-world graph over unit vectors, searched for many queries at a time."""
 
-    def __init__(self, vectors: np.ndarray, links: int = LINKS, beam: int = BEAM, seed: int = 7):
+    def __init__(self, vectors: np.ndarray, links: int = LINKS, beam: int = LINKING_BEAM, seed: int = 7):
         self.vectors, self.links = vectors, links
         n = len(vectors)
         levels = (-np.log(np.random.default_rng(seed).uniform(size=n, low=1e-12)) / np.log(links)).astype(int)
@@ -98,14 +101,18 @@ class SmallWorld:
         close[:, : first.shape[1]] = np.where(first >= 0, np.einsum("qkd,qd->qk", self.vectors[first], queries), -2)
         seen[at[:, None], first] = True
         open_ = rows >= 0
-        while open_.any():
-            best = np.where(open_, close, -3).argmax(axis=1)
-            active = np.flatnonzero(open_[at, best])
-            open_[active, best[active]] = False
-            new = near[rows[active, best[active]]]
+        while len(active := np.flatnonzero(open_.any(axis=1))):
+            next_ = np.argsort(~open_[active], axis=1, kind="stable")[:, :EXPANDED]  # the beam is in order, nearest first
+            spread = np.where(np.take_along_axis(open_[active], next_, 1), rows[active[:, None], next_], -1)
+            open_[active[:, None], next_] = False
+            new = np.where(spread[:, :, None] >= 0, near[spread], -1).reshape(len(active), -1)
+            new.sort(axis=1)
+            new[:, 1:][new[:, 1:] == new[:, :-1]] = -1
             fresh = (new >= 0) & ~seen[active[:, None], new]
             seen[active[:, None], new] = True
-            cosine = np.where(fresh, np.einsum("qkd,qd->qk", self.vectors[new], queries[active]), -2).astype(np.float32)
+            query, place = np.nonzero(fresh)
+            cosine = np.full(new.shape, -2, np.float32)
+            cosine[query, place] = np.einsum("id,id->i", self.vectors[new[query, place]], queries[active[query]])
             all_rows = np.hstack([rows[active], np.where(fresh, new, -1)])
             all_close = np.hstack([close[active], cosine])
             all_open = np.hstack([open_[active], fresh])
@@ -117,6 +124,10 @@ class SmallWorld:
 
     def nearest(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query up to ``beam`` rows of the original order and their cosines, nearest first."""
+        if len(queries) > BLOCK:  # a search notes for each query which rows it has seen
+            parts = [self.nearest(queries[i : i + BLOCK], beam) for i in range(0, len(queries), BLOCK)]
+            rows, close = (np.concatenate(part) for part in zip(*parts, strict=True))
+            return rows, close
         entry = np.zeros((len(queries), 1), np.int32)
         for near in self.layers[:-1]:
             entry = self._search(near, queries, entry, 4)[0][:, :1]
@@ -235,7 +246,7 @@ def linked_vectors(
         .withColumn("length", F.size("vector"))
     )
     nodes = stored(spark, nodes, "vectors")
-    shards = nodes.groupBy("label", "length").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    shards = nodes.groupBy("label", "length").agg(F.ceil(F.count("*") * F.col("length") / SHARD_NUMBERS).alias("shards"))
     dealt = nodes.join(shards, ["label", "length"]).withColumn("shard", F.pmod(F.xxhash64("node"), "shards"))
 
     def build(group: tuple, table: pa.Table) -> pa.Table:
