@@ -29,14 +29,13 @@ from salesmart.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
-BATCH_CHARS = 600_000
+BATCH_CHARS = 1_200_000
 SPACE = "▁"
 WIDTH = 16  # characters of the longest piece, a multiple of 8
 LEAST_CHANCE = 2e-6
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
-_ONES = np.ones(WIDTH, np.float32)
 
 
 class Vocabulary:
@@ -63,11 +62,34 @@ class Vocabulary:
             self.by_length.append((hashes[order], np.array([pieces.get(piece, -1) for piece in some], np.int32)[order]))
 
 
+def equal_endings(codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct word endings: the number of the one at each node, and the first node of each.
+
+    ``left`` counts the characters from a node to its word's end.
+    """
+    powers = np.full(len(codes), _MIX)
+    powers[0] = 1
+    powers = np.cumprod(powers)
+    inverse = np.full(len(codes), np.uint64(pow(int(_MIX), -1, 2**64)))
+    inverse[0] = 1
+    sums = np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * powers))
+    nodes = np.arange(len(codes))
+    hashes = (sums[nodes + left] - sums[nodes]) * np.cumprod(inverse)
+    number = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    first = np.empty(number.max() + 1, np.int64)
+    first[number[::-1]] = nodes[::-1]
+    # Equal hashes mean equal endings only if their first characters and what follows are equal too.
+    like, after = first[number], np.append(number, -1)
+    same = (codes == codes[like]) & (left == left[like]) & ((left == 1) | (after[nodes + 1] == after[like + 1]))
+    return (number, first) if same.all() else (nodes, nodes)
+
+
 class Lattice:
     """Piece lattices of a set of words; a node is a character position in their joined text.
 
     A piece of length ``n`` from a node has the number ``node * WIDTH + n - 1``.  Pieces with a
-    chance below ``least`` at their place are left out.
+    chance below ``least`` at their place are left out.  What lies ahead of a node depends on the
+    ending of its word alone, so each distinct ending is worked out once.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: list[str], least: float = LEAST_CHANCE):
@@ -79,41 +101,45 @@ class Lattice:
         self.is_start = np.zeros(len(codes), bool)
         self.is_start[self.starts] = True
         left = self.end - np.arange(len(codes))
-        ids = np.full((len(codes), WIDTH), -1, np.int32)
-        nodes, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        number, first = equal_endings(codes, left)
+        ids = np.full((len(first), WIDTH), -1, np.int32)
+        rows, hashes = np.arange(len(first)), np.zeros(len(first), np.uint64)
         for i, (known, pieces) in enumerate(vocabulary.by_length):
-            inside = left[nodes] > i
-            nodes = nodes[inside]
-            hashes = hashes[inside] * _MIX + codes[nodes + i]
+            inside = left[first[rows]] > i
+            rows = rows[inside]
+            hashes = hashes[inside] * _MIX + codes[first[rows] + i]
             at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             hit = known[at] == hashes
-            nodes, hashes = nodes[hit], hashes[hit]
-            ids[nodes, i] = pieces[at[hit]]
+            rows, hashes = rows[hit], hashes[hit]
+            ids[rows, i] = pieces[at[hit]]
         # A character without a piece is written as its bytes.
+        codes = codes[first]
         sizes = 1 + (codes > 0x7F).astype(int) + (codes > 0x7FF) + (codes > 0xFFFF)
         single = np.where(ids[:, 0] < 0, sizes * vocabulary.rarest, vocabulary.weights[ids[:, 0]])
         # Log-sum of all ways from a node to the end of its word, from the end backwards.
         kind = np.float32 if least else np.float64
-        chances, ones = np.zeros(ids.shape, kind), _ONES.astype(kind)
-        self.cumulated = np.ones(ids.shape, kind)
-        rest = np.zeros(len(codes) + 1, kind)
+        chances, cumulated = np.zeros(ids.shape, kind), np.ones(ids.shape, kind)
+        rest = np.zeros(len(first), kind)
+        left = left[first]
         by_left = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[by_left], np.arange(1, int(left.max()) + 2))
         for distance, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), 1):
-            nodes, width = by_left[low:high], min(distance, WIDTH)
-            ways = vocabulary.weights[ids[nodes, :width]].astype(kind, copy=False)
-            ways[:, 0] = single[nodes]
+            rows, width = by_left[low:high], min(distance, WIDTH)
+            known = ids[rows, :width].T
+            width = max(1, int(np.flatnonzero((known >= 0).any(axis=1)).max(initial=0)) + 1)
+            ways = vocabulary.weights[known[:width]].astype(kind, copy=False)  # a row for each length
+            ways[0] = single[rows]
             for i in range(min(width, distance - 1)):
-                ways[:, i] += rest[nodes + i + 1]
-            top = ways.max(axis=1)
-            ways = np.exp(ways - top[:, None])
-            total = ways @ ones[:width]
-            rest[nodes] = top + np.log(total)
-            ways[ways < least * total[:, None]] = 0
-            ways /= (ways @ ones[:width])[:, None]
-            chances[nodes, :width] = ways
-            self.cumulated[nodes, :width] = np.cumsum(ways, axis=1)
-        self.ids, self.chances = ids.ravel(), chances.ravel()
+                ways[i] += rest[number[first[rows] + i + 1]]
+            top = ways.max(axis=0)
+            ways = np.exp(ways - top)
+            total = ways.sum(axis=0)
+            rest[rows] = top + np.log(total)
+            ways[ways < least * total] = 0
+            ways /= ways.sum(axis=0)
+            chances[rows, :width] = ways.T
+            cumulated[rows, :width] = np.cumsum(ways, axis=0).T
+        self.ids, self.chances, self.cumulated = ids[number].ravel(), chances[number].ravel(), cumulated[number]
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sample a way from each node to its word's end: the pieces in text order, and where those of each node begin."""
