@@ -94,11 +94,12 @@ def compare_with_next(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     Other columns are ignored.
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    docs = docs.withColumn("place", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("place"), "text")
     lengths = docs.select(F.col("place").alias("key"), F.length("text").cast("long").alias("n_chars")).distinct()
     links = stored(spark, following_keys(spark, lengths), "following")
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     # What each document needs of the next one: its first characters and its sketch.
+    # Both joins take the same columns of the documents, so that Spark shuffles the texts once.
     starts = (
         docs.join(links, docs["place"] == links["following"])
         .select("key", F.substring("text", F.lit(1), quarter).alias("start"), word_hashes(F.col("text")).alias("words"))
@@ -108,7 +109,7 @@ def compare_with_next(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     n_chars = F.length("text")
     kept = F.substring("text", F.lit(1), n_chars - F.floor(n_chars / 4).cast("int"))
     edited = docs.join(starts, docs["place"] == starts["key"]).select(
-        "doc_id", "text", F.concat(kept, "start").alias("edited"), "next_sketch"
+        F.col("key.doc_id").alias("doc_id"), "text", F.concat(kept, "start").alias("edited"), "next_sketch"
     )
     hashed = edited.select(
         "doc_id",
