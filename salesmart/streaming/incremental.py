@@ -10,7 +10,8 @@ once, even when a run stops midway and is repeated:
 * fact ids continue after the largest committed id (gapless within a load);
 * only days and customer ids not already stored are added to the dimensions;
 * new files are found among the distinct file names first, so the landed
-  lines are filtered against a small (size-checked, broadcast) set of names.
+  lines are filtered against a small (size-checked, broadcast) set of names;
+* the new lines are read once, for numbering; dimensions and ledger come from the stored rows.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators.joins import mark_keys
 from ..operators.keys import number_rows
-from ..plans.star import FACT_COLUMNS, FACT_ORDER, dim_customer, dim_date, fact_projection
+from ..plans.star import FACT_COLUMNS, dim_customer, dim_date_from_fact, fact_projection
+from ..runtime import stored
 from ..schema import DIM_CUSTOMER, DIM_DATE, FACT_SALES
 
 LEDGER = StructType(
@@ -101,22 +103,23 @@ class IncrementalFactLoad:
         if ledger is not None:
             done = ledger.select("source_file")
             new_files = new_files.join(done, "source_file", "left_anti")
-        if not new_files.limit(1).collect():
+        new_files = stored(self.spark, new_files, "new-files")
+        if new_files.isEmpty():
             return None
         new_lines = mark_keys(landed_lines, new_files, "source_file", "__new").where("__new").drop("__new")
         load_id, attempt = last_load + 1, uuid.uuid4().hex
 
-        fact = number_rows(fact_projection(new_lines), FACT_ORDER, start=last_id + 1).select("id", *FACT_COLUMNS)
-        self._write(fact, "fact_sales", attempt)
-        stored = self._read("fact_sales", FACT_SALES).where(F.col("attempt") == attempt)
+        numbered = number_rows(fact_projection(new_lines, keep=("source_file",)), (), start=last_id + 1)
+        self._write(numbered.select("id", *FACT_COLUMNS), "fact_sales", attempt)
+        fact = self.spark.read.schema(FACT_SALES).parquet(f"{self._path('fact_sales')}/attempt={attempt}")
 
-        new_days = dim_date(new_lines)
+        new_days = dim_date_from_fact(fact)
         known_days = self._table("dim_date", DIM_DATE)
         if known_days is not None:
             new_days = new_days.join(known_days.select("date_key"), "date_key", "left_anti")
         self._write(new_days, "dim_date", attempt)
 
-        new_customers = dim_customer(new_lines)
+        new_customers = dim_customer(fact)
         known_customers = self._table("dim_customer", DIM_CUSTOMER)
         if known_customers is not None:
             k = known_customers.select(F.col("customer_id").alias("__known"))
@@ -125,8 +128,8 @@ class IncrementalFactLoad:
             )
         self._write(new_customers, "dim_customer", attempt)
 
-        max_id = stored.agg(F.max("id")).first()[0]
-        files = new_lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+        files = numbered.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+        max_id = fact.agg(F.max("id")).first()[0]
         ids = {"last_id": F.lit(max_id).cast("long"), "load_id": F.lit(load_id).cast("long")}
         self._write(files.withColumns(ids), "loaded_files", attempt)
         return load_id

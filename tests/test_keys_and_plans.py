@@ -156,6 +156,15 @@ def test_partitions_follow_the_size_of_the_input(spark, tmp_dir):
     assert counts[0] == 4 < counts[2] and counts[1] < counts[2]
 
 
+def test_a_join_does_not_multiply_the_partitions(spark, tmp_dir):
+    from salesmart.operators.keys import sized_partitions
+
+    spark.range(100_000).write.parquet(f"{tmp_dir}/rows")
+    rows = spark.read.parquet(f"{tmp_dir}/rows")
+    joined = rows.join(rows.where("id % 2 = 0").withColumn("even", F.lit(True)), "id", "left").where("even")
+    assert sized_partitions(joined, partition_bytes=100_000) <= 2 * sized_partitions(rows, partition_bytes=100_000)
+
+
 def test_sort_ascending_is_in_order(spark, sf001):
     from salesmart.jobs.operations import sort_ascending
 
