@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
@@ -18,10 +18,9 @@ PERIODS = {"month": ("year", "quarter", "month"), "quarter": ("year", "quarter")
 def cube(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, distinct customers, units and revenue per period and category, and per period over all categories.
 
-    The lines are read and summed once, per month, category and customer.  Those sums are
-    summed again for every level with the customer still apart, so a level's distinct customers are
-    the number of its groups: a customer who buys in several categories or months counts once
-    in each subtotal, and no row-level distinct is needed.
+    The lines are read and summed once, per month, category and customer.  Among a customer's sums, the first
+    of each cell is marked, for every level.  The marks add up to distinct customers, so the rest is
+    sums of sums: a customer who buys in several categories or months counts once in each subtotal.
     """
     day = cal.calendar_day("order_date")
     joined = with_revenue(lines).join(product_side(products, ("product_id", "category")), "product_id")
@@ -29,12 +28,23 @@ def cube(lines: DataFrame, products: DataFrame) -> DataFrame:
         cal.year(day).alias("year"), cal.quarter(day).alias("quarter"), cal.month(day).alias("month"), "category", "customer_id"
     ).agg(F.count("order_id").alias("orders"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
 
-    sets = [[*period, *category, "customer_id"] for period in PERIODS.values() for category in (("category",), ())]
-    sums = [F.sum(c).alias(c) for c in ("orders", "units", "revenue")]
-    apart = [F.grouping(c).alias(f"all_{c}") for c in ("year", "quarter", "month", "category")]
-    levels = finest.groupingSets(sets, "year", "quarter", "month", "category", "customer_id").agg(*sums, *apart)
-    keys = ("all_year", "all_quarter", "all_month", "all_category", "year", "quarter", "month", "category")
-    cells = levels.groupBy(*keys).agg(F.count("customer_id").alias("customers"), *sums)
+    levels = {(*period, *category): f"first_{name}{len(category)}" for name, period in PERIODS.items() for category in (("category",), ())}
+    months = ("year", "quarter", "month")
+    firsts = {}
+    for level, name in levels.items():
+        order = ("category", *months) if "category" in level else months
+        cell = F.struct(F.lit(1), *level)
+        before = F.lag(cell).over(Window.partitionBy("customer_id").orderBy(*order))
+        firsts[name] = (F.col("customer_id").isNotNull() & ~cell.eqNullSafe(before)).cast("long")
+    sums = [F.sum(c).alias(c) for c in ("orders", "units", "revenue", *firsts)]
+    monthly = finest.withColumns(firsts).groupBy(*months, "category").agg(*sums)
+
+    apart = [F.grouping(c).alias(f"all_{c}") for c in (*months, "category")]
+    cells = monthly.groupingSets([list(level) for level in levels], *months, "category").agg(*sums, *apart)
+    at = lambda level: F.concat(*[F.col(f"all_{c}").cast("string") for c in (*months, "category")]) == "".join(
+        "0" if c in level else "1" for c in (*months, "category")
+    )
+    customers = F.coalesce(*[F.when(at(level), F.col(name)) for level, name in levels.items()])
     period = F.when(F.col("all_month") == 0, "month").when(F.col("all_quarter") == 0, "quarter").when(F.col("all_year") == 0, "year")
     return cells.select(
         period.otherwise("all").alias("PeriodType"),
@@ -44,7 +54,7 @@ def cube(lines: DataFrame, products: DataFrame) -> DataFrame:
         (F.col("all_category") == 1).alias("AllCategories"),
         F.col("category").alias("Category"),
         F.col("orders").alias("Orders"),
-        F.col("customers").alias("UniqueCustomers"),
+        customers.alias("UniqueCustomers"),
         F.col("units").alias("Units"),
         money_out("revenue").alias("Revenue"),
     )

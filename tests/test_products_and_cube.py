@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from salesmart.jobs.cube import cube
+from salesmart.jobs.cube import cube, sales_cube
 from salesmart.jobs.products import bought_together, price_changes
 
 LINES = "order_id long, product_id string, customer_id string, order_date timestamp_ntz, quantity long, price double"
@@ -66,3 +66,9 @@ def test_cube_reads_the_lines_once(spark, sf001):
     lines, products = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("order_lines", "product_catalog"))
     plan = cube(lines, products)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 2  # the lines and the product list
+
+
+def test_cube_levels_are_made_without_single_customers(spark, sf001):
+    plan = sales_cube(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    expands = [line for line in plan.splitlines() if "Expand" in line]
+    assert expands and not any("customer_id" in line for line in expands)
