@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators.joins import mark_keys
 from ..operators.keys import number_rows
-from ..plans.star import FACT_COLUMNS, dim_customer, dim_date_from_fact, fact_projection
+from ..plans.star import FACT_COLUMNS, FACT_ORDER, dim_customer, dim_date_from_fact, fact_projection
 from ..runtime import stored
 from ..schema import DIM_CUSTOMER, DIM_DATE, FACT_SALES
 
@@ -109,7 +109,7 @@ class IncrementalFactLoad:
         new_lines = mark_keys(landed_lines, new_files, "source_file", "__new").where("__new").drop("__new")
         load_id, attempt = last_load + 1, uuid.uuid4().hex
 
-        numbered = number_rows(fact_projection(new_lines, keep=("source_file",)), (), start=last_id + 1)
+        numbered = number_rows(fact_projection(new_lines, keep=("source_file",)), FACT_ORDER, start=last_id + 1)
         self._write(numbered.select("id", *FACT_COLUMNS), "fact_sales", attempt)
         fact = self.spark.read.schema(FACT_SALES).parquet(f"{self._path('fact_sales')}/attempt={attempt}")
 
