@@ -19,8 +19,7 @@ LATE_AFTER_DAYS = 30
 def duplicate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines that landed more than once, identical in all eight columns.
 
-    A hash aggregation on the whole row with map-side partial counts: a large
-    group of copies collapses to one partial row per task before the shuffle.
+    Partial counts are made before the shuffle: a large group of copies collapses to one row per task.
     """
     return repeated_rows(tables.order_lines(spark, tables_dir), "Copies")
 

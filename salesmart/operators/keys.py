@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..runtime import stored
+from .joins import mark_keys
 
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -72,6 +73,12 @@ def repeated_keys(df: DataFrame, key: str, count_col: str = "Count") -> DataFram
 
 
 def repeated_rows(df: DataFrame, count_col: str = "Copies") -> DataFrame:
-    """Distinct rows that occur two or more times, nulls equal to nulls, with their copy count."""
+    """Distinct rows that occur two or more times, nulls equal to nulls, with their copy count.
+
+    Rows are first counted by a hash of eight bytes; only those whose hash occurs again are compared
+    whole.  So no task holds all of its distinct rows in memory.
+    """
     cols = df.columns
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
+    hashed = df.withColumn("__hash", F.xxhash64(*cols))
+    again = mark_keys(hashed, repeated_keys(hashed, "__hash"), "__hash", "__again").where("__again")
+    return again.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)

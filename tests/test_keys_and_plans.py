@@ -170,3 +170,9 @@ def test_sort_ascending_is_in_order(spark, sf001):
 
     rows = [tuple((v is not None, v) for v in r) for r in sort_ascending(spark, sf001).select("order_date", "order_id", "product_id").toLocalIterator()]
     assert rows == sorted(rows)
+
+
+@pytest.mark.parametrize("job", [quality.duplicate_order_lines])
+def test_only_lines_of_repeated_keys_are_compared_whole(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan[plan.index("Aggregate") :]
