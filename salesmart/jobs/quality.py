@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar as cal
 from ..functions.money import money_out
 from ..operators import joins as J
-from ..operators.keys import repeated_rows
+from ..operators.keys import repeated_keys, repeated_rows
 from ..plans import star as S
 from ..sources import tables
 from .sqltext import LINES_CTE, money
@@ -36,20 +36,15 @@ HAVING COUNT(*) > 1
 def repeated_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order numbers used by more than one (customer, order day) pair.
 
-    Lines are reduced to distinct (order, customer, day) partials first; the
-    per-order counts then run over those partials.
+    The reused numbers are found first, from distinct (order, customer, day) rows; customers and days
+    are then counted for the lines of those numbers only.
     """
     lines = tables.order_lines(spark, tables_dir).where(F.col("order_id").isNotNull())
-    partial = lines.groupBy(
-        "order_id", "customer_id", cal.calendar_day("order_date").alias("day")
-    ).agg(F.count(F.lit(1)).alias("lines"))
-    per_order = partial.groupBy("order_id").agg(
-        F.sum("lines").cast("long").alias("Lines"),
-        F.count_distinct("customer_id").alias("Customers"),
-        F.count_distinct("day").alias("Days"),
-        F.count(F.lit(1)).alias("pairs"),
+    lines = lines.select("order_id", "customer_id", cal.calendar_day("order_date").alias("day"))
+    reused = J.mark_keys(lines, repeated_keys(lines.distinct(), "order_id"), "order_id", "reused").where("reused")
+    return reused.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("Lines"), F.count_distinct("customer_id").alias("Customers"), F.count_distinct("day").alias("Days")
     )
-    return per_order.where(F.col("pairs") > 1).select("order_id", "Lines", "Customers", "Days")
 
 
 REPEATED_ORDER_IDS_SQL = """

@@ -172,7 +172,7 @@ def test_sort_ascending_is_in_order(spark, sf001):
     assert rows == sorted(rows)
 
 
-@pytest.mark.parametrize("job", [quality.duplicate_order_lines])
+@pytest.mark.parametrize("job", [quality.duplicate_order_lines, quality.repeated_order_ids])
 def test_only_lines_of_repeated_keys_are_compared_whole(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" in plan[plan.index("Aggregate") :]
