@@ -22,7 +22,7 @@ def number_rows(
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps, ascending on ``order_cols``
     (nulls first, text by code point); rows equal on every key take consecutive
-    ids in any order.
+    ids in any order.  Without ``order_cols``, rows are numbered as they come and not shuffled.
 
     Distributed: a unique tie-breaker is added, rows are range-partitioned on
     the keys plus the tie-breaker (so one hot key or a large group of identical
@@ -32,18 +32,18 @@ def number_rows(
     one row per partition.  Without ``partitions``, their number follows the input's size.
     """
     spark = df.sparkSession
-    n = partitions or sized_partitions(df)
     tie, part, local = "__tie", "__part", "__local"
     keys = [F.col(c).asc_nulls_first() for c in order_cols]
     position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_BITS)
-    ranged = (
-        df.withColumn(tie, F.monotonically_increasing_id())
-        .repartitionByRange(n, *keys, F.col(tie))
-        .sortWithinPartitions(*keys, F.col(tie))
-        .drop(tie)
-        .select("*", F.spark_partition_id().alias(part), position.alias(local))
-    )
-    ranged = stored(spark, ranged, "numbered")
+    ranged = df
+    if keys:
+        ranged = (
+            df.withColumn(tie, F.monotonically_increasing_id())
+            .repartitionByRange(partitions or sized_partitions(df), *keys, F.col(tie))
+            .sortWithinPartitions(*keys, F.col(tie))
+            .drop(tie)
+        )
+    ranged = stored(spark, ranged.select("*", F.spark_partition_id().alias(part), position.alias(local)), "numbered")
     before = F.sum("count").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
     offsets = ranged.groupBy(part).count().select(part, F.coalesce(before, F.lit(0)).alias("__offset"))
     start_col = start if isinstance(start, F.Column) else F.lit(start)
