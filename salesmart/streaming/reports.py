@@ -2,20 +2,20 @@
 
 Order lines land as Parquet files; a file-source stream reads each file once
 (the checkpoint records which files were processed, so a stopped job resumes
-where it left off and counts every line exactly once).  Lines are joined to the
-static product list and aggregated with exact decimal sums in the state store.
-
-There is no watermark on purpose: a line may land hundreds of days after its
-order and must still revise its own old period.  The state holds one row per
-reported group (calendar month × category, or calendar day), so it grows with
-the calendar, not with the number of lines.  Each micro-batch writes the
-complete current result, replacing the previous one, which makes a replayed
-batch harmless.
+where it left off and counts every line exactly once).
+
+Each micro-batch adds its lines to the totals stored by the one before it, as exact
+decimal sums, and stores the result under its own number beside the checkpoint.  A replayed
+batch starts from the same earlier totals again, which makes it harmless.  Totals
+hold one row per reported group (calendar month × category, or calendar day), so
+they grow with the calendar, not with the number of lines, and a line that lands hundreds of
+days after its order still revises its own old period.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,11 @@ from pyspark.sql.types import StructType
 
 from ..functions import calendar as cal
 from ..functions.money import money_out
-from ..operators.joins import product_side
+from ..operators.joins import MAX_BROADCAST_PRODUCT_ROWS, has_at_most
 from ..plans.star import with_revenue
 
+SUMS = ("revenue", "orders", "units")
+
 
 def order_line_stream(
     spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None
@@ -37,17 +39,35 @@ def order_line_stream(
     return reader.parquet(landing_dir)
 
 
-def category_monthly_revenue_state(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming aggregate: revenue, orders and units per (year, month, category)."""
-    day = cal.calendar_day("order_date")
-    joined = with_revenue(lines).join(product_side(products, ("product_id", "category")), "product_id", "inner")
-    return joined.groupBy(cal.year(day).alias("year"), cal.month(day).alias("month"), "category").agg(
-        F.sum("revenue").alias("revenue"), F.count("order_id").alias("orders"), F.sum("quantity").alias("units")
+def _line_sums(lines: DataFrame, **keys: F.Column) -> DataFrame:
+    """Each line's part in the totals: the given keys, revenue, orders (1 if the order number is present) and units."""
+    orders = F.col("order_id").isNotNull().cast("long")
+    return with_revenue(lines).select(
+        *[column.alias(name) for name, column in keys.items()], "revenue", orders.alias("orders"), F.col("quantity").alias("units")
     )
 
 
-def present_category_monthly_revenue(state: DataFrame) -> DataFrame:
-    return state.select(
+def _total(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUMS])
+
+
+def category_monthly_sums(lines: DataFrame, categories: DataFrame, small: bool) -> DataFrame:
+    """Revenue, orders and units to be added up per (year, month, category).
+
+    A small product list is broadcast to the lines; a larger one meets sums per month and product, so
+    that a product with a large share of all lines does not burden one task.
+    """
+    day = cal.calendar_day("order_date")
+    sums = _line_sums(lines, year=cal.year(day), month=cal.month(day), product_id=F.col("product_id"))
+    if small:
+        joined = sums.join(F.broadcast(categories), "product_id", "inner")
+    else:
+        joined = _total(sums, ("year", "month", "product_id")).join(categories, "product_id", "inner")
+    return joined.select("year", "month", "category", *SUMS)
+
+
+def present_category_monthly_revenue(totals: DataFrame) -> DataFrame:
+    return totals.select(
         F.col("year").cast("int").alias("Year"),
         F.col("month").cast("int").alias("Month"),
         cal.month_name("month").alias("MonthName"),
@@ -58,18 +78,8 @@ def present_category_monthly_revenue(state: DataFrame) -> DataFrame:
     )
 
 
-def daily_trend_state(lines: DataFrame) -> DataFrame:
-    """Streaming aggregate: orders, units and revenue per calendar day."""
-    day = cal.calendar_day("order_date")
-    return (
-        with_revenue(lines)
-        .groupBy(day.alias("day"))
-        .agg(F.count("order_id").alias("orders"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
-    )
-
-
-def present_daily_trend(state: DataFrame) -> DataFrame:
-    return state.select(
+def present_daily_trend(totals: DataFrame) -> DataFrame:
+    return totals.select(
         cal.date_key("day").alias("DateKey"),
         F.col("day").alias("FullDate"),
         F.col("orders").cast("long").alias("DailyOrders"),
@@ -78,24 +88,29 @@ def present_daily_trend(state: DataFrame) -> DataFrame:
     )
 
 
-def run_complete(
-    state: DataFrame, present, checkpoint: str, out_path: str, name: str, every: str | None = None
+def run_totals(
+    lines: DataFrame, sums, keys: Sequence[str], present, checkpoint: str, out_path: str, name: str, every: str | None = None
 ):
-    """Run a streaming aggregate and keep ``out_path`` equal to its latest result.
+    """Keep ``out_path`` equal to a report over all lines of a stream.
 
-    Each micro-batch carries the complete current result and is written over
-    ``out_path``.  The query name is ``name`` plus a short unique suffix, so
-    runs of the same report in one session never clash.  Without ``every`` the query consumes the files landed so far
-    and stops (a scheduled run); with ``every`` (such as '5 minutes') it keeps
-    running on that trigger and the running query is returned.
+    ``sums`` turns lines into rows of ``keys`` and :data:`SUMS`, ``present`` turns their totals into the report.
+    The totals are stored under ``checkpoint``, which must be one that this function began.  The query name
+    is ``name`` plus a short unique suffix, so runs of the same report in one session never clash.  Without
+    ``every`` the query consumes the files landed so far and stops (a scheduled run); with ``every`` (such as
+    '5 minutes') it keeps running on that trigger and the running query is returned.
     """
+    folder = f"{checkpoint.rstrip('/')}/totals"
 
-    def write_batch(batch: DataFrame, _epoch: int) -> None:
-        present(batch).write.mode("overwrite").parquet(out_path)
+    def write_batch(batch: DataFrame, number: int) -> None:
+        rows, read = sums(batch), batch.sparkSession.read
+        schema = _total(rows, keys).schema
+        if number:
+            rows = rows.unionByName(read.schema(schema).parquet(f"{folder}/{number - 1}"))
+        _total(rows, keys).repartition(1).write.mode("overwrite").parquet(f"{folder}/{number}")
+        present(read.schema(schema).parquet(f"{folder}/{number}")).write.mode("overwrite").parquet(out_path)
 
     writer = (
-        state.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
+        lines.writeStream.option("checkpointLocation", checkpoint)
         .queryName(f"{name}-{uuid.uuid4().hex[:8]}")
         .foreachBatch(write_batch)
     )
@@ -122,8 +137,12 @@ def streaming_category_monthly_revenue(
     stored.  With ``every``: keep running on that trigger and return the query.
     """
     lines = order_line_stream(spark, landing_dir, lines_schema, files_per_batch)
-    query = run_complete(
-        category_monthly_revenue_state(lines, products),
+    categories = products.select("product_id", "category")
+    small = has_at_most(categories, MAX_BROADCAST_PRODUCT_ROWS)
+    query = run_totals(
+        lines,
+        lambda batch: category_monthly_sums(batch, categories, small),
+        ("year", "month", "category"),
         present_category_monthly_revenue,
         checkpoint,
         out_path,
@@ -150,7 +169,16 @@ def streaming_daily_trend(
     stored.  With ``every``: keep running on that trigger and return the query.
     """
     lines = order_line_stream(spark, landing_dir, lines_schema, files_per_batch)
-    query = run_complete(daily_trend_state(lines), present_daily_trend, checkpoint, out_path, "daily_trend", every)
+    query = run_totals(
+        lines,
+        lambda batch: _line_sums(batch, day=cal.calendar_day("order_date")),
+        ("day",),
+        present_daily_trend,
+        checkpoint,
+        out_path,
+        "daily_trend",
+        every,
+    )
     if every:
         return query
     return spark.read.parquet(out_path).orderBy("FullDate")

@@ -4,6 +4,7 @@ late lines revising old periods, reruns adding nothing."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -122,3 +123,18 @@ def test_continuous_trigger_keeps_the_report_current(spark, tmp_dir):
         assert spark.read.parquet(f"{tmp_dir}/out").count() == 4
     finally:
         query.stop()
+
+
+def test_streamed_reports_keep_no_state_per_partition(spark, tmp_dir, monkeypatch):
+    """Micro-batches add to stored totals, with a broadcast product list and with one too large for that."""
+    schema = spark.createDataFrame([], LINES).schema
+    products = spark.createDataFrame(CATALOG, PRODUCTS)
+    landing = f"{tmp_dir}/landing"
+    for i, rows in enumerate((BATCH_1, BATCH_2, BATCH_3)):
+        _land(spark, landing, f"b{i}", rows)
+    for most in (10, 0):
+        monkeypatch.setattr(SR, "MAX_BROADCAST_PRODUCT_ROWS", most)
+        checkpoint = f"{tmp_dir}/checkpoint-{most}"
+        got = SR.streaming_category_monthly_revenue(spark, f"{landing}/*", schema, products, checkpoint, f"{tmp_dir}/out-{most}", 1)
+        assert sorted(map(repr, got.collect())) == _batch_result(spark, BATCH_1 + BATCH_2 + BATCH_3)
+        assert not os.path.exists(f"{checkpoint}/state")
