@@ -140,3 +140,14 @@ def test_trailing_customers_of_a_short_history(spark):
     got = trailing_customers(customer_sketches(spark.createDataFrame(rows, LINES))).orderBy("Year", "Month").collect()
     assert [tuple(r)[1:] for r in got] == [(12, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 1, 1)]
     assert trailing_customers(customer_sketches(spark.createDataFrame([], LINES))).count() == 0
+
+
+def test_product_sums_are_stored_per_month_and_not_per_day(spark, tmp_dir):
+    products = spark.createDataFrame([("P", "One", "Toys", 1.0)], "product_id string, product_name string, category string, cost double")
+    reports = RunningReports(spark, f"{tmp_dir}/running", products)
+    days = [dt.datetime(2024, 1, day) for day in range(1, 21)]
+    reports.load("first", spark.createDataFrame([line(day) for day in days], LINES))
+    reports.load("nothing", spark.createDataFrame([], LINES))
+    star = reports._star(list(reports.loads().values()))
+    assert (star.day.count(), star.day_product.count()) == (20, 1)
+    assert reports.report("daily_trend").count() == 20
