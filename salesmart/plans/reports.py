@@ -107,7 +107,7 @@ def with_shared_measures(star: Star, path: str) -> Star:
     """Write the star's shared measures to ``path`` and return a star whose reports
     read them (each set is one partition of the written table)."""
     shared = shared_measures(star.fact, None if star.dates_from_fact else star.dim_date)
-    shared.write.mode("overwrite").partitionBy("set_id").parquet(path)
+    shared.write.mode("overwrite").option("compression", "zstd").partitionBy("set_id").parquet(path)
     stored = star.fact.sparkSession.read.schema(shared.schema).parquet(path)
     return replace(star, single_pairs=True, **measure_tables(lambda set_id: stored.where(F.col("set_id") == set_id)))
 

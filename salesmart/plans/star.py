@@ -114,7 +114,9 @@ def build_star(lines: DataFrame, products: DataFrame, with_ids: bool = False) ->
     """
     fact = fact_projection(lines)
     if with_ids:
-        fact = number_rows(fact, FACT_ORDER).select("id", *FACT_COLUMNS)
+        # Revenue follows from the other columns, so it need not be shuffled and stored with them.
+        numbered = number_rows(fact.drop("revenue"), FACT_ORDER)
+        fact = with_revenue(numbered).select("id", *FACT_COLUMNS)
     return Star(
         fact=fact,
         dim_product=dim_product(products),

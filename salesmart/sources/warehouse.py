@@ -101,7 +101,7 @@ class Warehouse:
             if table == FACT:
                 # Few files per month, whatever the input's partitions; a month with many rows still spreads over tasks.
                 df = df.withColumn(MONTH, F.substring("date_key", 1, 7)).hint("rebalance", MONTH)
-                df.write.partitionBy(MONTH).parquet(written[table])
+                df.write.option("compression", "zstd").partitionBy(MONTH).parquet(written[table])
             elif partition_by:
                 df.write.partitionBy(partition_by).parquet(written[table])
             else:
