@@ -138,3 +138,10 @@ def test_streamed_reports_keep_no_state_per_partition(spark, tmp_dir, monkeypatc
         got = SR.streaming_category_monthly_revenue(spark, f"{landing}/*", schema, products, checkpoint, f"{tmp_dir}/out-{most}", 1)
         assert sorted(map(repr, got.collect())) == _batch_result(spark, BATCH_1 + BATCH_2 + BATCH_3)
         assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_streamed_daily_trend_is_kept_in_stored_totals(spark, tmp_dir):
+    schema = spark.createDataFrame([], LINES).schema
+    _land(spark, f"{tmp_dir}/landing", "b1", BATCH_1)
+    got = SR.streaming_daily_trend(spark, f"{tmp_dir}/landing/*", schema, f"{tmp_dir}/cp", f"{tmp_dir}/out")
+    assert got.count() == 2 and not os.path.exists(f"{tmp_dir}/cp/state")
